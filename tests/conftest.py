@@ -1,5 +1,6 @@
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -13,6 +14,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python-side timestamps of collected rows are rendered in the process time zone.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     ckpt = tempfile.mkdtemp(prefix="run-")
     session = build_session(
         "local[4]", "lodestar-tests", shuffle_partitions=8,
