@@ -1,0 +1,72 @@
+"""A stored table kept as numbered snapshots, for streaming upserts.
+
+Each micro-batch writes the table's next full snapshot into a new folder and
+then records it in a small commit file named by the batch id. Readers take
+the snapshot of the highest committed batch, so a batch that fails halfway
+leaves the previous snapshot in place, and a batch that Spark runs again
+after a restart simply commits an equal snapshot under the same id. All file
+access goes through Hadoop's file system API, so the table may live on any
+shared store the cluster names.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._Path(self.root).getFileSystem(conf)
+
+    def _commits_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def latest_path(self) -> str | None:
+        """Folder of the newest committed snapshot, if any."""
+        commits = self._Path(self._commits_dir())
+        if not self._fs.exists(commits):
+            return None
+        best = None
+        for status in self._fs.listStatus(commits):
+            name = status.getPath().getName()
+            if name.isdigit() and (best is None or int(name) > int(best)):
+                best = name
+        if best is None:
+            return None
+        stream = self._fs.open(self._Path(f"{self._commits_dir()}/{best}"))
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            folder = reader.readLine()
+        finally:
+            stream.close()
+        return f"{self.root}/{folder}"
+
+    def read(self, schema: T.StructType) -> DataFrame | None:
+        path = self.latest_path()
+        return None if path is None else self.spark.read.schema(schema).parquet(path)
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as the snapshot of ``batch_id`` and make it current."""
+        folder = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        marker = self._fs.create(self._Path(f"{self._commits_dir()}/{batch_id:012d}"), True)
+        try:
+            marker.write(bytearray(folder.encode("utf-8")))
+        finally:
+            marker.close()
+
+
+def upsert(current: DataFrame | None, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``current`` whose key is not in ``changes``, plus ``changes``."""
+    if current is None:
+        return changes
+    return current.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
