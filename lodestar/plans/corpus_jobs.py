@@ -43,6 +43,19 @@ def counts(spark: SparkSession, base_dir: str, pad: bool = False) -> DataFrame:
     return ng.ngram_counts(occurrences(spark, base_dir, pad=pad, keep=()))
 
 
+def shared_counts(spark: SparkSession, base_dir: str, pad: bool = False) -> DataFrame:
+    """The count table, computed once and written as a table in the shared folder.
+
+    Jobs that join the counts to their own per-order sizes read the table
+    twice. Spark cannot reuse the count shuffle across such a self-join here
+    (the n-gram expression's lambdas keep the two sides from matching), so
+    without this the whole corpus would be tokenised and counted twice.
+    """
+    path = os.path.join(job_dir(spark, "ngram_counts_shared"), "counts")
+    counts(spark, base_dir, pad=pad).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(F.col("n").cast("int").alias("n"), "ngram", "cnt")
+
+
 def model_lines(scores: DataFrame, key_col: str = "ngram") -> DataFrame:
     """Exported model line per n-gram: ``<key>\\t => \\t\\t<cnt>/<V>``."""
     return F.concat(F.col(key_col), F.lit(MODEL_SEPARATOR), F.col("fraction"))
@@ -99,17 +112,17 @@ def ngram_heavy_hitters_approx_job(spark: SparkSession, base_dir: str,
 
 def ngram_lists_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """``ngram@cnt`` lists per order, sharded so no list holds a whole vocabulary."""
-    return ng.ngram_lists(counts(spark, base_dir))
+    return ng.ngram_lists(shared_counts(spark, base_dir))
 
 
 def ngram_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count over distinct n-grams of the order, as text and as a number."""
-    return ng.ngram_scores(counts(spark, base_dir))
+    return ng.ngram_scores(shared_counts(spark, base_dir))
 
 
 def ngram_probability_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relative frequency within the order."""
-    return ng.ngram_probability(counts(spark, base_dir))
+    return ng.ngram_probability(shared_counts(spark, base_dir))
 
 
 def ngram_top_k_job(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
@@ -144,7 +157,7 @@ def export_model(scores: DataFrame, path: str) -> DataFrame:
 def ngram_model_export_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the scored model as text lines sorted by n-gram."""
     out_dir = out_dir or job_dir(spark, "ngram_model_export")
-    return export_model(ng.ngram_scores(counts(spark, base_dir)), os.path.join(out_dir, "model"))
+    return export_model(ng.ngram_scores(shared_counts(spark, base_dir)), os.path.join(out_dir, "model"))
 
 
 def ngram_model_build_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -166,7 +179,7 @@ def ngram_model_build_padded_job(spark: SparkSession, base_dir: str, out_dir: st
     """The model exactly as the classic mapper built it: short lines padded with
     empty tokens and keys trimmed on export."""
     out_dir = out_dir or job_dir(spark, "ngram_model_build_padded")
-    scores = ng.ngram_scores(counts(spark, base_dir, pad=True))
+    scores = ng.ngram_scores(shared_counts(spark, base_dir, pad=True))
     model = scores.select(
         "n", "ngram", "cnt", "vocab_size", "fraction",
         F.concat(F.trim(F.col("ngram"), F.lit(" ")), F.lit(MODEL_SEPARATOR), F.col("fraction")).alias("value"),
@@ -197,7 +210,7 @@ def next_word_probability_job(spark: SparkSession, base_dir: str, context: str =
 
 def next_word_all_contexts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best next word and its conditional probability for every context."""
-    return pr.next_word_all_contexts(counts(spark, base_dir))
+    return pr.next_word_all_contexts(occurrences(spark, base_dir, keep=()))
 
 
 def next_word_holdout_accuracy_job(spark: SparkSession, base_dir: str, split_at: str = HOLDOUT_SPLIT) -> DataFrame:

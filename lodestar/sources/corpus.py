@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 from lodestar.functions.text import split_lines
 
 
-def unique_rows(corpus: DataFrame) -> DataFrame:
-    """One row per ``line_id``; rows sharing a line_id are copies.
+CORPUS_COLUMNS = ["line_id", "source", "line_no", "line", "published_at"]
+
 
-    The de-duplication shuffles by ``line_id``, which also spreads a corpus
-    stored in few large files evenly over the shuffle partitions before the
-    expensive tokenising starts.
+def unique_rows(corpus: DataFrame) -> DataFrame:
+    """One row per ``line_id``.
+
+    Rows sharing a line_id are identical copies, so removing repeated whole
+    rows removes exactly the re-deliveries. Grouping on the row itself runs as
+    a hash aggregation (``dropDuplicates`` on the id alone would keep the
+    first text through a sort-based one), and its shuffle also spreads a
+    corpus stored in few large files evenly over the shuffle partitions
+    before the expensive tokenising starts.
     """
-    return corpus.where(F.col("line").isNotNull()).dropDuplicates(["line_id"])
+    return corpus.where(F.col("line").isNotNull()).select(*CORPUS_COLUMNS).distinct()
 
 
 def corpus_line_scan(corpus: DataFrame, dedupe: bool = True) -> DataFrame:
