@@ -13,21 +13,23 @@ cells: each ring lists the cells of the bounding box of its spherical cap
 point its own cell. The join is planned like any other, broadcast while the
 ring table is small and shuffled beyond that, so no join ever pairs every
 point with every ring.
+
+The crossing count is itself a join, not a loop over a ring's edges: the
+projected plane of each ring is cut into horizontal bands, every edge becomes
+one row per band it spans, and a point meets only the edges of its own band.
+A ray from the point crosses an edge only if the edge spans the point's
+height, so every crossing is found exactly once. Identical point locations
+are tested once and joined back afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.geo import unit_vector
 from lodestar.session import ensure_checkpoint_dir
 
-_EDGE_TEST = """
-aggregate(__edges, 0, (acc, e) ->
-    acc + IF((e.y1 > __py) != (e.y2 > __py)
-             AND __px < e.x1 + (__py - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1), 1, 0)) % 2 = 1
-"""
 
 
 def build_rings(points: DataFrame, group_cols: tuple[str, ...] = (), order_col: str = "seq") -> DataFrame:
@@ -122,26 +124,87 @@ def point_cells(points: DataFrame, cell_deg: float = 0.25) -> DataFrame:
     ).withColumn("cell_y", F.floor((F.least(F.greatest(F.col("lat"), F.lit(-90.0)), F.lit(90.0)) + 90.0) / cell_deg).cast("int"))
 
 
+def band_of(y: Column, frame: Column) -> Column:
+    """Band index of height ``y`` in a ring's band ``frame`` (n, lo, h), clamped
+    to the ring's bands.
+
+    Monotone in ``y``, so an edge that spans ``y`` has ``y``'s band between
+    the bands of its lower and upper ends.
+    """
+    raw = F.floor((y - frame["lo"]) / frame["h"] * frame["n"]).cast("int")
+    return F.least(F.greatest(raw, F.lit(0)), frame["n"] - 1)
+
+
+def with_band_frame(prepared: DataFrame, edges_per_band: int = 64) -> DataFrame:
+    """Add ``frame``: how a ring's projected plane is cut into horizontal bands.
+
+    A ring of E edges gets ``min(E / edges_per_band, 1 / f)`` bands, where
+    ``f`` is the mean height of its edges relative to the ring's height. The
+    first bound keeps the edges per band of a tidy ring small; the second
+    keeps the edge rows near ``2 E`` when edges are long, as in a ring that
+    crosses itself many times, where a horizontal ray genuinely meets many
+    edges.
+    """
+    lo = F.array_min(F.transform("edges", lambda e: F.least(e["y1"], e["y2"])))
+    hi = F.array_max(F.transform("edges", lambda e: F.greatest(e["y1"], e["y2"])))
+    n_edges = F.size("edges").cast("double")
+    height = F.greatest(hi - lo, F.lit(1e-300))
+    spans = F.aggregate("edges", F.lit(0.0), lambda acc, e: acc + F.abs(e["y2"] - e["y1"]))
+    rel_span = spans / (height * n_edges)
+    by_count = F.ceil(n_edges / F.lit(float(edges_per_band)))
+    by_span = F.ceil(F.lit(1.0) / F.greatest(rel_span, F.lit(1e-6)))
+    n_bands = F.greatest(F.lit(1), F.least(by_count, by_span)).cast("int")
+    return prepared.withColumn("frame", F.struct(n_bands.alias("n"), lo.alias("lo"), height.alias("h")))
+
+
+def band_edges(framed: DataFrame) -> DataFrame:
+    """(__ring, band, x1, y1, x2, y2): each projected edge once per band its
+    height spans."""
+    rows = framed.select("__ring", "frame", F.explode("edges").alias("e"))
+    first = band_of(F.least(F.col("e.y1"), F.col("e.y2")), F.col("frame"))
+    last = band_of(F.greatest(F.col("e.y1"), F.col("e.y2")), F.col("frame"))
+    return rows.select(
+        "__ring", F.explode(F.sequence(first, last)).alias("band"),
+        F.col("e.x1").alias("x1"), F.col("e.y1").alias("y1"), F.col("e.x2").alias("x2"), F.col("e.y2").alias("y2"))
+
+
 def points_in_rings(points: DataFrame, rings: DataFrame, ring_key: tuple[str, ...] = (),
-                    cell_deg: float = 0.25) -> DataFrame:
+                    cell_deg: float = 0.25, edges_per_band: int = 64) -> DataFrame:
     """Pairs of a point (columns of ``points``, with ``lon, lat``) and a ring
     (``ring_key`` columns) such that the point lies inside the ring."""
     # The ring table is small (one row per ring). Materialising it fixes each
-    # ring's frame once; without it the optimiser would inline the whole frame
-    # derivation into every later expression that reads it.
+    # ring's number and projection frame once; without it the optimiser would
+    # inline the whole derivation of the edges into every later expression
+    # that reads them, such as the band frame's four.
     ensure_checkpoint_dir(rings.sparkSession)
-    prepared = prepare_rings(rings, cell_deg).checkpoint(eager=True).where("projectable")
-    ring_cells = prepared.select(
-        *ring_key, "edges", "centre", "e1", "e2", F.explode("cells").alias("cell")
-    ).select(*ring_key, "edges", "centre", "e1", "e2",
-             F.col("cell.cell_x").alias("cell_x"), F.col("cell.cell_y").alias("cell_y"))
+    prepared = with_band_frame(
+        prepare_rings(rings, cell_deg).withColumn("__ring", F.monotonically_increasing_id())
+        .checkpoint(eager=True).where("projectable"),
+        edges_per_band,
+    )
+    edges = band_edges(prepared)
+    ring_cells = prepared.select("__ring", "centre", "e1", "e2", "frame", F.explode("cells").alias("cell")).select(
+        "__ring", "centre", "e1", "e2", "frame",
+        F.col("cell.cell_x").alias("cell_x"), F.col("cell.cell_y").alias("cell_y"))
+
+    locations = point_cells(points.select("lon", "lat").distinct(), cell_deg)
     x, y, z = unit_vector(F.col("lon"), F.col("lat"))
-    pts = point_cells(points, cell_deg).withColumn("__x", x).withColumn("__y", y).withColumn("__z", z)
-    pairs = pts.join(ring_cells, ["cell_x", "cell_y"])
+    located = locations.withColumn("__x", x).withColumn("__y", y).withColumn("__z", z)
+    pairs = located.join(ring_cells, ["cell_x", "cell_y"])
     d = F.col("__x") * F.col("centre.x") + F.col("__y") * F.col("centre.y") + F.col("__z") * F.col("centre.z")
     px = (F.col("__x") * F.col("e1.x") + F.col("__y") * F.col("e1.y") + F.col("__z") * F.col("e1.z")) / d
     py = (F.col("__x") * F.col("e2.x") + F.col("__y") * F.col("e2.y") + F.col("__z") * F.col("e2.z")) / d
-    staged = pairs.withColumn("__d", d).where(F.col("__d") > 0) \
-        .withColumn("__px", px).withColumn("__py", py).withColumnRenamed("edges", "__edges")
-    inside = staged.where(F.expr(_EDGE_TEST))
-    return inside.select(*points.columns, *ring_key)
+    probes = (pairs.withColumn("__d", d).where(F.col("__d") > 0)
+              .select("lon", "lat", "__ring", px.alias("px"), py.alias("py"), "frame")
+              .select("lon", "lat", "__ring", "px", "py", band_of(F.col("py"), F.col("frame")).alias("band")))
+
+    # Where the edge meets the point's height; NULL for a level edge, which no
+    # horizontal ray crosses.
+    x_at = F.when(F.col("y2") != F.col("y1"), F.col("x1") + (F.col("py") - F.col("y1"))
+                  * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1")))
+    crosses = ((F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py"))) & (F.col("px") < x_at)
+    hits = probes.join(edges, ["__ring", "band"]).where(crosses)
+    inside = (hits.groupBy("lon", "lat", "__ring").agg(F.count(F.lit(1)).alias("crossings"))
+              .where(F.col("crossings") % 2 == 1))
+    keyed = inside.join(prepared.select("__ring", *ring_key), "__ring").select("lon", "lat", *ring_key)
+    return points.join(keyed, ["lon", "lat"]).select(*points.columns, *ring_key)

@@ -149,3 +149,29 @@ def test_rings_by_zip_match_single_ring_logic(spark, odd):
         ring = [(lon, lat) for _, lon, lat in pts] + [(pts[0][1], pts[0][2])]
         want[z] = (len(pts), sum(1 for r in fps if _densified_inside(ring, (r.lon, r.lat))))
     assert per_zip == want
+
+
+def _banded_inside(spark, ring_pts, probes, edges_per_band):
+    pts = spark.createDataFrame([(i, float(lon), float(lat)) for i, (lon, lat) in enumerate(ring_pts)],
+                                "seq long, lon double, lat double")
+    probe = spark.createDataFrame([(i, float(lon), float(lat)) for i, (lon, lat) in enumerate(probes)],
+                                  "id long, lon double, lat double")
+    return {r.id for r in points_in_rings(probe, build_rings(pts), edges_per_band=edges_per_band).collect()}
+
+
+def test_many_bands_match_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    # A tidy ring (a wobbly circle) gets many bands; a ring through the same
+    # region in random order crosses itself and gets few, long-edged bands.
+    tidy = [(-78.9 + 0.2 * math.cos(t) * (1 + 0.3 * math.sin(5 * t)), 36.0 + 0.15 * math.sin(t))
+            for t in (2 * math.pi * i / 200 for i in range(200))]
+    tangled = [(rnd.uniform(-79.1, -78.7), rnd.uniform(35.85, 36.15)) for _ in range(120)]
+    probes = [(rnd.uniform(-79.15, -78.65), rnd.uniform(35.8, 36.2)) for _ in range(400)]
+    # Repeated probe locations must each be reported.
+    probes += probes[:25]
+    for ring in (tidy, tangled):
+        closed = ring + [ring[0]]
+        want = {i for i, p in enumerate(probes) if _densified_inside(closed, p, steps=20)}
+        assert _banded_inside(spark, ring, probes, edges_per_band=4) == want
+        assert _banded_inside(spark, ring, probes, edges_per_band=10_000) == want
