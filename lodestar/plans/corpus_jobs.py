@@ -213,6 +213,11 @@ def next_word_all_contexts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return pr.next_word_all_contexts(occurrences(spark, base_dir, keep=()))
 
 
+def next_word_top_k_job(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The k most frequent next words of every context, with conditional probabilities."""
+    return pr.next_word_top_k(occurrences(spark, base_dir, keep=()), k)
+
+
 def next_word_holdout_accuracy_job(spark: SparkSession, base_dir: str, split_at: str = HOLDOUT_SPLIT) -> DataFrame:
     """Train on lines published before ``split_at``; score on the rest."""
     toks = tokenized(spark, base_dir)

@@ -184,6 +184,20 @@ FROM ranked r JOIN counts c ON c.n = 2 AND c.ngram = r.context
 WHERE r.r = 1
 """
 
+NEXT_WORD_TOP_K_SQL = _OCC + """,
+tri AS (
+    SELECT split_part(ngram, ' ', 1) || ' ' || split_part(ngram, ' ', 2) AS context,
+           split_part(ngram, ' ', 3) AS word, cnt
+    FROM counts WHERE n = 3
+),
+ranked AS (
+    SELECT context, word, cnt, row_number() OVER (PARTITION BY context ORDER BY cnt DESC, word ASC) AS r FROM tri
+)
+SELECT r.context, CAST(r.r AS INTEGER) AS rank, r.word, r.cnt, c.cnt AS context_cnt, r.cnt / c.cnt AS probability
+FROM ranked r JOIN counts c ON c.n = 2 AND c.ngram = r.context
+WHERE r.r <= 3
+"""
+
 NEXT_WORD_HOLDOUT_ACCURACY_SQL = _OCC + """,
 train AS (
     SELECT ngram, count(*) AS cnt FROM occ

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.geo import in_range
 from lodestar.operators.nearest import knn_join, nearest_to_point, within_distance
 from lodestar.operators.polygon import build_rings, points_in_rings
 from lodestar.session import job_dir
@@ -117,6 +118,27 @@ def meteorites_within_radius_of_city_job(spark: SparkSession, base_dir: str,
     return pairs.select("city_id", F.col("rid").alias("meteorite_id"), "distance_m")
 
 
+def meteorites_count_within_radius_per_city_job(spark: SparkSession, base_dir: str,
+                                                radius_m: float = 100_000.0) -> DataFrame:
+    """Per city with a valid location: how many fallen meteorites lie within
+    ``radius_m`` and their total known mass in grams (0 when none).
+
+    The pairs are reduced per city as they are produced (a partial
+    aggregate in each task), so a city surrounded by very many meteorites
+    sends one row per task, and no pair is stored.
+    """
+    left = pl.city_points(cities(spark, base_dir)).select("city_id", "city", "lon", "lat")
+    right = fallen_points(spark, base_dir).select("rid", "lon", "lat")
+    pairs = within_distance(left.select("city_id", "lon", "lat"), "city_id", right, radius_m)
+    masses = pl.fallen_since(read_table(spark, base_dir, "meteorites")).select(F.col("id").alias("rid"), "mass")
+    per_city = pairs.join(masses, "rid").groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("n_meteorites"), F.sum("mass").alias("total_mass"))
+    return left.join(per_city, "city_id", "left").select(
+        "city_id", "city",
+        F.coalesce(F.col("n_meteorites"), F.lit(0)).cast("long").alias("n_meteorites"),
+        F.coalesce(F.col("total_mass"), F.lit(0.0)).alias("total_mass"))
+
+
 # ---------------------------------------------------------------- county sites and foreclosures
 
 def large_sites(spark: SparkSession, base_dir: str, min_seats: int = 100) -> DataFrame:
@@ -167,3 +189,17 @@ def site_rings_by_zip_job(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = inside.groupBy("Premise_Zip").agg(F.count(F.lit(1)).alias("n_inside"))
     return rings.join(counts, "Premise_Zip", "left").select(
         "Premise_Zip", "n_points", F.coalesce(F.col("n_inside"), F.lit(0)).cast("long").alias("n_inside"))
+
+
+
+def nearest_site_per_foreclosure_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every foreclosure with a valid point, the nearest food-service site
+    (ties by site ``seq``; NULL when there is no site)."""
+    filings = pl.foreclosure_points(read_table(spark, base_dir, "durham_foreclosures"))
+    filings = filings.where(in_range(F.col("lon"), F.col("lat")))
+    sites = pl.site_points(pl.food_sites(read_table(spark, base_dir, "restaurants_durham")))
+    sites = sites.where(in_range(F.col("lon"), F.col("lat")))
+    found = knn_join(filings, "id", sites.select(F.col("seq").alias("rid"), "lon", "lat"), k=1)
+    names = read_table(spark, base_dir, "restaurants_durham").select(F.col("seq").alias("rid"), "Premise_Name")
+    return filings.select("id").join(found, "id", "left").join(names, "rid", "left").select(
+        "id", F.col("rid").alias("site_seq"), "Premise_Name", "distance_m")

@@ -148,3 +148,46 @@ ring AS (
 )
 SELECT list_concat(r, [r[1]]) AS ring, n_points FROM ring WHERE n_distinct >= 3
 """
+
+METEORITES_COUNT_WITHIN_RADIUS_PER_CITY_SQL = "WITH" + _CITIES + "," + _LOCATED + f""",
+fallen_mass AS (
+    SELECT v.id, v.lon, v.lat, m.mass FROM valid v JOIN meteorites m USING (id)
+    WHERE v.fall = 'Fell' AND v.year >= '1950-01-01T00:00:00.000'
+),
+near AS (
+    SELECT c.city_id, f.mass FROM city_pts c CROSS JOIN fallen_mass f
+    WHERE {_hav('c.lon', 'c.lat', 'f.lon', 'f.lat')} <= 100000
+)
+SELECT c.city_id, c.city, CAST(count(n.city_id) AS BIGINT) AS n_meteorites,
+       coalesce(sum(n.mass), 0.0) AS total_mass
+FROM city_pts c LEFT JOIN near n USING (city_id)
+GROUP BY c.city_id, c.city
+"""
+
+NEAREST_SITE_PER_FORECLOSURE_SQL = r"""
+WITH food AS (
+    SELECT seq, Premise_Name, string_split(geolocation, ', ') AS p FROM restaurants_durham
+    WHERE Rpt_Area_Desc = 'Food Service'
+),
+sites AS (
+    SELECT seq, Premise_Name, CAST(p[2] AS DOUBLE) AS lon, CAST(p[1] AS DOUBLE) AS lat FROM food
+    WHERE len(p) = 2
+      AND regexp_full_match(p[1], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+      AND regexp_full_match(p[2], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+),
+valid_sites AS (
+    SELECT * FROM sites WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+),
+filings AS (
+    SELECT id, geometry.coordinates[1] AS lon, geometry.coordinates[2] AS lat FROM durham_foreclosures
+    WHERE len(geometry.coordinates) = 2
+      AND geometry.coordinates[1] BETWEEN -180 AND 180 AND geometry.coordinates[2] BETWEEN -90 AND 90
+),
+best AS (
+    SELECT f.id, s.seq, s.Premise_Name, """ + _hav('f.lon', 'f.lat', 's.lon', 's.lat') + r""" AS distance_m
+    FROM filings f CROSS JOIN valid_sites s
+    QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY distance_m, s.seq) = 1
+)
+SELECT f.id, b.seq AS site_seq, b.Premise_Name, b.distance_m
+FROM filings f LEFT JOIN best b USING (id)
+"""

@@ -61,6 +61,11 @@ def large_food_sites(sites: DataFrame, min_seats: int = 100) -> DataFrame:
     return sites.where((F.col("Rpt_Area_Desc") == "Food Service") & (F.col("Seats") >= min_seats))
 
 
+def food_sites(sites: DataFrame) -> DataFrame:
+    """Sites whose area is exactly 'Food Service', whatever their seats."""
+    return sites.where(F.col("Rpt_Area_Desc") == "Food Service")
+
+
 def site_points(sites: DataFrame) -> DataFrame:
     """(seq, Premise_Zip, lon, lat) of sites whose ``"lat, lon"`` text parses."""
     lon, lat = lat_lon_text(F.col("geolocation"))

@@ -24,6 +24,7 @@ CASES = [
     (cj.next_word_top1_job, sql.NEXT_WORD_TOP1_SQL),
     (cj.next_word_probability_job, sql.NEXT_WORD_PROBABILITY_SQL),
     (cj.next_word_all_contexts_job, sql.NEXT_WORD_ALL_CONTEXTS_SQL),
+    (cj.next_word_top_k_job, sql.NEXT_WORD_TOP_K_SQL),
     (cj.next_word_holdout_accuracy_job, sql.NEXT_WORD_HOLDOUT_ACCURACY_SQL),
     (cj.corpus_source_stats_job, sql.CORPUS_SOURCE_STATS_SQL),
     (cj.ngram_model_build_padded_job, sql.NGRAM_MODEL_BUILD_PADDED_SQL),

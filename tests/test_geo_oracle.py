@@ -17,6 +17,8 @@ CASES = [
     (gj.nearest_city_per_meteorite_job, sql.NEAREST_CITY_PER_METEORITE_SQL),
     (gj.nearest_meteorites_k_per_city_job, sql.NEAREST_METEORITES_K_PER_CITY_SQL),
     (gj.meteorites_within_radius_of_city_job, sql.METEORITES_WITHIN_RADIUS_OF_CITY_SQL),
+    (gj.meteorites_count_within_radius_per_city_job, sql.METEORITES_COUNT_WITHIN_RADIUS_PER_CITY_SQL),
+    (gj.nearest_site_per_foreclosure_job, sql.NEAREST_SITE_PER_FORECLOSURE_SQL),
     (gj.large_food_sites_job, sql.LARGE_FOOD_SITES_SQL),
     (gj.site_points_job, sql.SITE_POINTS_SQL),
     (gj.boundary_ring_job, sql.BOUNDARY_RING_SQL),
