@@ -7,14 +7,21 @@ cells of 3-D unit vectors:
   All points within straight-line (chord) distance ``h`` of a point lie in
   the 27 cells around its own, so joining each left point's 27 neighbour
   cells to the right side's cells finds every right point within ``h``.
-* For the k nearest, a left point is settled once its k-th best candidate is
-  within ``h``: any closer point would have been in those cells. Unsettled
-  points retry with ``2h``; at ``h >= 2`` the cells cover the whole sphere,
-  so the search always ends. Each round's rows are checkpointed to the
-  shared folder, which cuts the lineage and survives lost executors.
+* For the k nearest, the cell size adapts to local density. Cells come in
+  levels, ``h = 2 * 4**-level``, from one cell holding the whole sphere
+  down to about a centimetre. The right points are counted per cell at
+  every level, and each left location starts at the finest level where its
+  own cell holds at least ``k`` of them. That cell's points all lie within
+  ``sqrt(3) h`` of the location, so if the first search does not settle
+  the location (its k-th best candidate within ``h``), the next coarser
+  level (``4 h``) does. A location therefore costs at most two rounds, and
+  a dense region gets small cells, so candidates follow local density
+  rather than the mean density of the whole sphere.
 * Identical locations are searched once: the left side is reduced to its
   distinct locations and the right side to the ``k`` smallest ids per
   location, so a location repeated by a third of all rows costs one search.
+* Each round's rows are checkpointed to the shared folder, which cuts the
+  lineage and survives lost executors.
 
 Candidates are ranked by haversine distance, ties by id, exactly as the
 answer is defined; the chord only decides which cells to look at.
@@ -22,9 +29,7 @@ answer is defined; the chord only decides which cells to look at.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.geo import chord_for_distance, haversine_m, unit_vector
@@ -57,28 +62,23 @@ def _neighbour_cells(df: DataFrame, h: float) -> DataFrame:
     )
 
 
-def _candidates(left: DataFrame, right: DataFrame, h: float) -> DataFrame:
-    """(lon, lat, rid, rlon, rlat, chord, distance_m) for right points in the
-    27 cells around each left location."""
-    probes = _neighbour_cells(left, h)
-    cells = _cells(right, h, "r")
-    joined = probes.join(
-        cells,
-        (probes.ncx == cells.rcx) & (probes.ncy == cells.rcy) & (probes.ncz == cells.rcz),
-    )
-    chord = F.sqrt(F.pow(F.col("x") - F.col("rx"), 2) + F.pow(F.col("y") - F.col("ry"), 2)
-                   + F.pow(F.col("z") - F.col("rz"), 2))
-    return joined.select(
-        "lon", "lat", "rid", "rlon", "rlat", chord.alias("chord"),
-        haversine_m(F.col("lon"), F.col("lat"), F.col("rlon"), F.col("rlat")).alias("distance_m"),
-    )
+LEVELS = 16  # cell edge 2 * 4**-level for level 0..15: the whole sphere down to about 1e-9 chord
+
+
+def _level_size(level: Column) -> Column:
+    return F.lit(2.0) / F.pow(F.lit(4.0), level.cast("double"))
 
 
-def _first_cell_size(n_right: int, k: int) -> float:
-    # About 2k right points per cell for evenly spread data; denser regions settle sooner anyway.
-    if n_right <= 0:
-        return 2.0
-    return min(2.0, max(1e-5, math.sqrt(4 * math.pi * 2 * k / n_right)))
+def _level_cells(df: DataFrame, prefix: str) -> DataFrame:
+    """``df`` once per level, with ``level`` and its cell at that level."""
+    every = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"))
+    h = _level_size(F.col("level"))
+    return every.select(
+        "*",
+        F.floor(F.col(f"{prefix}x") / h).alias(f"{prefix}cx"),
+        F.floor(F.col(f"{prefix}y") / h).alias(f"{prefix}cy"),
+        F.floor(F.col(f"{prefix}z") / h).alias(f"{prefix}cz"),
+    )
 
 
 def _prepare_right(right: DataFrame, k: int) -> DataFrame:
@@ -90,6 +90,41 @@ def _prepare_right(right: DataFrame, k: int) -> DataFrame:
         F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("z").alias("rz"))
 
 
+def _start_levels(locations: DataFrame, cell_counts: DataFrame, k: int) -> DataFrame:
+    """(lon, lat, x, y, z, level): the finest level whose own cell holds at
+    least ``k`` right points, or 0 (the whole sphere) if none does."""
+    own = _level_cells(locations, "").select(
+        "lon", "lat", "level", F.col("cx").alias("rcx"), F.col("cy").alias("rcy"), F.col("cz").alias("rcz"))
+    full = cell_counts.where(F.col("n") >= k).select("level", "rcx", "rcy", "rcz")
+    best = own.join(full, ["level", "rcx", "rcy", "rcz"]).groupBy("lon", "lat").agg(F.max("level").alias("start"))
+    return locations.join(best, ["lon", "lat"], "left").select(
+        "lon", "lat", "x", "y", "z", F.coalesce(F.col("start"), F.lit(0)).alias("level"))
+
+
+def _level_candidates(pending: DataFrame, right_levels: DataFrame) -> DataFrame:
+    """(lon, lat, level, rid, chord, distance_m) for right points in the 27
+    cells around each pending location at the location's level."""
+    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
+                        for a, b, c in _OFFSETS])
+    h = _level_size(F.col("level"))
+    probes = pending.select(
+        "lon", "lat", "x", "y", "z", "level",
+        F.floor(F.col("x") / h).alias("cx"), F.floor(F.col("y") / h).alias("cy"), F.floor(F.col("z") / h).alias("cz"),
+    ).select("*", F.inline(offsets)).select(
+        "lon", "lat", "x", "y", "z", "level",
+        (F.col("cx") + F.col("dx")).alias("rcx"),
+        (F.col("cy") + F.col("dy")).alias("rcy"),
+        (F.col("cz") + F.col("dz")).alias("rcz"),
+    )
+    joined = probes.join(right_levels, ["level", "rcx", "rcy", "rcz"])
+    chord = F.sqrt(F.pow(F.col("x") - F.col("rx"), 2) + F.pow(F.col("y") - F.col("ry"), 2)
+                   + F.pow(F.col("z") - F.col("rz"), 2))
+    return joined.select(
+        "lon", "lat", "level", "rid", chord.alias("chord"),
+        haversine_m(F.col("lon"), F.col("lat"), F.col("rlon"), F.col("rlat")).alias("distance_m"),
+    )
+
+
 def knn_locations(left_points: DataFrame, right_points: DataFrame, k: int = 1) -> DataFrame:
     """(lon, lat, rank, rid, distance_m): the ``k`` nearest right points of every
     distinct left location.
@@ -100,28 +135,31 @@ def knn_locations(left_points: DataFrame, right_points: DataFrame, k: int = 1) -
     """
     spark = left_points.sparkSession
     ensure_checkpoint_dir(spark)
-    right = _prepare_right(right_points, k).checkpoint(eager=True)
-    n_right = right.count()
-    pending = _with_vector(left_points.select("lon", "lat").distinct()).checkpoint(eager=True)
+    right_levels = _level_cells(_prepare_right(right_points, k), "r").checkpoint(eager=True)
+    cell_counts = right_levels.groupBy("level", "rcx", "rcy", "rcz").agg(F.count(F.lit(1)).alias("n"))
+    locations = _with_vector(left_points.select("lon", "lat").distinct())
+    pending = _start_levels(locations, cell_counts, k).checkpoint(eager=True)
     settled: list[DataFrame] = []
-    h = _first_cell_size(n_right, k)
     rank_w = Window.partitionBy("lon", "lat").orderBy(F.col("distance_m"), F.col("rid"))
-    while n_right > 0 and pending.take(1):
-        covers_sphere = h >= 2.0
-        top = (_candidates(pending, right, h)
+    # At most two rounds are needed (see the module notes); the bound on the
+    # loop only guards against a broken invariant.
+    for _ in range(LEVELS + 1):
+        if not pending.take(1):
+            break
+        top = (_level_candidates(pending, right_levels)
                .withColumn("rank", F.row_number().over(rank_w))
                .where(F.col("rank") <= k))
-        stats = top.groupBy("lon", "lat").agg(
+        stats = top.groupBy("lon", "lat", "level").agg(
             F.count(F.lit(1)).alias("found"), F.max("chord").alias("kth_chord"))
         done = stats.where(
-            F.lit(covers_sphere) | ((F.col("found") >= k) & (F.col("kth_chord") <= F.lit(h * (1 - 1e-9)))))
+            (F.col("level") == 0)
+            | ((F.col("found") >= k) & (F.col("kth_chord") <= _level_size(F.col("level")) * (1 - 1e-9))))
         result = top.join(done.select("lon", "lat"), ["lon", "lat"], "left_semi").select(
             "lon", "lat", F.col("rank").cast("int").alias("rank"), "rid", "distance_m").checkpoint(eager=True)
         settled.append(result)
-        if covers_sphere:
-            break
-        pending = pending.join(done.select("lon", "lat"), ["lon", "lat"], "left_anti").checkpoint(eager=True)
-        h = min(2.0, h * 2.0)
+        pending = (pending.join(done.select("lon", "lat"), ["lon", "lat"], "left_anti")
+                   .withColumn("level", F.greatest(F.col("level") - 1, F.lit(0)))
+                   .checkpoint(eager=True))
     if not settled:
         return spark.createDataFrame(
             [], "lon double, lat double, rank int, rid bigint, distance_m double")

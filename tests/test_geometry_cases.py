@@ -175,3 +175,38 @@ def test_many_bands_match_brute_force(spark):
         want = {i for i, p in enumerate(probes) if _densified_inside(closed, p, steps=20)}
         assert _banded_inside(spark, ring, probes, edges_per_band=4) == want
         assert _banded_inside(spark, ring, probes, edges_per_band=10_000) == want
+
+
+def test_clustered_points_start_small_and_match_brute_force(spark):
+    import random
+    from lodestar.operators import nearest as nn
+    rnd = random.Random(5)
+    # A dense cluster about 10 km across plus a few points spread over the globe.
+    right = [(i, rnd.uniform(-78.95, -78.85), rnd.uniform(35.95, 36.05)) for i in range(300)]
+    right += [(1000 + i, rnd.uniform(-180, 180), rnd.uniform(-89, 89)) for i in range(20)]
+    left = [(i, rnd.uniform(-78.95, -78.85), rnd.uniform(35.95, 36.05)) for i in range(50)]
+    left += [(100 + i, rnd.uniform(-180, 180), rnd.uniform(-89, 89)) for i in range(10)]
+    k = 3
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[2]), math.radians(b[2])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+        return 2 * 6378100.0 * math.asin(math.sqrt(min(h, 1.0)))
+
+    want = {a[0]: [b[0] for b in sorted(right, key=lambda b: (hav(a, b), b[0]))[:k]] for a in left}
+    ldf = spark.createDataFrame(left, "lid long, lon double, lat double")
+    rdf = spark.createDataFrame(right, "rid long, lon double, lat double")
+    got = {}
+    for r in nn.knn_join(ldf, "lid", rdf, k).orderBy("lid", "rank").collect():
+        got.setdefault(r.lid, []).append(r.rid)
+    assert got == want
+
+    # Inside the cluster the search starts with cells far smaller than the
+    # mean spacing of the right points over the whole sphere would give
+    # (sqrt(4 pi * 2k / 320), about 0.49 of the radius: level 1). Locations
+    # on the cluster's rim may need one level coarser than its centre.
+    prepared = nn._level_cells(nn._prepare_right(rdf, k), "r")
+    counts = prepared.groupBy("level", "rcx", "rcy", "rcz").agg(F.count(F.lit(1)).alias("n"))
+    locs = nn._with_vector(ldf.where(F.col("lid") < 100).select("lon", "lat"))
+    levels = [r.level for r in nn._start_levels(locs, counts, k).collect()]
+    assert min(levels) >= 5  # cell edge at most 2 * 4**-5 of the radius, about 12 km
