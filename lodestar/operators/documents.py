@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.docs import any_element, any_score, element, not_equal, not_in, score_total
@@ -185,6 +185,30 @@ def restaurant_grades_flat(docs: DataFrame) -> DataFrame:
         F.col("g.date").alias("date"), F.col("g.grade").alias("grade"), F.col("g.score").alias("score"))
 
 
+def latest_grade(grades: str = "grades") -> Column:
+    """Grade of a document's most recent dated inspection, ties to the grade
+    that sorts last; NULL when no inspection has a date.
+
+    Reduced inside the row (``array_max`` over (date, grade) pairs), so the
+    collection is never exploded to find it.
+    """
+    dated = F.filter(F.col(grades), lambda g: g["date"].isNotNull())
+    return F.array_max(F.transform(dated, lambda g: F.struct(g["date"].alias("date"), g["grade"].alias("grade"))))
+
+
+def latest_grade_by_borough(docs: DataFrame) -> DataFrame:
+    """(borough, grade, n_documents): how many documents' latest inspection
+    has each grade, per borough as stored.
+
+    Documents without a dated inspection are left out. The count is a hash
+    aggregation with a map-side partial step, so a borough holding a large
+    share of the collection is combined in every task before the shuffle.
+    """
+    latest = docs.select("borough", latest_grade().alias("latest")).where(F.col("latest").isNotNull())
+    return latest.groupBy("borough", F.col("latest.grade").alias("grade")).agg(
+        F.count(F.lit(1)).alias("n_documents"))
+
+
 JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",

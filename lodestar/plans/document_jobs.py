@@ -132,6 +132,11 @@ def restaurant_grades_flat_job(spark, base_dir):
     return d.restaurant_grades_flat(restaurants(spark, base_dir))
 
 
+def docs_latest_grade_by_borough_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per borough, how many documents' most recent inspection has each grade."""
+    return d.latest_grade_by_borough(restaurants(spark, base_dir))
+
+
 def docs_json_export_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Documents as JSON text, one object per line, written as text files."""
     out_dir = out_dir or job_dir(spark, "docs_json_export")

@@ -102,3 +102,15 @@ SELECT coalesce(d._id, r._id) AS _id,
 FROM restaurants r FULL OUTER JOIN d ON d._id = r._id
 WHERE d._id IS NULL OR d.op <> 'delete'
 """
+
+DOCS_LATEST_GRADE_BY_BOROUGH_SQL = """
+WITH inspections AS (
+    SELECT _id, borough, unnest(grades) AS g FROM restaurants
+),
+latest AS (
+    SELECT _id, borough, g.grade AS grade FROM inspections
+    WHERE g.date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY _id ORDER BY g.date DESC, g.grade DESC NULLS LAST) = 1
+)
+SELECT borough, grade, count(*) AS n_documents FROM latest GROUP BY borough, grade
+"""

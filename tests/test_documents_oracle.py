@@ -36,6 +36,7 @@ CASES = [
     (dj.docs_positional_match_job, sql.DOCS_POSITIONAL_MATCH_SQL),
     (dj.docs_coord_range_job, sql.DOCS_COORD_RANGE_SQL),
     (dj.restaurant_grades_flat_job, sql.RESTAURANT_GRADES_FLAT_SQL),
+    (dj.docs_latest_grade_by_borough_job, sql.DOCS_LATEST_GRADE_BY_BOROUGH_SQL),
     (dj.restaurants_apply_changes_job, sql.RESTAURANTS_APPLY_CHANGES_SQL),
 ]
 

@@ -186,3 +186,30 @@ def test_changes_are_idempotent(spark, odd):
     once = apply_changes(docs, feed)
     twice = apply_changes(once, feed)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_next_word_top_k_lists(spark):
+    lines = ["the united states of america", "united states of mind", "united states army", "the united states"]
+    toks = ng.tokenized_lines(corpus_line_scan(corpus(spark, lines)))
+    rows = pr.next_word_top_k(ng.ngram_occurrences(toks, keep=()), k=2).where(F.col("context") == "united states")
+    got = [(r.rank, r.word, r.cnt, r.context_cnt) for r in rows.orderBy("rank").collect()]
+    # After "united states": "of" twice, "army" once. The line-final occurrence
+    # still counts in the context's bigram count, which is therefore 4.
+    assert got == [(1, "of", 2, 4), (2, "army", 1, 4)]
+
+
+def test_latest_grade_by_borough(spark):
+    later = DAY + dt.timedelta(days=30)
+    docs = docs_df(spark, [
+        # Same latest date twice: the grade sorting last wins; a NULL grade loses to any grade.
+        _doc(1, grades=[dict(date=DAY, grade="A", score=1), dict(date=later, grade="B", score=2),
+                        dict(date=later, grade=None, score=3), dict(date=None, grade="C", score=4)]),
+        _doc(2, grades=[dict(date=later, grade="A", score=5)]),
+        # No dated inspection, no grades at all, and a NULL array: left out.
+        _doc(3, grades=[dict(date=None, grade="A", score=6)]),
+        _doc(4, grades=[]),
+        _doc(5, grades=None),
+        _doc(6, borough="Bronx ", grades=[dict(date=DAY, grade=None, score=7)]),
+    ])
+    got = {(r.borough, r.grade): r.n_documents for r in d.latest_grade_by_borough(docs).collect()}
+    assert got == {("Bronx", "B"): 1, ("Bronx", "A"): 1, ("Bronx ", None): 1}
