@@ -175,3 +175,28 @@ def source_stats(tokenized: DataFrame) -> DataFrame:
     return lines.join(distinct, "source", "left").select(
         "source", "n_lines", "n_tokens",
         F.coalesce(F.col("n_distinct_tokens"), F.lit(0)).cast("long").alias("n_distinct_tokens"))
+
+
+def compare_models(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """N-grams whose count over vocabulary size differs between two models.
+
+    ``stored`` and ``fresh`` each have ``n, ngram, cnt, vocab_size``. The
+    result has both sides' figures and ``status``: ``changed`` when both
+    hold the n-gram with unequal fractions, ``only_stored`` or
+    ``only_fresh`` when one lacks it. Fractions are compared exactly, by
+    cross-multiplying in 38-digit decimals, so no rounding can hide or invent
+    a change. One full outer join on (n, ngram) does the whole comparison.
+    """
+    s = stored.select("n", "ngram", F.col("cnt").alias("stored_cnt"), F.col("vocab_size").alias("stored_vocab_size"))
+    f = fresh.select("n", "ngram", F.col("cnt").alias("fresh_cnt"), F.col("vocab_size").alias("fresh_vocab_size"))
+    both = s.join(f, ["n", "ngram"], "full_outer")
+
+    def wide(c: str) -> Column:
+        return F.col(c).cast("decimal(20,0)")
+
+    differs = (wide("stored_cnt") * wide("fresh_vocab_size")) != (wide("fresh_cnt") * wide("stored_vocab_size"))
+    status = (F.when(F.col("fresh_cnt").isNull(), F.lit("only_stored"))
+               .when(F.col("stored_cnt").isNull(), F.lit("only_fresh"))
+               .when(differs, F.lit("changed")))
+    return both.select("n", "ngram", "stored_cnt", "stored_vocab_size", "fresh_cnt", "fresh_vocab_size",
+                       status.alias("status")).where(F.col("status").isNotNull())

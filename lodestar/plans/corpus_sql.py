@@ -48,6 +48,9 @@ sizes AS (
     SELECT n, count(*) AS vocab_size, CAST(sum(cnt) AS BIGINT) AS total FROM counts GROUP BY n
 )"""
 
+# Lines, occurrences, counts and per-order sizes of the corpus, for statements that build on them.
+CORPUS_COUNT_CTES = _OCC
+
 CORPUS_LINE_SCAN_SQL = _LINES + """
 SELECT line_id, piece_no, source, line_no, text FROM lines
 """

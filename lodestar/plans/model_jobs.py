@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators import ngrams as ng
 from lodestar.operators.prediction import best_word
+from lodestar.plans.corpus_jobs import shared_counts
 from lodestar.session import job_dir
 from lodestar.sources.model_text import load_model, parse_model_lines, quarantine
 from lodestar.sources.tables import read_table
@@ -61,3 +63,20 @@ def next_word_from_model_all_contexts_job(spark: SparkSession, base_dir: str) ->
     return best.join(bigrams, ["run", "context"]).select(
         "run", "context", F.col("b.word").alias("word"), F.col("b.cnt").alias("cnt"), "context_cnt",
         (F.col("b.cnt") / F.col("context_cnt")).alias("probability"))
+
+
+def ngram_model_drift_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    """How one exported model run (by default the one whose folder name sorts
+    last) differs from a model rebuilt from the current corpus: every n-gram
+    whose count over vocabulary size is not the same in both, or that only
+    one of them holds.
+
+    Only the run's name, one value, is read on the driver; it then filters
+    the stored model like any constant.
+    """
+    parsed = parse_model_lines(read_table(spark, base_dir, "ngram_model_text"))
+    if run is None:
+        run = parsed.where("valid").agg(F.max("run").alias("run")).first()["run"]
+    stored = load_model(parsed.where(F.col("run") == F.lit(run)))
+    fresh = ng.ngram_scores(shared_counts(spark, base_dir))
+    return ng.compare_models(stored, fresh).select(F.lit(run).cast("string").alias("run"), "*")

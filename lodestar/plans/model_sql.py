@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs in :mod:`model_jobs`, over a
-view named ``ngram_model_text``."""
+view named ``ngram_model_text`` (and ``corpus_lines`` for the drift check)."""
+
+from lodestar.plans.corpus_sql import CORPUS_COUNT_CTES
 
 _PARSED = r"""
 WITH f AS (
@@ -56,3 +58,23 @@ SELECT t.run, t.context, t.word, t.cnt, b.cnt AS context_cnt, t.cnt / b.cnt AS p
 FROM ranked t JOIN m b ON b.run = t.run AND b.n = 2 AND b.ngram = t.context
 WHERE t.r = 1
 """
+
+# The corpus counts come from the corpus statements; both WITH chains are joined into one.
+NGRAM_MODEL_DRIFT_SQL = CORPUS_COUNT_CTES + "," + _PARSED.replace("WITH f AS", "f AS", 1) + """,
+latest AS (SELECT max(run) AS run FROM v),
+stored AS (SELECT m.* FROM m JOIN latest USING (run)),
+fresh AS (SELECT c.n, c.ngram, c.cnt, s.vocab_size FROM counts c JOIN sizes s USING (n)),
+both_sides AS (
+    SELECT coalesce(s.n, f.n) AS n, coalesce(s.ngram, f.ngram) AS ngram,
+           s.cnt AS stored_cnt, s.vocab_size AS stored_vocab_size,
+           f.cnt AS fresh_cnt, f.vocab_size AS fresh_vocab_size
+    FROM stored s FULL OUTER JOIN fresh f ON s.n = f.n AND s.ngram = f.ngram
+)
+SELECT (SELECT run FROM latest) AS run, n, ngram, stored_cnt, stored_vocab_size, fresh_cnt, fresh_vocab_size,
+       CASE WHEN fresh_cnt IS NULL THEN 'only_stored'
+            WHEN stored_cnt IS NULL THEN 'only_fresh'
+            ELSE 'changed' END AS status
+FROM both_sides
+WHERE fresh_cnt IS NULL OR stored_cnt IS NULL
+   OR CAST(stored_cnt AS HUGEINT) * fresh_vocab_size <> CAST(fresh_cnt AS HUGEINT) * stored_vocab_size
+"""

@@ -213,3 +213,15 @@ def test_latest_grade_by_borough(spark):
     ])
     got = {(r.borough, r.grade): r.n_documents for r in d.latest_grade_by_borough(docs).collect()}
     assert got == {("Bronx", "B"): 1, ("Bronx", "A"): 1, ("Bronx ", None): 1}
+
+
+def test_compare_models_is_exact(spark):
+    big = 2 ** 62
+    schema = "n int, ngram string, cnt long, vocab_size long"
+    stored = spark.createDataFrame([
+        (1, "a", 2, 4), (1, "b", 1, 3), (2, "a b", big - 1, big), (3, "a b c", 5, 9)], schema)
+    fresh = spark.createDataFrame([
+        (1, "a", 1, 2), (1, "b", 2, 7), (2, "a b", big - 2, big - 1), (1, "z", 1, 1)], schema)
+    got = {(r.n, r.ngram): r.status for r in ng.compare_models(stored, fresh).collect()}
+    # 2/4 equals 1/2; the two large fractions differ by far less than a double can tell apart.
+    assert got == {(1, "b"): "changed", (2, "a b"): "changed", (3, "a b c"): "only_stored", (1, "z"): "only_fresh"}
