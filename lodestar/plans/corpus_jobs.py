@@ -143,21 +143,29 @@ def ngram_counts_store_job(spark: SparkSession, base_dir: str, out_dir: str | No
     return store_counts(counts(spark, base_dir), os.path.join(out_dir, "counts"))
 
 
-def export_model(scores: DataFrame, path: str) -> DataFrame:
+def export_model(counts_df: DataFrame, path: str) -> DataFrame:
     """Write model lines sorted by n-gram (binary order); return (pos, value).
 
     Positions come from a range-partitioned sort, so neither the sort nor the
-    numbering runs in a single task.
+    numbering runs in a single task. The sort is materialised once (see
+    :func:`with_global_position`), and the per-order sizes are counted from
+    that materialised copy, so the corpus is counted only once. Joining the
+    three-row size table by broadcast keeps the sorted partitions in order
+    for the text files.
     """
-    ranked = with_global_position(scores.select("ngram", model_lines(scores).alias("value")), [F.col("ngram")])
-    ranked.select("value").write.mode("errorifexists").text(path)
-    return ranked.select("pos", "value")
+    ranked = with_global_position(counts_df.select("n", "ngram", "cnt"), [F.col("ngram")])
+    sizes = F.broadcast(ng.ngram_vocab_size(ranked).select("n", "vocab_size"))
+    fraction = F.concat_ws("/", F.col("cnt").cast("string"), F.col("vocab_size").cast("string"))
+    lines = ranked.join(sizes, "n").select(
+        "pos", F.concat(F.col("ngram"), F.lit(MODEL_SEPARATOR), fraction).alias("value"))
+    lines.select("value").write.mode("errorifexists").text(path)
+    return lines
 
 
 def ngram_model_export_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the scored model as text lines sorted by n-gram."""
     out_dir = out_dir or job_dir(spark, "ngram_model_export")
-    return export_model(ng.ngram_scores(shared_counts(spark, base_dir)), os.path.join(out_dir, "model"))
+    return export_model(counts(spark, base_dir), os.path.join(out_dir, "model"))
 
 
 def ngram_model_build_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

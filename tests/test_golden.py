@@ -1,7 +1,9 @@
 """Small literal corpora and documents with hand-worked answers."""
 
 import datetime as dt
+import glob
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from lodestar.operators import documents as d
 from lodestar.operators import ngrams as ng
 from lodestar.operators import prediction as pr
 from lodestar.operators.changes import apply_changes
+from lodestar.plans import corpus_jobs as cj
 from lodestar.sources.corpus import corpus_line_scan
 from lodestar.sources.model_text import load_model, parse_model_lines
 from lodestar.sources.tables import SCHEMAS
@@ -225,3 +228,16 @@ def test_compare_models_is_exact(spark):
     got = {(r.n, r.ngram): r.status for r in ng.compare_models(stored, fresh).collect()}
     # 2/4 equals 1/2; the two large fractions differ by far less than a double can tell apart.
     assert got == {(1, "b"): "changed", (2, "a b"): "changed", (3, "a b c"): "only_stored", (1, "z"): "only_fresh"}
+
+
+def test_exported_files_follow_positions(spark, sf001, tmp_path):
+    path = os.path.join(str(tmp_path), "model")
+    returned = cj.export_model(cj.counts(spark, sf001), path)
+    want = [r.value for r in returned.orderBy("pos").collect()]
+    written = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*"))):
+        with open(part, encoding="utf-8") as fh:
+            written.extend(line.rstrip("\n") for line in fh)
+    assert written == want
+    keys = [v.split("\t")[0].encode("utf-8") for v in written]
+    assert keys == sorted(keys) and len(set(keys)) == len(keys)
