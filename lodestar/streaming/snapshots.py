@@ -50,6 +50,10 @@ class SnapshotTable:
             stream.close()
         return f"{self.root}/{folder}"
 
+    def is_committed(self, batch_id: int) -> bool:
+        """Whether ``batch_id`` already made a snapshot current."""
+        return bool(self._fs.exists(self._Path(f"{self._commits_dir()}/{batch_id:012d}")))
+
     def read(self, schema: T.StructType) -> DataFrame | None:
         path = self.latest_path()
         return None if path is None else self.spark.read.schema(schema).parquet(path)

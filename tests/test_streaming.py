@@ -10,8 +10,10 @@ from lodestar.operators.changes import apply_changes
 from lodestar.plans import corpus_jobs as cj
 from lodestar.plans import corpus_sql
 from lodestar.sources.tables import read_table
-from lodestar.streaming.corpus_streams import hourly_counts_dropping_late, incremental_counts, windowed_counts
+from lodestar.streaming.corpus_streams import (COUNT_SCHEMA, add_batch_counts, hourly_counts_dropping_late,
+                                               incremental_counts, windowed_counts)
 from lodestar.streaming.restaurant_stream import apply_changes_stream
+from lodestar.streaming.snapshots import SnapshotTable
 
 from .helpers import assert_same_rows, duck
 
@@ -43,6 +45,19 @@ def test_incremental_counts_survive_restart(spark, odd):
     _same(got, cj.ngram_counts_job(spark, odd))
 
 
+def test_rerun_batch_is_counted_once(spark):
+    table = SnapshotTable(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "counts"))
+    first = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a b")], "n int, ngram string")
+    second = spark.createDataFrame([(1, "a"), (1, "c")], "n int, ngram string")
+    add_batch_counts(table, first, 0)
+    # Spark runs batch 0 again when it stopped after the table commit but
+    # before recording the batch as done.
+    add_batch_counts(table, first, 0)
+    add_batch_counts(table, second, 1)
+    got = {(r.n, r.ngram): r.cnt for r in table.read(COUNT_SCHEMA).collect()}
+    assert got == {(1, "a"): 3, (2, "a b"): 1, (1, "c"): 1}
+
+
 def test_windowed_counts_match_sql(spark, odd):
     out = tempfile.mkdtemp(prefix="run-")
     got = windowed_counts(spark, odd, out)
