@@ -7,6 +7,11 @@ great-circle arcs to straight segments, so the usual even-odd ray-crossing
 test applies, self-crossing rings included. The ring must lie within the
 hemisphere around its centre; points in the other hemisphere are outside.
 
+No ring is gathered into one row for the test. Vertices get consecutive
+positions from a range-partitioned sort, an edge is the equi-join of a
+vertex with the next position (plus the closing edge), and each ring's
+frame, cap and bands are per-ring aggregates.
+
 Points reach candidate rings through an equi-join on longitude/latitude
 cells: each ring lists the cells of the bounding box of its spherical cap
 (which contains every edge, since arcs bulge past their endpoints), and each
@@ -14,12 +19,15 @@ point its own cell. The join is planned like any other, broadcast while the
 ring table is small and shuffled beyond that, so no join ever pairs every
 point with every ring.
 
-The crossing count is itself a join, not a loop over a ring's edges: the
-projected plane of each ring is cut into horizontal bands, every edge becomes
-one row per band it spans, and a point meets only the edges of its own band.
-A ray from the point crosses an edge only if the edge spans the point's
-height, so every crossing is found exactly once. Identical point locations
-are tested once and joined back afterwards.
+The crossing count is itself a join: the projected plane of each ring is
+cut into horizontal bands, every edge becomes one row per band it spans,
+and a point meets only the edges of its own band. A ray from the point
+crosses an edge only if the edge spans the point's height, so every
+crossing is found exactly once. Identical point locations are tested once
+and joined back afterwards.
+
+:func:`build_rings` still returns a ring as one row, since that row is the
+answer when the ring itself is asked for.
 """
 
 from __future__ import annotations
@@ -28,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.geo import unit_vector
+from lodestar.operators.ordering import with_global_position
 from lodestar.session import ensure_checkpoint_dir
 
 
@@ -52,50 +61,99 @@ def build_rings(points: DataFrame, group_cols: tuple[str, ...] = (), order_col:
     )
 
 
-def prepare_rings(rings: DataFrame, cell_deg: float = 0.25) -> DataFrame:
-    """Add the projection frame, projected edges and covered cells to each ring."""
-    verts = F.transform("ring", lambda v: F.struct(*[c.alias(n) for n, c in zip(
-        ("x", "y", "z"), unit_vector(v[0], v[1]))]))
-    open_verts = F.slice(verts, 1, F.size("ring") - 1)
-    sx = F.aggregate(open_verts, F.lit(0.0), lambda a, v: a + v["x"])
-    sy = F.aggregate(open_verts, F.lit(0.0), lambda a, v: a + v["y"])
-    sz = F.aggregate(open_verts, F.lit(0.0), lambda a, v: a + v["z"])
-    staged = rings.withColumn("__v", verts).withColumn("__s", F.struct(sx.alias("x"), sy.alias("y"), sz.alias("z")))
-    norm = F.sqrt(F.pow(F.col("__s.x"), 2) + F.pow(F.col("__s.y"), 2) + F.pow(F.col("__s.z"), 2))
-    c = [F.col("__s.x") / norm, F.col("__s.y") / norm, F.col("__s.z") / norm]
-    staged = staged.withColumn("__c", F.struct(c[0].alias("x"), c[1].alias("y"), c[2].alias("z")))
-    cx, cy, cz = F.col("__c.x"), F.col("__c.y"), F.col("__c.z")
+def point_cells(points: DataFrame, cell_deg: float = 0.25) -> DataFrame:
+    n_lon = int(round(360.0 / cell_deg))
+    return points.withColumn(
+        "cell_x", F.pmod(F.floor((F.col("lon") + 180.0) / cell_deg).cast("int"), F.lit(n_lon))
+    ).withColumn("cell_y", F.floor((F.least(F.greatest(F.col("lat"), F.lit(-90.0)), F.lit(90.0)) + 90.0) / cell_deg).cast("int"))
+
+
+def band_of(y: Column, frame: Column) -> Column:
+    """Band index of height ``y`` in a ring's band ``frame`` (n, lo, h), clamped
+    to the ring's bands.
+
+    Monotone in ``y``, so an edge that spans ``y`` has ``y``'s band between
+    the bands of its lower and upper ends.
+    """
+    raw = F.floor((y - frame["lo"]) / frame["h"] * frame["n"]).cast("int")
+    return F.least(F.greatest(raw, F.lit(0)), frame["n"] - 1)
+
+
+def _ring_id(ring_key: tuple[str, ...]) -> Column:
+    # A non-NULL join key per ring; a NULL key value (no zip code) is a ring of its own.
+    return F.to_json(F.struct(*[F.col(c) for c in ring_key])) if ring_key else F.lit("{}")
+
+
+def ring_sizes(points: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """(group_cols..., n_points) of the groups that make a ring (three or more
+    distinct points), counted without gathering any group's points."""
+    keyed = points.select(_ring_id(group_cols).alias("__ring"), *group_cols, "lon", "lat")
+    n_points = keyed.groupBy("__ring", *group_cols).agg(F.count(F.lit(1)).cast("int").alias("n_points"))
+    n_distinct = keyed.select("__ring", "lon", "lat").distinct().groupBy("__ring").agg(
+        F.count(F.lit(1)).alias("n_distinct"))
+    rings = n_distinct.where(F.col("n_distinct") >= 3).select("__ring")
+    return n_points.join(rings, "__ring", "left_semi").select(*group_cols, "n_points")
+
+
+def ring_vertices(points: DataFrame, ring_key: tuple[str, ...], order_col: str) -> DataFrame:
+    """(__ring, pos, x, y, z) for the vertices of every ring with three or more
+    distinct points.
+
+    ``pos`` numbers all vertices consecutively in (ring, ``order_col``, lon,
+    lat) order, from a range-partitioned sort, so a ring's next vertex is the
+    row with the next position and no ring is gathered into one task.
+    """
+    keyed = points.select(_ring_id(ring_key).alias("__ring"), order_col, "lon", "lat")
+    n_distinct = keyed.select("__ring", "lon", "lat").distinct().groupBy("__ring").agg(
+        F.count(F.lit(1)).alias("n_distinct"))
+    kept = keyed.join(n_distinct.where(F.col("n_distinct") >= 3).select("__ring"), "__ring", "left_semi")
+    placed = with_global_position(kept, [F.col("__ring"), F.col(order_col), F.col("lon"), F.col("lat")])
+    x, y, z = unit_vector(F.col("lon"), F.col("lat"))
+    return placed.select("__ring", "pos", x.alias("x"), y.alias("y"), z.alias("z"))
+
+
+def _dot(a: str, b: str) -> Column:
+    return F.col(f"{a}.x") * F.col(f"{b}.x") + F.col(f"{a}.y") * F.col(f"{b}.y") + F.col(f"{a}.z") * F.col(f"{b}.z")
+
+
+def ring_frames(vertices: DataFrame, cell_deg: float = 0.25) -> DataFrame:
+    """One row per ring: first and last ``pos``, the projection frame (centre,
+    e1, e2), whether the ring fits the centre's hemisphere, and the
+    longitude/latitude cells of the bounding box of its spherical cap.
+
+    Everything is a per-ring aggregate over vertex rows, so the table has one
+    small row per ring however many vertices a ring has. The centre is the
+    normalised sum of the vertices.
+    """
+    sums = vertices.groupBy("__ring").agg(
+        F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.sum("z").alias("sz"),
+        F.min("pos").alias("first"), F.max("pos").alias("last"))
+    norm = F.sqrt(F.col("sx") * F.col("sx") + F.col("sy") * F.col("sy") + F.col("sz") * F.col("sz"))
+    cx, cy, cz = F.col("sx") / norm, F.col("sy") / norm, F.col("sz") / norm
+    centred = sums.select("__ring", "first", "last", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
+    cx, cy, cz = F.col("cx"), F.col("cy"), F.col("cz")
     horiz = F.sqrt(cx * cx + cy * cy)
     near_pole = horiz < 1e-12
     e1 = [F.when(near_pole, 1.0).otherwise(-cy / horiz), F.when(near_pole, 0.0).otherwise(cx / horiz), F.lit(0.0)]
-    staged = staged.withColumn("__e1", F.struct(e1[0].alias("x"), e1[1].alias("y"), e1[2].alias("z")))
-    a1, b1, c1 = F.col("__e1.x"), F.col("__e1.y"), F.col("__e1.z")
+    a1, b1, c1 = e1
     e2 = [cy * c1 - cz * b1, cz * a1 - cx * c1, cx * b1 - cy * a1]
-    staged = staged.withColumn("__e2", F.struct(e2[0].alias("x"), e2[1].alias("y"), e2[2].alias("z")))
-
-    def proj(v):
-        d = v["x"] * F.col("__c.x") + v["y"] * F.col("__c.y") + v["z"] * F.col("__c.z")
-        px = (v["x"] * F.col("__e1.x") + v["y"] * F.col("__e1.y") + v["z"] * F.col("__e1.z")) / d
-        py = (v["x"] * F.col("__e2.x") + v["y"] * F.col("__e2.y") + v["z"] * F.col("__e2.z")) / d
-        return F.struct(d.alias("d"), px.alias("px"), py.alias("py"))
-
-    staged = staged.withColumn("__p", F.transform("__v", proj))
-    edges = F.transform(
-        F.sequence(F.lit(1), F.size("__p") - 1),
-        lambda i: F.struct(
-            F.element_at("__p", i)["px"].alias("x1"), F.element_at("__p", i)["py"].alias("y1"),
-            F.element_at("__p", i + 1)["px"].alias("x2"), F.element_at("__p", i + 1)["py"].alias("y2")))
-    min_dot = F.array_min(F.transform("__p", lambda p: p["d"]))
+    frames = centred.select(
+        "__ring", "first", "last",
+        F.struct(cx.alias("x"), cy.alias("y"), cz.alias("z")).alias("centre"),
+        F.struct(*[c.alias(n) for n, c in zip("xyz", e1)]).alias("e1"),
+        F.struct(*[c.alias(n) for n, c in zip("xyz", e2)]).alias("e2"),
+    )
+    dots = vertices.select("__ring", F.struct("x", "y", "z").alias("v")).join(
+        frames.select("__ring", "centre"), "__ring").select("__ring", _dot("v", "centre").alias("d"))
+    reach = dots.groupBy("__ring").agg(F.min("d").alias("min_dot"))
+    staged = frames.join(reach, "__ring")
     # Angular radius of the cap around the centre that holds every vertex (and so every edge).
-    rho = F.acos(F.least(F.greatest(min_dot, F.lit(-1.0)), F.lit(1.0)))
-    lat_c = F.asin(F.least(F.greatest(cz, F.lit(-1.0)), F.lit(1.0)))
-    lon_c = F.atan2(cy, cx)
+    rho = F.acos(F.least(F.greatest(F.col("min_dot"), F.lit(-1.0)), F.lit(1.0)))
+    lat_c = F.asin(F.least(F.greatest(F.col("centre.z"), F.lit(-1.0)), F.lit(1.0)))
+    lon_c = F.atan2(F.col("centre.y"), F.col("centre.x"))
     staged = staged.select(
-        "*",
-        (min_dot > 1e-9).alias("projectable"),
-        edges.alias("edges"),
-        F.struct(cx.alias("x"), cy.alias("y"), cz.alias("z")).alias("centre"),
-        F.col("__e1").alias("e1"), F.col("__e2").alias("e2"),
+        "__ring", "first", "last", "centre", "e1", "e2",
+        (F.col("min_dot") > 1e-9).alias("projectable"),
         F.degrees(lat_c - rho).alias("__lat_lo"), F.degrees(lat_c + rho).alias("__lat_hi"),
         F.degrees(lon_c).alias("__lon_c"),
         F.when((lat_c + rho >= F.lit(1.5707963267948966)) | (lat_c - rho <= F.lit(-1.5707963267948966)), F.lit(180.0))
@@ -113,30 +171,31 @@ def prepare_rings(rings: DataFrame, cell_deg: float = 0.25) -> DataFrame:
         F.floor((F.least(F.col("__lat_hi"), F.lit(90.0)) + 90.0) / cell_deg).cast("int"))
     cells = F.flatten(F.transform(lat_cells, lambda j: F.transform(
         F.array_distinct(lon_cells), lambda i: F.struct(i.alias("cell_x"), j.alias("cell_y")))))
-    return staged.select(
-        *[c for c in rings.columns], "projectable", "edges", "centre", "e1", "e2", cells.alias("cells"))
+    return staged.select("__ring", "first", "last", "centre", "e1", "e2", "projectable", cells.alias("cells"))
 
 
-def point_cells(points: DataFrame, cell_deg: float = 0.25) -> DataFrame:
-    n_lon = int(round(360.0 / cell_deg))
-    return points.withColumn(
-        "cell_x", F.pmod(F.floor((F.col("lon") + 180.0) / cell_deg).cast("int"), F.lit(n_lon))
-    ).withColumn("cell_y", F.floor((F.least(F.greatest(F.col("lat"), F.lit(-90.0)), F.lit(90.0)) + 90.0) / cell_deg).cast("int"))
-
-
-def band_of(y: Column, frame: Column) -> Column:
-    """Band index of height ``y`` in a ring's band ``frame`` (n, lo, h), clamped
-    to the ring's bands.
+def ring_edges(vertices: DataFrame, frames: DataFrame) -> DataFrame:
+    """(__ring, x1, y1, x2, y2): every edge of every ring in its gnomonic plane.
 
-    Monotone in ``y``, so an edge that spans ``y`` has ``y``'s band between
-    the bands of its lower and upper ends.
+    Vertex ``pos`` meets vertex ``pos + 1`` of the same ring by an equi-join,
+    and the last vertex meets the first, which closes the ring.
     """
-    raw = F.floor((y - frame["lo"]) / frame["h"] * frame["n"]).cast("int")
-    return F.least(F.greatest(raw, F.lit(0)), frame["n"] - 1)
+    d = F.col("v.x") * F.col("centre.x") + F.col("v.y") * F.col("centre.y") + F.col("v.z") * F.col("centre.z")
+    px = (F.col("v.x") * F.col("e1.x") + F.col("v.y") * F.col("e1.y") + F.col("v.z") * F.col("e1.z")) / d
+    py = (F.col("v.x") * F.col("e2.x") + F.col("v.y") * F.col("e2.y") + F.col("v.z") * F.col("e2.z")) / d
+    plane = vertices.select("__ring", "pos", F.struct("x", "y", "z").alias("v")).join(
+        frames.select("__ring", "centre", "e1", "e2"), "__ring").select("__ring", "pos", px.alias("px"), py.alias("py"))
+    starts = plane.select("__ring", "pos", F.col("px").alias("x1"), F.col("py").alias("y1"))
+    follows = plane.select("__ring", (F.col("pos") - 1).alias("pos"), F.col("px").alias("x2"), F.col("py").alias("y2"))
+    inner = starts.join(follows, ["__ring", "pos"]).select("__ring", "x1", "y1", "x2", "y2")
+    lasts = starts.join(frames.select("__ring", F.col("last").alias("pos"), "first"), ["__ring", "pos"])
+    firsts = plane.select("__ring", F.col("pos").alias("first"), F.col("px").alias("x2"), F.col("py").alias("y2"))
+    closing = lasts.join(firsts, ["__ring", "first"]).select("__ring", "x1", "y1", "x2", "y2")
+    return inner.unionByName(closing)
 
 
-def with_band_frame(prepared: DataFrame, edges_per_band: int = 64) -> DataFrame:
-    """Add ``frame``: how a ring's projected plane is cut into horizontal bands.
+def band_frames(edges: DataFrame, edges_per_band: int = 64) -> DataFrame:
+    """(__ring, frame): how each ring's plane is cut into horizontal bands.
 
     A ring of E edges gets ``min(E / edges_per_band, 1 / f)`` bands, where
     ``f`` is the mean height of its edges relative to the ring's height. The
@@ -145,47 +204,51 @@ def with_band_frame(prepared: DataFrame, edges_per_band: int = 64) -> DataFrame:
     crosses itself many times, where a horizontal ray genuinely meets many
     edges.
     """
-    lo = F.array_min(F.transform("edges", lambda e: F.least(e["y1"], e["y2"])))
-    hi = F.array_max(F.transform("edges", lambda e: F.greatest(e["y1"], e["y2"])))
-    n_edges = F.size("edges").cast("double")
-    height = F.greatest(hi - lo, F.lit(1e-300))
-    spans = F.aggregate("edges", F.lit(0.0), lambda acc, e: acc + F.abs(e["y2"] - e["y1"]))
-    rel_span = spans / (height * n_edges)
-    by_count = F.ceil(n_edges / F.lit(float(edges_per_band)))
+    stats = edges.groupBy("__ring").agg(
+        F.min(F.least("y1", "y2")).alias("lo"), F.max(F.greatest("y1", "y2")).alias("hi"),
+        F.count(F.lit(1)).cast("double").alias("n_edges"), F.sum(F.abs(F.col("y2") - F.col("y1"))).alias("spans"))
+    height = F.greatest(F.col("hi") - F.col("lo"), F.lit(1e-300))
+    rel_span = F.col("spans") / (height * F.col("n_edges"))
+    by_count = F.ceil(F.col("n_edges") / F.lit(float(edges_per_band)))
     by_span = F.ceil(F.lit(1.0) / F.greatest(rel_span, F.lit(1e-6)))
     n_bands = F.greatest(F.lit(1), F.least(by_count, by_span)).cast("int")
-    return prepared.withColumn("frame", F.struct(n_bands.alias("n"), lo.alias("lo"), height.alias("h")))
+    return stats.select("__ring", F.struct(n_bands.alias("n"), F.col("lo").alias("lo"), height.alias("h")).alias("frame"))
 
 
-def band_edges(framed: DataFrame) -> DataFrame:
-    """(__ring, band, x1, y1, x2, y2): each projected edge once per band its
-    height spans."""
-    rows = framed.select("__ring", "frame", F.explode("edges").alias("e"))
-    first = band_of(F.least(F.col("e.y1"), F.col("e.y2")), F.col("frame"))
-    last = band_of(F.greatest(F.col("e.y1"), F.col("e.y2")), F.col("frame"))
-    return rows.select(
-        "__ring", F.explode(F.sequence(first, last)).alias("band"),
-        F.col("e.x1").alias("x1"), F.col("e.y1").alias("y1"), F.col("e.x2").alias("x2"), F.col("e.y2").alias("y2"))
+def band_edges(edges: DataFrame, bands: DataFrame) -> DataFrame:
+    """(__ring, band, x1, y1, x2, y2): each edge once per band its height spans."""
+    framed = edges.join(bands, "__ring")
+    first = band_of(F.least(F.col("y1"), F.col("y2")), F.col("frame"))
+    last = band_of(F.greatest(F.col("y1"), F.col("y2")), F.col("frame"))
+    return framed.select("__ring", F.explode(F.sequence(first, last)).alias("band"), "x1", "y1", "x2", "y2")
 
 
-def points_in_rings(points: DataFrame, rings: DataFrame, ring_key: tuple[str, ...] = (),
-                    cell_deg: float = 0.25, edges_per_band: int = 64) -> DataFrame:
+def points_in_ordered_rings(points: DataFrame, ring_points: DataFrame, ring_key: tuple[str, ...] = (),
+                            order_col: str = "seq", cell_deg: float = 0.25,
+                            edges_per_band: int = 64) -> DataFrame:
     """Pairs of a point (columns of ``points``, with ``lon, lat``) and a ring
-    (``ring_key`` columns) such that the point lies inside the ring."""
-    # The ring table is small (one row per ring). Materialising it fixes each
-    # ring's number and projection frame once; without it the optimiser would
-    # inline the whole derivation of the edges into every later expression
-    # that reads them, such as the band frame's four.
-    ensure_checkpoint_dir(rings.sparkSession)
-    prepared = with_band_frame(
-        prepare_rings(rings, cell_deg).withColumn("__ring", F.monotonically_increasing_id())
-        .checkpoint(eager=True).where("projectable"),
-        edges_per_band,
-    )
-    edges = band_edges(prepared)
-    ring_cells = prepared.select("__ring", "centre", "e1", "e2", "frame", F.explode("cells").alias("cell")).select(
-        "__ring", "centre", "e1", "e2", "frame",
-        F.col("cell.cell_x").alias("cell_x"), F.col("cell.cell_y").alias("cell_y"))
+    (``ring_key`` columns) such that the point lies inside the ring, where
+    each ``ring_key`` group of ``ring_points`` (``lon, lat, order_col``) is a
+    ring through its points in ``order_col`` order, closed on the first.
+
+    Groups with fewer than three distinct points make no ring. No ring is
+    ever gathered into one row: vertices, edges and bands stay rows.
+    """
+    spark = points.sparkSession
+    ensure_checkpoint_dir(spark)
+    vertices = ring_vertices(ring_points, ring_key, order_col)
+    # Frames and bands are one small row per ring, derived by sums whose
+    # rounding depends on the order rows arrive in. Materialising them fixes
+    # the values once, so the edges and the points are projected and banded
+    # alike. The edges are materialised too, as both the bands and the
+    # banded edge rows read them.
+    frames = ring_frames(vertices, cell_deg).checkpoint(eager=True)
+    edges = ring_edges(vertices, frames.where("projectable")).checkpoint(eager=True)
+    bands = band_frames(edges, edges_per_band).checkpoint(eager=True)
+    banded = band_edges(edges, bands)
+    ring_cells = frames.where("projectable").join(bands, "__ring").select(
+        "__ring", "centre", "e1", "e2", "frame", F.explode("cells").alias("cell")).select(
+        "__ring", "centre", "e1", "e2", "frame", F.col("cell.cell_x").alias("cell_x"), F.col("cell.cell_y").alias("cell_y"))
 
     locations = point_cells(points.select("lon", "lat").distinct(), cell_deg)
     x, y, z = unit_vector(F.col("lon"), F.col("lat"))
@@ -203,8 +266,26 @@ def points_in_rings(points: DataFrame, rings: DataFrame, ring_key: tuple[str, ..
     x_at = F.when(F.col("y2") != F.col("y1"), F.col("x1") + (F.col("py") - F.col("y1"))
                   * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1")))
     crosses = ((F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py"))) & (F.col("px") < x_at)
-    hits = probes.join(edges, ["__ring", "band"]).where(crosses)
+    hits = probes.join(banded, ["__ring", "band"]).where(crosses)
     inside = (hits.groupBy("lon", "lat", "__ring").agg(F.count(F.lit(1)).alias("crossings"))
               .where(F.col("crossings") % 2 == 1))
-    keyed = inside.join(prepared.select("__ring", *ring_key), "__ring").select("lon", "lat", *ring_key)
+    keys = ring_points.select(_ring_id(ring_key).alias("__ring"), *ring_key).dropDuplicates(["__ring"])
+    keyed = inside.join(keys, "__ring").select("lon", "lat", *ring_key)
     return points.join(keyed, ["lon", "lat"]).select(*points.columns, *ring_key)
+
+
+def points_in_rings(points: DataFrame, rings: DataFrame, ring_key: tuple[str, ...] = (),
+                    cell_deg: float = 0.25, edges_per_band: int = 64) -> DataFrame:
+    """:func:`points_in_ordered_rings` for rings given as rows with a closed
+    ``ring`` array of ``[lon, lat]`` (as :func:`build_rings` makes them).
+
+    Without ``ring_key`` each distinct ring is told apart by its own text.
+    """
+    keys = ring_key or ("__ring_text",)
+    if not ring_key:
+        rings = rings.withColumn("__ring_text", F.to_json("ring"))
+    open_ring = F.slice("ring", 1, F.size("ring") - 1)
+    vertices = rings.select(*keys, F.posexplode(open_ring).alias("__vpos", "__v")).select(
+        *keys, "__vpos", F.col("__v")[0].alias("lon"), F.col("__v")[1].alias("lat"))
+    inside = points_in_ordered_rings(points, vertices, tuple(keys), "__vpos", cell_deg, edges_per_band)
+    return inside.select(*points.columns, *ring_key)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.geo import in_range
 from lodestar.operators.nearest import knn_join, nearest_to_point, within_distance
-from lodestar.operators.polygon import build_rings, points_in_rings
+from lodestar.operators.polygon import build_rings, points_in_ordered_rings, ring_sizes
 from lodestar.session import job_dir
 from lodestar.sources import places as pl
 from lodestar.sources.tables import read_table
@@ -167,8 +167,8 @@ def _foreclosures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def points_in_polygon_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Foreclosures inside the ring through the large sites."""
-    ring = build_rings(pl.site_points(large_sites(spark, base_dir)))
-    return points_in_rings(_foreclosures(spark, base_dir), ring).select("id", "lon", "lat")
+    sites = pl.site_points(large_sites(spark, base_dir))
+    return points_in_ordered_rings(_foreclosures(spark, base_dir), sites, (), "seq").select("id", "lon", "lat")
 
 
 def foreclosures_in_site_ring_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,8 +184,9 @@ def foreclosures_in_site_ring_job(spark: SparkSession, base_dir: str) -> DataFra
 
 def site_rings_by_zip_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ring per zip code and the foreclosures inside each."""
-    rings = build_rings(pl.site_points(large_sites(spark, base_dir)), group_cols=("Premise_Zip",))
-    inside = points_in_rings(_foreclosures(spark, base_dir), rings, ring_key=("Premise_Zip",))
+    sites = pl.site_points(large_sites(spark, base_dir))
+    rings = ring_sizes(sites, ("Premise_Zip",))
+    inside = points_in_ordered_rings(_foreclosures(spark, base_dir), sites, ("Premise_Zip",), "seq")
     counts = inside.groupBy("Premise_Zip").agg(F.count(F.lit(1)).alias("n_inside"))
     return rings.join(counts, "Premise_Zip", "left").select(
         "Premise_Zip", "n_points", F.coalesce(F.col("n_inside"), F.lit(0)).cast("long").alias("n_inside"))
