@@ -187,8 +187,10 @@ def site_rings_by_zip_job(spark: SparkSession, base_dir: str) -> DataFrame:
     sites = pl.site_points(large_sites(spark, base_dir))
     rings = ring_sizes(sites, ("Premise_Zip",))
     inside = points_in_ordered_rings(_foreclosures(spark, base_dir), sites, ("Premise_Zip",), "seq")
-    counts = inside.groupBy("Premise_Zip").agg(F.count(F.lit(1)).alias("n_inside"))
-    return rings.join(counts, "Premise_Zip", "left").select(
+    counts = inside.groupBy(F.col("Premise_Zip").alias("zip")).agg(F.count(F.lit(1)).alias("n_inside"))
+    # Null-safe, so sites without a zip code keep their own ring and count.
+    joined = rings.join(counts, rings["Premise_Zip"].eqNullSafe(counts["zip"]), "left")
+    return joined.select(
         "Premise_Zip", "n_points", F.coalesce(F.col("n_inside"), F.lit(0)).cast("long").alias("n_inside"))
 
 

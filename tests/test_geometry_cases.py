@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from lodestar.operators.nearest import knn_join, within_distance
-from lodestar.operators.polygon import build_rings, points_in_rings
+from lodestar.operators.polygon import build_rings, points_in_ordered_rings, points_in_rings, ring_sizes
 from lodestar.plans import geo_jobs as gj
 from lodestar.sources import places as pl
 from lodestar.sources.tables import read_table
@@ -210,3 +210,15 @@ def test_clustered_points_start_small_and_match_brute_force(spark):
     locs = nn._with_vector(ldf.where(F.col("lid") < 100).select("lon", "lat"))
     levels = [r.level for r in nn._start_levels(locs, counts, k).collect()]
     assert min(levels) >= 5  # cell edge at most 2 * 4**-5 of the radius, about 12 km
+
+
+def test_rings_keep_null_keys_apart(spark):
+    # Two rings over the same square, one under a NULL key: each reports the point inside it.
+    square = [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0)]
+    rows = [(key, i, lon, lat) for key in ("27701", None) for i, (lon, lat) in enumerate(square)]
+    sites = spark.createDataFrame(rows, "Premise_Zip string, seq long, lon double, lat double")
+    probe = spark.createDataFrame([(1, 1.0, 1.0), (2, 3.0, 3.0)], "id long, lon double, lat double")
+    got = [(r.id, r.Premise_Zip) for r in points_in_ordered_rings(probe, sites, ("Premise_Zip",), "seq").collect()]
+    assert len(got) == 2 and set(got) == {(1, None), (1, "27701")}
+    sizes = {r.Premise_Zip: r.n_points for r in ring_sizes(sites, ("Premise_Zip",)).collect()}
+    assert sizes == {"27701": 4, None: 4}
