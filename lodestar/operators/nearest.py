@@ -11,8 +11,9 @@ cells of 3-D unit vectors:
   levels, ``h = 2 * 4**-level``, from one cell holding the whole sphere
   down to about a centimetre. The right points are counted per cell at
   every level, and each left location starts at the finest level where its
-  own cell holds at least ``k`` of them. That cell's points all lie within
-  ``sqrt(3) h`` of the location, so if the first search does not settle
+  own cell holds at least ``k`` of them, or, on the five coarsest levels,
+  its 27-cell neighbourhood does. Those points all lie within
+  ``2 sqrt(3) h`` of the location, so if the first search does not settle
   the location (its k-th best candidate within ``h``), the next coarser
   level (``4 h``) does. A location therefore costs at most two rounds, and
   a dense region gets small cells, so candidates follow local density
@@ -90,12 +91,34 @@ def _prepare_right(right: DataFrame, k: int) -> DataFrame:
         F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("z").alias("rz"))
 
 
+NEIGHBOURHOOD_LEVELS = 5  # levels 0..4 (cells of about 50 km and up): a fixed number of cells, whatever the data
+
+
+def _neighbour_offsets() -> Column:
+    return F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
+                     for a, b, c in _OFFSETS])
+
+
 def _start_levels(locations: DataFrame, cell_counts: DataFrame, k: int) -> DataFrame:
-    """(lon, lat, x, y, z, level): the finest level whose own cell holds at
-    least ``k`` right points, or 0 (the whole sphere) if none does."""
+    """(lon, lat, x, y, z, level): the finest level at which the location's
+    own cell holds at least ``k`` right points, or (on the coarse levels) its
+    27-cell neighbourhood does; 0, the whole sphere, if neither ever does.
+
+    Either way ``k`` right points lie within ``2 sqrt(3) h < 4 h`` of the
+    location, so the next coarser level settles it. The neighbourhood sums
+    let a location in an empty region start near its nearest neighbours
+    instead of searching the whole sphere; they are kept to the coarse
+    levels, whose number of cells is bounded whatever the data.
+    """
     own = _level_cells(locations, "").select(
         "lon", "lat", "level", F.col("cx").alias("rcx"), F.col("cy").alias("rcy"), F.col("cz").alias("rcz"))
-    full = cell_counts.where(F.col("n") >= k).select("level", "rcx", "rcy", "rcz")
+    by_cell = cell_counts.where(F.col("n") >= k).select("level", "rcx", "rcy", "rcz")
+    spread = cell_counts.where(F.col("level") < NEIGHBOURHOOD_LEVELS).select(
+        "level", "rcx", "rcy", "rcz", "n", F.inline(_neighbour_offsets()))
+    by_area = (spread.groupBy("level", (F.col("rcx") + F.col("dx")).alias("rcx"),
+                              (F.col("rcy") + F.col("dy")).alias("rcy"), (F.col("rcz") + F.col("dz")).alias("rcz"))
+               .agg(F.sum("n").alias("n")).where(F.col("n") >= k).select("level", "rcx", "rcy", "rcz"))
+    full = by_cell.unionByName(by_area).distinct()
     best = own.join(full, ["level", "rcx", "rcy", "rcz"]).groupBy("lon", "lat").agg(F.max("level").alias("start"))
     return locations.join(best, ["lon", "lat"], "left").select(
         "lon", "lat", "x", "y", "z", F.coalesce(F.col("start"), F.lit(0)).alias("level"))
@@ -104,8 +127,7 @@ def _start_levels(locations: DataFrame, cell_counts: DataFrame, k: int) -> DataF
 def _level_candidates(pending: DataFrame, right_levels: DataFrame) -> DataFrame:
     """(lon, lat, level, rid, chord, distance_m) for right points in the 27
     cells around each pending location at the location's level."""
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
-                        for a, b, c in _OFFSETS])
+    offsets = _neighbour_offsets()
     h = _level_size(F.col("level"))
     probes = pending.select(
         "lon", "lat", "x", "y", "z", "level",

@@ -210,6 +210,9 @@ def test_clustered_points_start_small_and_match_brute_force(spark):
     locs = nn._with_vector(ldf.where(F.col("lid") < 100).select("lon", "lat"))
     levels = [r.level for r in nn._start_levels(locs, counts, k).collect()]
     assert min(levels) >= 5  # cell edge at most 2 * 4**-5 of the radius, about 12 km
+    # Locations far from everything still start below the whole sphere (level 0).
+    far = nn._with_vector(ldf.where(F.col("lid") >= 100).select("lon", "lat"))
+    assert min(r.level for r in nn._start_levels(far, counts, k).collect()) >= 1
 
 
 def test_rings_keep_null_keys_apart(spark):
