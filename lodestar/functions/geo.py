@@ -36,7 +36,7 @@ def in_range(lon: Column, lat: Column) -> Column:
 
 
 def location_status(lon: Column, lat: Column) -> Column:
-    """'valid', 'out_of_range' or 'missing', as a spherical index would judge."""
+    """'valid', 'out_of_range' or 'missing', as a spherical index would classify the point."""
     return (F.when(lon.isNull() | lat.isNull(), F.lit("missing"))
              .when(in_range(lon, lat), F.lit("valid"))
              .otherwise(F.lit("out_of_range")))
