@@ -86,13 +86,13 @@ def _ring_id(ring_key: tuple[str, ...]) -> Column:
 
 def ring_sizes(points: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """(group_cols..., n_points) of the groups that make a ring (three or more
-    distinct points), counted without gathering any group's points."""
-    keyed = points.select(_ring_id(group_cols).alias("__ring"), *group_cols, "lon", "lat")
-    n_points = keyed.groupBy("__ring", *group_cols).agg(F.count(F.lit(1)).cast("int").alias("n_points"))
-    n_distinct = keyed.select("__ring", "lon", "lat").distinct().groupBy("__ring").agg(
-        F.count(F.lit(1)).alias("n_distinct"))
-    rings = n_distinct.where(F.col("n_distinct") >= 3).select("__ring")
-    return n_points.join(rings, "__ring", "left_semi").select(*group_cols, "n_points")
+    distinct points), counted without gathering any group's points: Spark
+    counts the distinct points in two aggregation steps, the first keyed by
+    the points themselves."""
+    sized = points.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).cast("int").alias("n_points"),
+        F.count_distinct(F.col("lon"), F.col("lat")).alias("n_distinct"))
+    return sized.where(F.col("n_distinct") >= 3).select(*group_cols, "n_points")
 
 
 def ring_vertices(points: DataFrame, ring_key: tuple[str, ...], order_col: str) -> DataFrame:
@@ -104,9 +104,13 @@ def ring_vertices(points: DataFrame, ring_key: tuple[str, ...], order_col: str)
     row with the next position and no ring is gathered into one task.
     """
     keyed = points.select(_ring_id(ring_key).alias("__ring"), order_col, "lon", "lat")
-    n_distinct = keyed.select("__ring", "lon", "lat").distinct().groupBy("__ring").agg(
-        F.count(F.lit(1)).alias("n_distinct"))
-    kept = keyed.join(n_distinct.where(F.col("n_distinct") >= 3).select("__ring"), "__ring", "left_semi")
+    if ring_key:
+        rings = ring_sizes(keyed, ("__ring",)).select("__ring")
+        kept = keyed.join(rings, "__ring", "left_semi")
+    else:
+        # A single ring: its size check is one number, and no join on a constant key is needed.
+        enough = keyed.select("lon", "lat").distinct().count() >= 3
+        kept = keyed if enough else keyed.where(F.lit(False))
     placed = with_global_position(kept, [F.col("__ring"), F.col(order_col), F.col("lon"), F.col("lat")])
     x, y, z = unit_vector(F.col("lon"), F.col("lat"))
     return placed.select("__ring", "pos", x.alias("x"), y.alias("y"), z.alias("z"))
@@ -269,8 +273,11 @@ def points_in_ordered_rings(points: DataFrame, ring_points: DataFrame, ring_key:
     hits = probes.join(banded, ["__ring", "band"]).where(crosses)
     inside = (hits.groupBy("lon", "lat", "__ring").agg(F.count(F.lit(1)).alias("crossings"))
               .where(F.col("crossings") % 2 == 1))
-    keys = ring_points.select(_ring_id(ring_key).alias("__ring"), *ring_key).dropDuplicates(["__ring"])
-    keyed = inside.join(keys, "__ring").select("lon", "lat", *ring_key)
+    if ring_key:
+        keys = ring_points.select(_ring_id(ring_key).alias("__ring"), *ring_key).dropDuplicates(["__ring"])
+        keyed = inside.join(keys, "__ring").select("lon", "lat", *ring_key)
+    else:
+        keyed = inside.select("lon", "lat")
     return points.join(keyed, ["lon", "lat"]).select(*points.columns, *ring_key)
 
 
