@@ -9,8 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import quality, sharding
-from lodestar.llm.tables import read_documents
+from lodestar.llm import language_id, personal_data, quality, sharding
+from lodestar.llm.tables import id_remainder, read_documents
+
+
+def language_id_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language by compression; a fifth of the documents is held out from learning."""
+    documents = read_documents(spark, folder).select("doc_id", "text", "lang")
+    held_out = id_remainder("doc_id", 5) == 0
+    samples = language_id.sample_texts(documents.where(~held_out), "text", "lang")
+    dictionaries = {lang: language_id.dictionary_text(texts) for lang, texts in samples.items()}
+    found = language_id.identify_language(documents.select("doc_id", held_out.alias("held_out"), "text"), "text", dictionaries)
+    return found.select("row.doc_id", "row.held_out", "lang_pred", "score", "accepted")
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +33,16 @@ def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts by kind, a digest of the plain finds, and all spans."""
+    found = personal_data.find_personal_data(read_documents(spark, folder).select("doc_id", "text"), "text")
+    counts = [
+        F.regexp_count("plain", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select("row.doc_id", *counts, F.sha2("plain", 256).alias("base_sha256"), "spans")
+
+
 def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 8 shards that depend on its id alone."""
     text = F.coalesce(F.col("text"), F.lit(""))
