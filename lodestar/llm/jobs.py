@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import language_id, personal_data, quality, sharding
+from lodestar.llm import language_id, language_model, licences, mixing, personal_data, quality, sharding
 from lodestar.llm.tables import id_remainder, read_documents
 
 
@@ -33,6 +33,34 @@ def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by token counts and by the trained model; a seventh is held out from learning."""
+    documents = read_documents(spark, folder).select("doc_id", "text")
+    held_out = id_remainder("doc_id", 7) == 2
+    model = language_model.fit_language_model(documents.where(~held_out), "text")
+    scored = language_model.score_texts(documents.select("doc_id", held_out.alias("held_out"), "text"), "text", model)
+    return scored.select(
+        "row.doc_id", "row.held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score",
+    )
+
+
+def licences_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence statement in the documents, with its family."""
+    documents = read_documents(spark, folder).select("doc_id", "text")
+    model = licences.train_licence_model(licences.sample_paragraphs(documents, "text"))
+    return licences.find_licences(documents, "text", model).select(
+        "row.doc_id", "paragraph", "family", "probability", "template_share")
+
+
+def source_mixing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents mixed by source: small sources are read up to twice, and the largest once."""
+    words = F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+"))
+    documents = read_documents(spark, folder).select("doc_id", "source", words.alias("n_tokens"))
+    return mixing.mix_sources(documents, "source", "n_tokens").select(
+        "row.doc_id", "row.source", "row.n_tokens", "pass", "block", "turn")
+
+
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data: counts by kind, a digest of the plain finds, and all spans."""
     found = personal_data.find_personal_data(read_documents(spark, folder).select("doc_id", "text"), "text")
