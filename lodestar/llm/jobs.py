@@ -9,8 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import language_id, language_model, licences, mixing, personal_data, quality, sharding
+from lodestar.llm import decontamination, jaccard_join, language_id, language_model, licences, mixing, personal_data, quality, sharding
 from lodestar.llm.tables import id_remainder, read_documents
+from lodestar.sources.tables import table_path
+
+
+def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items: one row per document and item."""
+    documents = read_documents(spark, folder).select("doc_id", "text")
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    found = decontamination.find_items(documents, "text", items, "item_id", "text")
+    return documents.select("doc_id", F.xxhash64("text").alias("key")).join(found, "key").select("doc_id", "item_id", "start", "similarity")
+
+
+def jaccard_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shingle count and its group of near copies."""
+    documents = read_documents(spark, folder).select("doc_id", "text")
+    return jaccard_join.link_similar(documents, "doc_id", "text").select("row.doc_id", "n_shingles", "component_id")
 
 
 def language_id_job(spark: SparkSession, folder: str) -> DataFrame:
