@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontamination, jaccard_join, language_id, language_model, licences, mixing, personal_data, quality, sharding
+from lodestar.llm import decontamination, jaccard_join, language_id, language_model, licences, mixing, personal_data, quality, repeats, sharding
 from lodestar.llm.tables import id_remainder, read_documents
 from lodestar.sources.tables import table_path
 
@@ -25,7 +25,7 @@ def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle count and its group of near copies."""
     documents = read_documents(spark, folder).select("doc_id", "text")
-    return jaccard_join.link_similar(documents, "doc_id", "text").select("row.doc_id", "n_shingles", "component_id")
+    return jaccard_join.link_similar(documents, "doc_id", "text", ["doc_id"]).select("row.doc_id", "n_shingles", "component_id")
 
 
 def language_id_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +86,12 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("row.doc_id", *counts, F.sha2("plain", 256).alias("base_sha256"), "spans")
 
 
+def repeat_removal_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left once 400-byte strings that recur are removed."""
+    cut = repeats.remove_repeats(read_documents(spark, folder).select("doc_id", "text"), "text", 400)
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 8 shards that depend on its id alone."""
     text = F.coalesce(F.col("text"), F.lit(""))
