@@ -40,6 +40,8 @@ MIN_PERCENT = 75
 COMMON_SHINGLES = 1 << 18
 #: Members of one pivot that are compared in one task.
 GROUP_ROWS = 4096
+#: Names of sets are broadcast up to this number, and joined by a shuffle beyond it.
+BROADCAST_NODES = 1_000_000
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -63,14 +65,15 @@ def common_shingles(df: DataFrame, text: str) -> np.ndarray:
     return top.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
 
 
-def enter_regions(df: DataFrame, text: str, common: np.ndarray) -> DataFrame:
+def enter_regions(df: DataFrame, text: str, common: np.ndarray, carried: list[str]) -> DataFrame:
     """Name each row's shingle set and list the regions it enters.
 
-    Returns ``row``, ``place`` (a unique number), ``node`` (the set's name),
-    ``size`` (its shingles) and ``regions``. Copies of a set that are read
+    Returns ``row`` (the carried columns), ``place`` (a unique number), ``key``
+    (a hash of the text), ``node`` (the set's name), ``size`` (its shingles) and ``regions``. Copies of a set that are read
     together enter their regions once.
     """
-    schema = df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")).schema
+    kept = df.select(F.struct(*carried).alias("row"), F.monotonically_increasing_id().alias("place"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    schema = kept.drop("text").schema
     schema = schema.add("node", "long").add("size", "long").add("regions", ArrayType(LongType()))
     shared = df.sparkSession.sparkContext.broadcast((np.sort(common), np.argsort(common)))
 
@@ -78,7 +81,7 @@ def enter_regions(df: DataFrame, text: str, common: np.ndarray) -> DataFrame:
         names, ranks = shared.value
         for batch in batches:
             nodes, sizes, regions, seen = [], [], [], set()
-            for shingles in shingle_sets(scan_words(batch.column(2)), SHINGLE_WORDS):
+            for shingles in shingle_sets(scan_words(batch.column(3)), SHINGLE_WORDS):
                 node, size = set_name(shingles), len(shingles)
                 entered = shingles[:0]
                 if node not in seen:
@@ -95,12 +98,19 @@ def enter_regions(df: DataFrame, text: str, common: np.ndarray) -> DataFrame:
             bounds = np.cumsum([0, *map(len, regions)]).astype(np.int32)
             values = np.concatenate(regions).view(np.int64) if regions else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                [*batch.columns[:3], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))], names=schema.names)
 
-    return stored(
-        df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"), F.col(text).alias("text"))
-        .mapInArrow(describe, schema), "regions")
+    return stored(kept.mapInArrow(describe, schema), "regions")
+
+
+def texts_of(df: DataFrame, text: str, members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One ``text`` for each ``node`` listed in ``nodes``."""
+    wanted = members.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
+    if wanted.count() <= BROADCAST_NODES:
+        wanted = F.broadcast(wanted)
+    texts = df.select(F.xxhash64(text).alias("key"), F.col(text).alias("text")).join(wanted, "key")
+    return stored(texts.select("node", "text").dropDuplicates(["node"]), "node-texts")
 
 
 def measure(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -138,37 +148,34 @@ def measure(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(grouped.mapInArrow(compare, "a long, b long, shared long, joint long"), "distances")
 
 
-def link_similar(df: DataFrame, doc_id: str, text: str) -> DataFrame:
+def link_similar(df: DataFrame, doc_id: str, text: str, carried: list[str] | None = None) -> DataFrame:
     """Group the texts that are linked, directly or through others, by similar shingle sets.
 
-    Returns ``row`` (a struct of the input's columns), ``n_shingles``,
-    ``component_id`` (the smallest id in the group) and ``first``, true for
+    Returns ``row`` (a struct of the ``carried`` columns, which must include the
+    id; all columns by default), ``n_shingles``, ``component_id`` (the smallest id in the group) and ``first``, true for
     exactly one row of each group: one with that id. A null id is
     larger than any other. Null texts and texts without words link with nothing.
     """
-    members = enter_regions(df, text, common_shingles(df, text))
+    members = enter_regions(df, text, common_shingles(df, text), carried or df.columns)
     region = W.partitionBy("region")
     smallest, largest = (f(F.struct("size", "node")).over(region) for f in (F.min, F.max))
     regions = stored(
         members.select(F.explode("regions").alias("region"), "node", "size")
         .withColumn("pivot", smallest).withColumn("other", largest).where("pivot != other")
-        .select("region", "node", "size", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size")).distinct(),
+        .select("region", "node", "size", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size")),
         "shared-regions")
     close_sizes = 100 * F.col("pivot_size") >= MIN_PERCENT * F.col("size")
     stars = regions.where(close_sizes & (F.col("node") != F.col("pivot"))).select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    places = members.where("size(regions) > 0").groupBy("node").agg(F.min("place").alias("place"))
-    texts = (
-        members.select("place", "node", F.col("row").getField(text).alias("text"))
-        .join(places.join(regions.select("node").distinct(), "node", "left_semi").select("place"), "place", "left_semi")
-        .select("node", "text")
-    )
+    stars = stored(stars, "pivot-pairs")
+    texts = texts_of(df, text, members, stars.select(F.explode(F.array("a", "b")).alias("node")))
     distances = measure(stars, texts)
     linked = 100 * F.col("shared") >= MIN_PERCENT * F.col("joint")
     edges = distances.where(linked).select("a", "b")
     labels = connected_components(edges)
-    more = measure(_open_pairs(regions, distances, labels), texts).where(linked).select("a", "b")
-    if more.take(1):
-        labels = connected_components(edges.union(more))
+    pairs = stored(_open_pairs(regions, distances, labels), "open-pairs")
+    if pairs.take(1):
+        texts = texts_of(df, text, members, pairs.select(F.explode(F.array("a", "b")).alias("node")))
+        labels = connected_components(edges.union(measure(pairs, texts).where(linked).select("a", "b")))
     grouped = members.join(labels, "node", "left").select(
         "row", "place", "size", F.when(F.col("size") > 0, F.coalesce("label", "node")).alias("label"))
     own = F.struct(F.col("row").getField(doc_id).isNull().alias("missing"), F.col("row").getField(doc_id).alias("id"), "place")
