@@ -25,7 +25,7 @@ BROADCAST_SHINGLES = 500_000
 
 def with_shingles(df: DataFrame, text: str) -> DataFrame:
     """Add ``shingles``: hashes of all runs of five words, without case or punctuation; none for fewer words."""
-    words = F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+    words = F.filter(F.split(F.lower(text), "[\\s\\p{Punct}]+"), lambda w: w != "")
     hashed = df.withColumn("shingles", F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda w: F.xxhash64(w)))
 
     def next_to(left: str, right: str, shift: int) -> Column:
@@ -82,7 +82,7 @@ def find_items(df: DataFrame, text: str, items: DataFrame, item_id: str, item_te
     )
     pairs = (
         printed.select("key", "start", "bits", F.size("shingles").alias("length"), F.explode(_blocks("bits")).alias("b"))
-        .select("key", "start", "length", "bits", "b.block", "b.value").join(index, ["block", "value"])
+        .select("key", "start", "length", "bits", "b.block", "b.value").join(index.hint("merge"), ["block", "value"])
         .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
         .select("key", "start", "length", "item_id").distinct()
     )
