@@ -141,7 +141,8 @@ def ngram_heavy_hitters(occurrences: DataFrame, phi: float = 0.001, eps: float =
     tracked = 1
     while tracked < 8.0 / eps:
         tracked *= 2
-    tracked = min(tracked, 1_000_000)
+    if tracked > 1_000_000:
+        raise ValueError(f"eps={eps} needs a sketch of {tracked} items; 1,000,000 is the most that can be tracked")
     totals = occurrences.groupBy("n").agg(
         F.count(F.lit(1)).alias("total"),
         F.expr(f"approx_top_k(ngram, {k}, {tracked})").alias("top"),

@@ -29,15 +29,16 @@ class SnapshotTable:
     def _commits_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def latest_path(self) -> str | None:
-        """Folder of the newest committed snapshot, if any."""
+    def latest_path(self, before: int | None = None) -> str | None:
+        """Folder of the newest committed snapshot, if any; with ``before``, of an earlier batch than that."""
         commits = self._Path(self._commits_dir())
         if not self._fs.exists(commits):
             return None
         best = None
         for status in self._fs.listStatus(commits):
             name = status.getPath().getName()
-            if name.isdigit() and (best is None or int(name) > int(best)):
+            # A file left empty by a stop while it was written commits nothing.
+            if name.isdigit() and status.getLen() > 0 and (before is None or int(name) < before) and (best is None or int(name) > int(best)):
                 best = name
         if best is None:
             return None
@@ -50,23 +51,25 @@ class SnapshotTable:
             stream.close()
         return f"{self.root}/{folder}"
 
-    def is_committed(self, batch_id: int) -> bool:
-        """Whether ``batch_id`` already made a snapshot current."""
-        return bool(self._fs.exists(self._Path(f"{self._commits_dir()}/{batch_id:012d}")))
-
-    def read(self, schema: T.StructType) -> DataFrame | None:
-        path = self.latest_path()
+    def read(self, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+        path = self.latest_path(before)
         return None if path is None else self.spark.read.schema(schema).parquet(path)
 
     def commit(self, df: DataFrame, batch_id: int) -> None:
         """Write ``df`` as the snapshot of ``batch_id`` and make it current."""
         folder = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        marker = self._fs.create(self._Path(f"{self._commits_dir()}/{batch_id:012d}"), True)
+        final = self._Path(f"{self._commits_dir()}/{batch_id:012d}")
+        written = self._Path(f"{self._commits_dir()}/_{folder}")
+        marker = self._fs.create(written, True)
         try:
             marker.write(bytearray(folder.encode("utf-8")))
         finally:
             marker.close()
+        if self._fs.exists(final):
+            self._fs.delete(final, False)
+        if not self._fs.rename(written, final):
+            raise OSError(f"cannot commit batch {batch_id} in {self.root}")
 
 
 def upsert(current: DataFrame | None, changes: DataFrame, keys: list[str]) -> DataFrame:

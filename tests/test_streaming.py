@@ -90,3 +90,20 @@ def test_changes_stream_ignores_arrival_order_and_restarts(spark, odd):
     got = apply_changes_stream(spark, odd, os.path.join(feed, "a", "*"), out, max_files_per_trigger=1)
     want = apply_changes(read_table(spark, odd, "restaurants"), updates)
     _same(got, want)
+
+
+def test_streams_resume_from_a_half_finished_commit(spark, odd):
+    for damage in ("batch record missing", "commit file empty"):
+        feed, out = (tempfile.mkdtemp(prefix="run-") for _ in range(2))
+        corpus = read_table(spark, odd, "corpus_lines")
+        _write_parts(corpus, os.path.join(feed, "stage1"), 2, "line_id")
+        source = os.path.join(feed, "stage*", "*")
+        incremental_counts(spark, source, out, max_files_per_trigger=1)
+        # The state that a stop leaves: Spark has not recorded the last batch.
+        for name in ("1", ".1.crc"):
+            os.remove(os.path.join(out, "checkpoint", "commits", name))
+        if damage == "commit file empty":
+            marker = os.path.join(out, "counts", "_commits", f"{1:012d}")
+            os.remove(os.path.join(os.path.dirname(marker), f".{1:012d}.crc"))
+            open(marker, "w").close()
+        _same(incremental_counts(spark, source, out, max_files_per_trigger=1), cj.ngram_counts_job(spark, odd))
