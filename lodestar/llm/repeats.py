@@ -137,12 +137,14 @@ def repeated_starts(texts: DataFrame, length: int, candidates: np.ndarray | None
                 continue
             name, key, start = np.concatenate(names), np.concatenate(keys), np.concatenate(starts)
             order = np.argsort(name, kind="stable")
-            name, key, start = name[order], key[order], start[order]
-            again = np.concatenate(([False], name[1:] == name[:-1]))
+            again = np.concatenate(([False], name[order][1:] == name[order][:-1]))
             followed = np.concatenate((again[1:], [False]))
+            recurs, leads = np.empty_like(again), np.empty_like(again)
+            recurs[order], leads[order] = again, followed
             copied = np.isin(key, [k for k, more in copies.items() if more])
-            state = np.where(again, settled, np.where(followed | copied, first, 0)).astype(np.int64)
-            group = np.where(again, mixed(key.view(np.uint64)), name) % np.uint64(groups)
+            state = np.where(recurs, settled, np.where(leads | copied, first, 0)).astype(np.int64)
+            group = np.where(recurs, mixed(key.view(np.uint64)), name) % np.uint64(groups)
+            # A group's names stay in text order, in which keys and positions compress well.
             order = np.argsort(group, kind="stable")
             bounds = np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
             parts = [(g, order[a:b]) for g, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
