@@ -124,8 +124,10 @@ def test_mixing_repeats_small_sources(spark, rows, none):
 
 def test_personal_data_in_plain_and_disguised_form(rows, none):
     # Invented addresses and numbers.
-    plain = "jo@mail.com 1.2.3.4 1.2.3.999 4111 1111 1111 1111 +49 (30) 1234567"
-    assert personal_data.spans_text(personal_data.find_plain(plain)) == "email:0:11,ip:12:19,card:30:49,phone:50:67"
+    plain = "jo@mail.com 1.2.3.4 1.2.3.999, 4111 1111 1111 1111 +49 (30) 1234567"
+    assert personal_data.spans_text(personal_data.find_plain(plain)) == "email:0:11,ip:12:19,card:31:50,phone:51:67"
+    # Digits that run on into the card make it another number, which fails its check sum.
+    assert personal_data.find_plain("999 4111 1111 1111 1111") == []
     for text, want in (("to jo [at] mail (dot) com now", "jo [at] mail (dot) com"), ("plus four nine one two three four five six seven", "plus four nine one two three four five six seven")):
         (_, start, end), = personal_data.find_disguised(text, [])
         assert text[start:end] == want
