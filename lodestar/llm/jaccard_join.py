@@ -7,12 +7,13 @@ close to each other. The join works in three steps:
    are all at distance 1 from each other, so a document pivot would split
    nothing; the first pivots are single shingles instead. Documents within the
    radius share most shingles, so the first quarter of a document's shingles,
-   rarest first, is certain to meet every partner in some region.
-2. In each region the smallest document becomes the pivot, and its distance to
-   every other member is computed exactly. Members within the radius are linked.
+   rarest first, is certain to meet every partner in some region. The smaller of
+   two partners is certain to do so with its first seventh: it leads there.
+2. In each region the smallest leading document becomes the pivot, and its distance
+   to every larger member is computed exactly. Members within the radius are linked.
 3. Regions whose members are not all connected yet are joined again, among
-   members in different components. The triangle inequality leaves only pairs
-   whose distances to the pivot differ by at most the radius.
+   members in different components, the smaller of which leads. The triangle inequality
+   leaves only pairs whose distances to the pivot differ by at most the radius.
 
 Documents with the same shingle set are one node throughout.
 """
@@ -157,12 +158,15 @@ def link_similar(df: DataFrame, doc_id: str, text: str, carried: list[str] | Non
     larger than any other. Null texts and texts without words link with nothing.
     """
     members = enter_regions(df, text, common_shingles(df, text), carried or df.columns)
-    region = W.partitionBy("region")
-    smallest, largest = (f(F.struct("size", "node")).over(region) for f in (F.min, F.max))
+    region, own = W.partitionBy("region"), F.struct("size", "node")
+    # What the smaller of two linked sets shares with the larger one, at least.
+    least_shared = F.ceil(2 * MIN_PERCENT * F.col("size") / (100 + MIN_PERCENT))
     regions = stored(
-        members.select(F.explode("regions").alias("region"), "node", "size")
-        .withColumn("pivot", smallest).withColumn("other", largest).where("pivot != other")
-        .select("region", "node", "size", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size")),
+        members.select(F.posexplode("regions").alias("at", "region"), "node", "size")
+        .withColumn("leads", F.col("at") <= F.col("size") - least_shared)
+        .withColumn("pivot", F.min(F.when(F.col("leads"), own)).over(region)).withColumn("other", F.max(own).over(region))
+        .where((F.col("pivot") != F.col("other")) & (own >= F.col("pivot")))
+        .select("region", "node", "size", "leads", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size")),
         "shared-regions")
     close_sizes = 100 * F.col("pivot_size") >= MIN_PERCENT * F.col("size")
     stars = regions.where(close_sizes & (F.col("node") != F.col("pivot"))).select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
@@ -193,14 +197,14 @@ def _open_pairs(regions: DataFrame, distances: DataFrame, labels: DataFrame) ->
         .withColumn("low", F.min("label").over(W.partitionBy("region"))).withColumn("high", F.max("label").over(W.partitionBy("region")))
         .where("low != high").join(known, ["pivot", "node"], "left")
         .where(F.col("node") != F.col("pivot"))
-        .select("region", "node", "size", "label", "distance")
+        .select("region", "node", "size", "leads", "label", "distance")
     )
     radius = 1 - MIN_PERCENT / 100 + 1e-9
-    x, y = placed.alias("x"), placed.alias("y")
+    x, y = placed.where("leads").alias("x"), placed.alias("y")
     apart = F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")), F.lit(0.0))
     return (
         x.join(y, F.col("x.region") == F.col("y.region"))
-        .where((F.col("x.node") < F.col("y.node")) & (F.col("x.label") != F.col("y.label")) & (apart <= radius)
-               & (100 * F.least("x.size", "y.size") >= MIN_PERCENT * F.greatest("x.size", "y.size")))
+        .where((F.struct("x.size", "x.node") < F.struct("y.size", "y.node")) & (F.col("x.label") != F.col("y.label")) & (apart <= radius)
+               & (100 * F.col("x.size") >= MIN_PERCENT * F.col("y.size")))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     )

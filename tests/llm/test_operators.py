@@ -1,6 +1,7 @@
 """Operators against brute-force versions, on small rows made up for the tests."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -48,6 +49,13 @@ def test_similar_texts_share_a_component(rows, none):
 def test_chains_and_near_misses_match_brute_force(spark):
     words = [f"w{k}" for k in range(60)]
     texts = [" ".join(words[k:k + 40]) for k in range(0, 20, 2)] + [" ".join(reversed(words))]
+    # Copies of one text, each cut short and with words of its own, on both sides of the threshold.
+    draw = random.Random(5)
+    for k in range(50):
+        copy = [f"v{n}" for n in range(draw.randint(70, 100))]
+        for n in range(draw.randint(0, 5)):
+            copy[draw.randrange(len(copy))] = f"own-{k}-{n}"
+        texts.append(" ".join(copy))
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     label = list(range(len(texts)))
     sets = [shingles(t) for t in texts]
