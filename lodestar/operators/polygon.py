@@ -1,30 +1,19 @@
 """Rings through ordered points, and points inside them on the sphere.
 
 A ring joins its points in order and closes on the first. Its edges are
-great-circle arcs. To test containment the ring is projected gnomonically
-about its centre (the normalised sum of its vertices): that projection maps
-great-circle arcs to straight segments, so the usual even-odd ray-crossing
-test applies, self-crossing rings included. The ring must lie within the
-hemisphere around its centre; points in the other hemisphere are outside.
+great-circle arcs, the shorter way round, and it may reach anywhere and cross
+itself. A point is inside if the way from it to a place outside meets an odd
+number of edges. That way leads along the point's meridian to the north pole,
+and from there to the antipode of the ring's centre, which counts as outside.
+So only the edges over the point's own longitude matter, plus one fact per
+ring: whether the pole itself is inside.
 
 No ring is gathered into one row for the test. Vertices get consecutive
-positions from a range-partitioned sort, an edge is the equi-join of a
-vertex with the next position (plus the closing edge), and each ring's
-frame, cap and bands are per-ring aggregates.
-
-Points reach candidate rings through an equi-join on longitude/latitude
-cells: each ring lists the cells of the bounding box of its spherical cap
-(which contains every edge, since arcs bulge past their endpoints), and each
-point its own cell. The join is planned like any other, broadcast while the
-ring table is small and shuffled beyond that, so no join ever pairs every
-point with every ring.
-
-The crossing count is itself a join: the projected plane of each ring is
-cut into horizontal bands, every edge becomes one row per band it spans,
-and a point meets only the edges of its own band. A ray from the point
-crosses an edge only if the edge spans the point's height, so every
-crossing is found exactly once. Identical point locations are tested once
-and joined back afterwards.
+positions from a range-partitioned sort, and an edge is the equi-join of a
+vertex with the next position (plus the closing edge). The globe is cut into
+strips of longitude, finer for rings with shorter edges. Every edge becomes one
+row per strip that it spans, and a point meets only the edges of its own strip.
+Identical point locations are tested once and joined back afterwards.
 
 :func:`build_rings` still returns a ring as one row, since that row is the
 answer when the ring itself is asked for.
@@ -35,10 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.functions.geo import unit_vector
+from lodestar.functions.geo import in_range, unit_vector
 from lodestar.operators.ordering import with_global_position
 from lodestar.session import ensure_checkpoint_dir
 
+#: Level ``k`` cuts the globe into ``4 ** k`` strips; the finest is about 2 m wide.
+MAX_LEVEL = 12
 
 
 def build_rings(points: DataFrame, group_cols: tuple[str, ...] = (), order_col: str = "seq") -> DataFrame:
@@ -61,24 +52,6 @@ def build_rings(points: DataFrame, group_cols: tuple[str, ...] = (), order_col:
     )
 
 
-def point_cells(points: DataFrame, cell_deg: float = 0.25) -> DataFrame:
-    n_lon = int(round(360.0 / cell_deg))
-    return points.withColumn(
-        "cell_x", F.pmod(F.floor((F.col("lon") + 180.0) / cell_deg).cast("int"), F.lit(n_lon))
-    ).withColumn("cell_y", F.floor((F.least(F.greatest(F.col("lat"), F.lit(-90.0)), F.lit(90.0)) + 90.0) / cell_deg).cast("int"))
-
-
-def band_of(y: Column, frame: Column) -> Column:
-    """Band index of height ``y`` in a ring's band ``frame`` (n, lo, h), clamped
-    to the ring's bands.
-
-    Monotone in ``y``, so an edge that spans ``y`` has ``y``'s band between
-    the bands of its lower and upper ends.
-    """
-    raw = F.floor((y - frame["lo"]) / frame["h"] * frame["n"]).cast("int")
-    return F.least(F.greatest(raw, F.lit(0)), frame["n"] - 1)
-
-
 def _ring_id(ring_key: tuple[str, ...]) -> Column:
     # A non-NULL join key per ring; a NULL key value (no zip code) is a ring of its own.
     return F.to_json(F.struct(*[F.col(c) for c in ring_key])) if ring_key else F.lit("{}")
@@ -116,163 +89,92 @@ def ring_vertices(points: DataFrame, ring_key: tuple[str, ...], order_col: str)
     return placed.select("__ring", "pos", x.alias("x"), y.alias("y"), z.alias("z"))
 
 
-def _dot(a: str, b: str) -> Column:
-    return F.col(f"{a}.x") * F.col(f"{b}.x") + F.col(f"{a}.y") * F.col(f"{b}.y") + F.col(f"{a}.z") * F.col(f"{b}.z")
-
+def _turn(degrees: Column) -> Column:
+    """An angle in degrees brought into [-180, 180)."""
+    return F.pmod(degrees + 180.0, F.lit(360.0)) - 180.0
 
-def ring_frames(vertices: DataFrame, cell_deg: float = 0.25) -> DataFrame:
-    """One row per ring: first and last ``pos``, the projection frame (centre,
-    e1, e2), whether the ring fits the centre's hemisphere, and the
-    longitude/latitude cells of the bounding box of its spherical cap.
 
-    Everything is a per-ring aggregate over vertex rows, so the table has one
-    small row per ring however many vertices a ring has. The centre is the
-    normalised sum of the vertices.
-    """
-    sums = vertices.groupBy("__ring").agg(
-        F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.sum("z").alias("sz"),
-        F.min("pos").alias("first"), F.max("pos").alias("last"))
-    norm = F.sqrt(F.col("sx") * F.col("sx") + F.col("sy") * F.col("sy") + F.col("sz") * F.col("sz"))
-    cx, cy, cz = F.col("sx") / norm, F.col("sy") / norm, F.col("sz") / norm
-    centred = sums.select("__ring", "first", "last", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
-    cx, cy, cz = F.col("cx"), F.col("cy"), F.col("cz")
-    horiz = F.sqrt(cx * cx + cy * cy)
-    near_pole = horiz < 1e-12
-    e1 = [F.when(near_pole, 1.0).otherwise(-cy / horiz), F.when(near_pole, 0.0).otherwise(cx / horiz), F.lit(0.0)]
-    a1, b1, c1 = e1
-    e2 = [cy * c1 - cz * b1, cz * a1 - cx * c1, cx * b1 - cy * a1]
-    frames = centred.select(
-        "__ring", "first", "last",
-        F.struct(cx.alias("x"), cy.alias("y"), cz.alias("z")).alias("centre"),
-        F.struct(*[c.alias(n) for n, c in zip("xyz", e1)]).alias("e1"),
-        F.struct(*[c.alias(n) for n, c in zip("xyz", e2)]).alias("e2"),
-    )
-    dots = vertices.select("__ring", F.struct("x", "y", "z").alias("v")).join(
-        frames.select("__ring", "centre"), "__ring").select("__ring", _dot("v", "centre").alias("d"))
-    reach = dots.groupBy("__ring").agg(F.min("d").alias("min_dot"))
-    staged = frames.join(reach, "__ring")
-    # Angular radius of the cap around the centre that holds every vertex (and so every edge).
-    rho = F.acos(F.least(F.greatest(F.col("min_dot"), F.lit(-1.0)), F.lit(1.0)))
-    lat_c = F.asin(F.least(F.greatest(F.col("centre.z"), F.lit(-1.0)), F.lit(1.0)))
-    lon_c = F.atan2(F.col("centre.y"), F.col("centre.x"))
-    staged = staged.select(
-        "__ring", "first", "last", "centre", "e1", "e2",
-        (F.col("min_dot") > 1e-9).alias("projectable"),
-        F.degrees(lat_c - rho).alias("__lat_lo"), F.degrees(lat_c + rho).alias("__lat_hi"),
-        F.degrees(lon_c).alias("__lon_c"),
-        F.when((lat_c + rho >= F.lit(1.5707963267948966)) | (lat_c - rho <= F.lit(-1.5707963267948966)), F.lit(180.0))
-         .otherwise(F.degrees(F.asin(F.least(F.sin(rho) / F.cos(lat_c), F.lit(1.0))))).alias("__dlon"),
-    )
-    n_lon = int(round(360.0 / cell_deg))
-    lon_cells = F.when(
-        F.col("__dlon") >= 180.0, F.sequence(F.lit(0), F.lit(n_lon - 1))
-    ).otherwise(F.transform(
-        F.sequence(F.floor((F.col("__lon_c") - F.col("__dlon") + 180.0) / cell_deg).cast("int"),
-                   F.floor((F.col("__lon_c") + F.col("__dlon") + 180.0) / cell_deg).cast("int")),
-        lambda i: F.pmod(i, F.lit(n_lon))))
-    lat_cells = F.sequence(
-        F.floor((F.greatest(F.col("__lat_lo"), F.lit(-90.0)) + 90.0) / cell_deg).cast("int"),
-        F.floor((F.least(F.col("__lat_hi"), F.lit(90.0)) + 90.0) / cell_deg).cast("int"))
-    cells = F.flatten(F.transform(lat_cells, lambda j: F.transform(
-        F.array_distinct(lon_cells), lambda i: F.struct(i.alias("cell_x"), j.alias("cell_y")))))
-    return staged.select("__ring", "first", "last", "centre", "e1", "e2", "projectable", cells.alias("cells"))
-
-
-def ring_edges(vertices: DataFrame, frames: DataFrame) -> DataFrame:
-    """(__ring, x1, y1, x2, y2): every edge of every ring in its gnomonic plane.
+def ring_edges(vertices: DataFrame, rings: DataFrame) -> DataFrame:
+    """(__ring, lon1, lon2, nx, ny, nz): the end longitudes of every edge and the
+    normal of its plane.
 
     Vertex ``pos`` meets vertex ``pos + 1`` of the same ring by an equi-join,
-    and the last vertex meets the first, which closes the ring.
+    and the last vertex (``last`` in ``rings``) meets the first.
     """
-    d = F.col("v.x") * F.col("centre.x") + F.col("v.y") * F.col("centre.y") + F.col("v.z") * F.col("centre.z")
-    px = (F.col("v.x") * F.col("e1.x") + F.col("v.y") * F.col("e1.y") + F.col("v.z") * F.col("e1.z")) / d
-    py = (F.col("v.x") * F.col("e2.x") + F.col("v.y") * F.col("e2.y") + F.col("v.z") * F.col("e2.z")) / d
-    plane = vertices.select("__ring", "pos", F.struct("x", "y", "z").alias("v")).join(
-        frames.select("__ring", "centre", "e1", "e2"), "__ring").select("__ring", "pos", px.alias("px"), py.alias("py"))
-    starts = plane.select("__ring", "pos", F.col("px").alias("x1"), F.col("py").alias("y1"))
-    follows = plane.select("__ring", (F.col("pos") - 1).alias("pos"), F.col("px").alias("x2"), F.col("py").alias("y2"))
-    inner = starts.join(follows, ["__ring", "pos"]).select("__ring", "x1", "y1", "x2", "y2")
-    lasts = starts.join(frames.select("__ring", F.col("last").alias("pos"), "first"), ["__ring", "pos"])
-    firsts = plane.select("__ring", F.col("pos").alias("first"), F.col("px").alias("x2"), F.col("py").alias("y2"))
-    closing = lasts.join(firsts, ["__ring", "first"]).select("__ring", "x1", "y1", "x2", "y2")
-    return inner.unionByName(closing)
-
-
-def band_frames(edges: DataFrame, edges_per_band: int = 64) -> DataFrame:
-    """(__ring, frame): how each ring's plane is cut into horizontal bands.
-
-    A ring of E edges gets ``min(E / edges_per_band, 1 / f)`` bands, where
-    ``f`` is the mean height of its edges relative to the ring's height. The
-    first bound keeps the edges per band of a tidy ring small; the second
-    keeps the edge rows near ``2 E`` when edges are long, as in a ring that
-    crosses itself many times, where a horizontal ray genuinely meets many
-    edges.
-    """
-    stats = edges.groupBy("__ring").agg(
-        F.min(F.least("y1", "y2")).alias("lo"), F.max(F.greatest("y1", "y2")).alias("hi"),
-        F.count(F.lit(1)).cast("double").alias("n_edges"), F.sum(F.abs(F.col("y2") - F.col("y1"))).alias("spans"))
-    height = F.greatest(F.col("hi") - F.col("lo"), F.lit(1e-300))
-    rel_span = F.col("spans") / (height * F.col("n_edges"))
-    by_count = F.ceil(F.col("n_edges") / F.lit(float(edges_per_band)))
-    by_span = F.ceil(F.lit(1.0) / F.greatest(rel_span, F.lit(1e-6)))
-    n_bands = F.greatest(F.lit(1), F.least(by_count, by_span)).cast("int")
-    return stats.select("__ring", F.struct(n_bands.alias("n"), F.col("lo").alias("lo"), height.alias("h")).alias("frame"))
+    v = F.struct("x", "y", "z", F.degrees(F.atan2("y", "x")).alias("lon"))
+    starts = vertices.select("__ring", "pos", v.alias("a"))
+    ends = vertices.select("__ring", (F.col("pos") - 1).alias("pos"), v.alias("b"))
+    closing = vertices.select("__ring", F.col("pos").alias("first"), v.alias("b")).join(rings, ["__ring", "first"])
+    pairs = starts.join(ends.unionByName(closing.select("__ring", F.col("last").alias("pos"), "b")), ["__ring", "pos"])
+
+    def minor(i: str, j: str) -> Column:
+        return F.col(f"a.{i}") * F.col(f"b.{j}") - F.col(f"a.{j}") * F.col(f"b.{i}")
+
+    return pairs.select(
+        "__ring", F.col("a.lon").alias("lon1"), F.col("b.lon").alias("lon2"),
+        minor("y", "z").alias("nx"), minor("z", "x").alias("ny"), minor("x", "y").alias("nz"))
+
+
+def _meets(lon: Column, lat: Column) -> Column:
+    """1 if the way north from (lon, lat) meets the edge of the same row, else 0."""
+    a, b, lam = _turn(F.col("lon1") - lon), _turn(F.col("lon2") - lon), F.radians(lon)
+    # The edge passes the meridian where its plane does; ends exactly on it count as east.
+    height = F.atan(-(F.col("nx") * F.cos(lam) + F.col("ny") * F.sin(lam)) / F.nullif(F.col("nz"), F.lit(0.0)))
+    over = ((a >= 0) != (b >= 0)) & (F.abs(a - b) < 180.0) & (height > F.radians(lat))
+    return F.when(over, 1).otherwise(0)
 
 
-def band_edges(edges: DataFrame, bands: DataFrame) -> DataFrame:
-    """(__ring, band, x1, y1, x2, y2): each edge once per band its height spans."""
-    framed = edges.join(bands, "__ring")
-    first = band_of(F.least(F.col("y1"), F.col("y2")), F.col("frame"))
-    last = band_of(F.greatest(F.col("y1"), F.col("y2")), F.col("frame"))
-    return framed.select("__ring", F.explode(F.sequence(first, last)).alias("band"), "x1", "y1", "x2", "y2")
+def _strip(lon: Column, level: Column) -> Column:
+    return F.floor((lon + 180.0) / 360.0 * F.pow(F.lit(4.0), level)).cast("long")
+
+
+def strip_edges(edges: DataFrame, edges_per_strip: float) -> DataFrame:
+    """Each edge once per strip of longitude that it spans, with ``level`` and ``strip``.
+
+    A ring's strips are about as wide as ``edges_per_strip`` of its edges, so
+    there are about ``1 + 1 / edges_per_strip`` rows per edge.
+    """
+    turn = _turn(F.col("lon2") - F.col("lon1"))
+    wanted = F.log2(360.0 / F.greatest(F.avg(F.abs(turn)) * edges_per_strip, F.lit(1e-9))) / 2
+    levels = edges.groupBy("__ring").agg(F.least(F.greatest(F.floor(wanted), F.lit(0)), F.lit(MAX_LEVEL)).cast("int").alias("level"))
+    # A hair wider than the edge, so that rounding never parts it from a point beneath it.
+    west = F.when(turn >= 0, F.col("lon1")).otherwise(F.col("lon2")) - 1e-9
+    spanned = F.sequence(_strip(west, F.col("level")), _strip(west + F.abs(turn) + 2e-9, F.col("level")))
+    count = F.pow(F.lit(4.0), F.col("level")).cast("long")
+    return edges.join(levels, "__ring").select(
+        *edges.columns, "level", F.explode(F.array_distinct(F.transform(spanned, lambda k: F.pmod(k, count)))).alias("strip"))
 
 
 def points_in_ordered_rings(points: DataFrame, ring_points: DataFrame, ring_key: tuple[str, ...] = (),
-                            order_col: str = "seq", cell_deg: float = 0.25,
-                            edges_per_band: int = 64) -> DataFrame:
+                            order_col: str = "seq", edges_per_strip: float = 1.0) -> DataFrame:
     """Pairs of a point (columns of ``points``, with ``lon, lat``) and a ring
     (``ring_key`` columns) such that the point lies inside the ring, where
     each ``ring_key`` group of ``ring_points`` (``lon, lat, order_col``) is a
     ring through its points in ``order_col`` order, closed on the first.
 
-    Groups with fewer than three distinct points make no ring. No ring is
-    ever gathered into one row: vertices, edges and bands stay rows.
+    Groups with fewer than three distinct points make no ring, and points with
+    a longitude or latitude out of range lie in none.
     """
-    spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(points.sparkSession)
     vertices = ring_vertices(ring_points, ring_key, order_col)
-    # Frames and bands are one small row per ring, derived by sums whose
-    # rounding depends on the order rows arrive in. Materialising them fixes
-    # the values once, so the edges and the points are projected and banded
-    # alike. The edges are materialised too, as both the bands and the
-    # banded edge rows read them.
-    frames = ring_frames(vertices, cell_deg).checkpoint(eager=True)
-    edges = ring_edges(vertices, frames.where("projectable")).checkpoint(eager=True)
-    bands = band_frames(edges, edges_per_band).checkpoint(eager=True)
-    banded = band_edges(edges, bands)
-    ring_cells = frames.where("projectable").join(bands, "__ring").select(
-        "__ring", "centre", "e1", "e2", "frame", F.explode("cells").alias("cell")).select(
-        "__ring", "centre", "e1", "e2", "frame", F.col("cell.cell_x").alias("cell_x"), F.col("cell.cell_y").alias("cell_y"))
-
-    locations = point_cells(points.select("lon", "lat").distinct(), cell_deg)
-    x, y, z = unit_vector(F.col("lon"), F.col("lat"))
-    located = locations.withColumn("__x", x).withColumn("__y", y).withColumn("__z", z)
-    pairs = located.join(ring_cells, ["cell_x", "cell_y"])
-    d = F.col("__x") * F.col("centre.x") + F.col("__y") * F.col("centre.y") + F.col("__z") * F.col("centre.z")
-    px = (F.col("__x") * F.col("e1.x") + F.col("__y") * F.col("e1.y") + F.col("__z") * F.col("e1.z")) / d
-    py = (F.col("__x") * F.col("e2.x") + F.col("__y") * F.col("e2.y") + F.col("__z") * F.col("e2.z")) / d
-    probes = (pairs.withColumn("__d", d).where(F.col("__d") > 0)
-              .select("lon", "lat", "__ring", px.alias("px"), py.alias("py"), "frame")
-              .select("lon", "lat", "__ring", "px", "py", band_of(F.col("py"), F.col("frame")).alias("band")))
-
-    # Where the edge meets the point's height; NULL for a level edge, which no
-    # horizontal ray crosses.
-    x_at = F.when(F.col("y2") != F.col("y1"), F.col("x1") + (F.col("py") - F.col("y1"))
-                  * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1")))
-    crosses = ((F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py"))) & (F.col("px") < x_at)
-    hits = probes.join(banded, ["__ring", "band"]).where(crosses)
-    inside = (hits.groupBy("lon", "lat", "__ring").agg(F.count(F.lit(1)).alias("crossings"))
-              .where(F.col("crossings") % 2 == 1))
+    rings = vertices.groupBy("__ring").agg(
+        F.min("pos").alias("first"), F.max("pos").alias("last"), *[F.sum(c).alias(c) for c in "xyz"])
+    # One small row per ring. Stored, since sums may round differently when computed again.
+    rings = rings.checkpoint(eager=True)
+    edges = ring_edges(vertices, rings.select("__ring", "first", "last")).checkpoint(eager=True)
+    far_lon = F.degrees(F.atan2(-F.col("y"), -F.col("x")))
+    far_lat = F.degrees(F.atan2(-F.col("z"), F.hypot("x", "y")))
+    poles = edges.join(rings.select("__ring", far_lon.alias("lon"), far_lat.alias("lat")), "__ring").groupBy("__ring").agg(
+        F.sum(_meets(F.col("lon"), F.col("lat"))).alias("from_pole"))
+
+    strips = strip_edges(edges, edges_per_strip).checkpoint(eager=True)
+    levels = [row.level for row in strips.select("level").distinct().collect()]
+    located = points.select("lon", "lat").where(in_range(F.col("lon"), F.col("lat"))).distinct()
+    placed = located.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+    placed = placed.withColumn("strip", F.pmod(_strip(F.col("lon"), F.col("level")), F.pow(F.lit(4.0), F.col("level")).cast("long")))
+    met = placed.join(strips, ["level", "strip"]).groupBy("lon", "lat", "__ring").agg(
+        F.sum(_meets(F.col("lon"), F.col("lat"))).alias("to_pole"))
+    inside = met.join(poles, "__ring").where((F.col("to_pole") + F.col("from_pole")) % 2 == 1)
     if ring_key:
         keys = ring_points.select(_ring_id(ring_key).alias("__ring"), *ring_key).dropDuplicates(["__ring"])
         keyed = inside.join(keys, "__ring").select("lon", "lat", *ring_key)
@@ -282,7 +184,7 @@ def points_in_ordered_rings(points: DataFrame, ring_points: DataFrame, ring_key:
 
 
 def points_in_rings(points: DataFrame, rings: DataFrame, ring_key: tuple[str, ...] = (),
-                    cell_deg: float = 0.25, edges_per_band: int = 64) -> DataFrame:
+                    edges_per_strip: float = 1.0) -> DataFrame:
     """:func:`points_in_ordered_rings` for rings given as rows with a closed
     ``ring`` array of ``[lon, lat]`` (as :func:`build_rings` makes them).
 
@@ -294,5 +196,5 @@ def points_in_rings(points: DataFrame, rings: DataFrame, ring_key: tuple[str, ..
     open_ring = F.slice("ring", 1, F.size("ring") - 1)
     vertices = rings.select(*keys, F.posexplode(open_ring).alias("__vpos", "__v")).select(
         *keys, "__vpos", F.col("__v")[0].alias("lon"), F.col("__v")[1].alias("lat"))
-    inside = points_in_ordered_rings(points, vertices, tuple(keys), "__vpos", cell_deg, edges_per_band)
+    inside = points_in_ordered_rings(points, vertices, tuple(keys), "__vpos", edges_per_strip)
     return inside.select(*points.columns, *ring_key)

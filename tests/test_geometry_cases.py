@@ -151,12 +151,27 @@ def test_rings_by_zip_match_single_ring_logic(spark, odd):
     assert per_zip == want
 
 
-def _banded_inside(spark, ring_pts, probes, edges_per_band):
+def test_a_far_off_vertex_keeps_the_ring(spark):
+    # The last site has longitude and latitude swapped, so the ring reaches beyond a hemisphere.
+    ring = [(-79, 35), (-78, 35), (-78, 36), (-78.5, 36.2), (-79, 36), (35.9, -78.9)]
+    probes = [(-78.5, 35.5), (-78.2, 35.1), (-78.9, 35.9), (-78.5, 37), (-60, 35.5), (10, 10), (500, 3), (1e300, 3)]
+    want = {i for i, p in enumerate(probes[:6]) if _densified_inside(ring + ring[:1], p, 4000)}
+    assert 0 in want and _inside(spark, ring, probes) == want
+
+
+def test_no_sites_or_no_points_give_no_rows(spark):
+    probe = spark.createDataFrame([(1, 0.5, 0.5)], "id long, lon double, lat double")
+    sites = spark.createDataFrame([(k, 0.5, float(k)) for k in range(3)], "seq long, lon double, lat double")
+    assert points_in_ordered_rings(probe, sites.limit(0)).count() == 0
+    assert points_in_ordered_rings(probe.limit(0), sites).count() == 0
+
+
+def _inside_by_strips(spark, ring_pts, probes, edges_per_strip):
     pts = spark.createDataFrame([(i, float(lon), float(lat)) for i, (lon, lat) in enumerate(ring_pts)],
                                 "seq long, lon double, lat double")
     probe = spark.createDataFrame([(i, float(lon), float(lat)) for i, (lon, lat) in enumerate(probes)],
                                   "id long, lon double, lat double")
-    return {r.id for r in points_in_rings(probe, build_rings(pts), edges_per_band=edges_per_band).collect()}
+    return {r.id for r in points_in_rings(probe, build_rings(pts), edges_per_strip=edges_per_strip).collect()}
 
 
 def test_many_bands_match_brute_force(spark):
@@ -173,8 +188,8 @@ def test_many_bands_match_brute_force(spark):
     for ring in (tidy, tangled):
         closed = ring + [ring[0]]
         want = {i for i, p in enumerate(probes) if _densified_inside(closed, p, steps=20)}
-        assert _banded_inside(spark, ring, probes, edges_per_band=4) == want
-        assert _banded_inside(spark, ring, probes, edges_per_band=10_000) == want
+        assert _inside_by_strips(spark, ring, probes, edges_per_strip=4) == want
+        assert _inside_by_strips(spark, ring, probes, edges_per_strip=10_000) == want
 
 
 def test_clustered_points_start_small_and_match_brute_force(spark):
