@@ -166,7 +166,7 @@ def link_similar(df: DataFrame, doc_id: str, text: str, carried: list[str] | Non
         .withColumn("leads", F.col("at") <= F.col("size") - least_shared)
         .withColumn("pivot", F.min(F.when(F.col("leads"), own)).over(region)).withColumn("other", F.max(own).over(region))
         .where((F.col("pivot") != F.col("other")) & (own >= F.col("pivot")))
-        .select("region", "node", "size", "leads", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size")),
+        .select("region", "node", "size", "at", "leads", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size")),
         "shared-regions")
     close_sizes = 100 * F.col("pivot_size") >= MIN_PERCENT * F.col("size")
     stars = regions.where(close_sizes & (F.col("node") != F.col("pivot"))).select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
@@ -197,14 +197,17 @@ def _open_pairs(regions: DataFrame, distances: DataFrame, labels: DataFrame) ->
         .withColumn("low", F.min("label").over(W.partitionBy("region"))).withColumn("high", F.max("label").over(W.partitionBy("region")))
         .where("low != high").join(known, ["pivot", "node"], "left")
         .where(F.col("node") != F.col("pivot"))
-        .select("region", "node", "size", "leads", "label", "distance")
+        .select("region", "node", "size", "at", "leads", "label", "distance")
     )
     radius = 1 - MIN_PERCENT / 100 + 1e-9
     x, y = placed.where("leads").alias("x"), placed.alias("y")
     apart = F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")), F.lit(0.0))
+    # The first shingle that two sets share has all the others after it, in both.
+    most_shared = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    enough = (100 + MIN_PERCENT) * most_shared >= MIN_PERCENT * (F.col("x.size") + F.col("y.size"))
     return (
         x.join(y, F.col("x.region") == F.col("y.region"))
-        .where((F.struct("x.size", "x.node") < F.struct("y.size", "y.node")) & (F.col("x.label") != F.col("y.label")) & (apart <= radius)
+        .where((F.struct("x.size", "x.node") < F.struct("y.size", "y.node")) & (F.col("x.label") != F.col("y.label")) & (apart <= radius) & enough
                & (100 * F.col("x.size") >= MIN_PERCENT * F.col("y.size")))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     )
