@@ -11,7 +11,7 @@ replaces every field but ``seq``, which is kept from the collection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.documents import DOC_COLUMNS
@@ -51,3 +51,24 @@ def apply_decided(docs: DataFrame, decided: DataFrame, base_seq: DataFrame | Non
 def apply_changes(docs: DataFrame, updates: DataFrame) -> DataFrame:
     """The collection after the whole feed; applying it twice changes nothing."""
     return apply_decided(docs, deciding_changes(updates))
+
+
+def document_history(docs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every document, with the time from and to which it held.
+
+    The stored document is the first version, valid from NULL. Each insert or
+    update starts a version, and any next change ends it, deletes included. Of
+    several changes at one instant the one with the largest ``change_id``
+    counts. A document's changes are sorted together; they are read in order
+    and may spill to disk, so a document that changes very often needs no memory.
+    """
+    counted = updates.groupBy("_id", "changed_at").agg(
+        F.max(F.struct("change_id", "op", *CHANGE_FIELDS)).alias("c")).select("_id", "changed_at", "c.op", *[f"c.{f}" for f in CHANGE_FIELDS])
+    stored = docs.select("_id", F.lit(None).cast("timestamp").alias("changed_at"), F.lit("insert").alias("op"), *CHANGE_FIELDS)
+    in_time = Window.partitionBy("_id").orderBy("changed_at")
+    starts = F.col("op") != "delete"
+    return (
+        stored.unionByName(counted)
+        .withColumn("version", F.count_if(starts).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+        .withColumn("valid_to", F.lead("changed_at").over(in_time))
+        .where(starts).select("_id", "version", F.col("changed_at").alias("valid_from"), "valid_to", *CHANGE_FIELDS))

@@ -199,8 +199,10 @@ def knn_join(left: DataFrame, left_id: str, right_points: DataFrame, k: int = 1)
         left_id, "rank", "rid", "distance_m")
 
 
-def within_distance(left: DataFrame, left_id: str, right_points: DataFrame, radius_m: float) -> DataFrame:
-    """(``left_id``, rid, distance_m) for every pair closer than ``radius_m``.
+def within_distance(left: DataFrame, left_id: str, right_points: DataFrame, radius_m: float,
+                    carried: tuple[str, ...] = ()) -> DataFrame:
+    """(``left_id``, rid, distance_m) for every pair closer than ``radius_m``, and the
+    right points' ``carried`` columns.
 
     One round of the cell join with ``h`` set to the radius's chord: every
     pair within the radius shares a neighbourhood, and the haversine filter
@@ -210,12 +212,12 @@ def within_distance(left: DataFrame, left_id: str, right_points: DataFrame, radi
     lft = _with_vector(left.select(left_id, "lon", "lat"))
     rgt = _with_vector(right_points).select(
         "rid", F.col("lon").alias("rlon"), F.col("lat").alias("rlat"),
-        F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("z").alias("rz"))
+        F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("z").alias("rz"), *carried)
     probes = _neighbour_cells(lft, h)
     cells = _cells(rgt, h, "r")
     pairs = probes.join(cells, (probes.ncx == cells.rcx) & (probes.ncy == cells.rcy) & (probes.ncz == cells.rcz))
     dist = haversine_m(F.col("lon"), F.col("lat"), F.col("rlon"), F.col("rlat"))
-    return pairs.select(left_id, "rid", dist.alias("distance_m")).where(F.col("distance_m") <= radius_m)
+    return pairs.select(left_id, "rid", dist.alias("distance_m"), *carried).where(F.col("distance_m") <= radius_m)
 
 
 def nearest_to_point(points: DataFrame, lon: float, lat: float, k: int = 10) -> DataFrame:

@@ -130,12 +130,10 @@ def ngram_vocab_size_approx(occurrences: DataFrame, rsd: float = 0.01) -> DataFr
 def ngram_heavy_hitters(occurrences: DataFrame, phi: float = 0.001, eps: float = 0.0002) -> DataFrame:
     """N-grams holding at least ``phi`` of their order's occurrences.
 
-    A frequent-items sketch per order (merged map-side) proposes candidates:
-    any n-gram above ``phi`` of its order is guaranteed to be tracked by a
-    sketch whose error is below ``phi - eps``. The candidate list is at most
-    ``2 / (phi - eps)`` items per order, a bound fixed by the parameters, so
-    it is broadcast to count the candidates' occurrences in a second pass.
-    ``cnt_est`` is therefore within the allowed band: it is the true count.
+    One pass builds a frequent-items sketch per order, merged map-side, so no
+    n-gram is shuffled. ``cnt_est`` is the sketch's estimate: never below the
+    true count, and above it by less than ``eps`` of the order's occurrences.
+    So every n-gram that holds ``phi`` is returned, and none below ``phi - eps``.
     """
     k = int(math.ceil(2.0 / (phi - eps)))
     tracked = 1
@@ -147,11 +145,9 @@ def ngram_heavy_hitters(occurrences: DataFrame, phi: float = 0.001, eps: float =
         F.count(F.lit(1)).alias("total"),
         F.expr(f"approx_top_k(ngram, {k}, {tracked})").alias("top"),
     )
-    candidates = totals.select("n", "total", F.explode("top").alias("c")).select(
-        "n", "total", F.col("c.item").alias("ngram"))
-    exact = (occurrences.join(F.broadcast(candidates), ["n", "ngram"], "inner")
-             .groupBy("n", "ngram", "total").agg(F.count(F.lit(1)).alias("cnt_est")))
-    return exact.where(F.col("cnt_est") >= F.lit(phi) * F.col("total")).select("n", "ngram", "cnt_est")
+    found = totals.select("n", "total", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(phi) * F.col("total")).select(
+        "n", F.col("item").alias("ngram"), F.col("count").alias("cnt_est"))
 
 
 def split_context(ngram: Column) -> tuple[Column, Column]:
@@ -201,3 +197,47 @@ def compare_models(stored: DataFrame, fresh: DataFrame) -> DataFrame:
                .when(differs, F.lit("changed")))
     return both.select("n", "ngram", "stored_cnt", "stored_vocab_size", "fresh_cnt", "fresh_vocab_size",
                        status.alias("status")).where(F.col("status").isNotNull())
+
+
+def collocations(counts: DataFrame) -> DataFrame:
+    """(bigram, cnt, first_cnt, second_cnt, pmi): how much more often two words are neighbours than by chance.
+
+    ``pmi`` is the base-2 logarithm of the bigram's share of all bigrams over
+    the product of its words' shares of all words. ``counts`` is read several
+    times, so it should be a stored table. Only the two totals, one number per
+    order, pass through the driver.
+    """
+    totals = counts.agg(*[F.sum(F.when(F.col("n") == n, F.col("cnt"))).alias(f"n{n}") for n in (1, 2)]).first()
+    words = counts.where(F.col("n") == 1)
+    first = words.select(F.col("ngram").alias("first"), F.col("cnt").alias("first_cnt"))
+    second = words.select(F.col("ngram").alias("second"), F.col("cnt").alias("second_cnt"))
+    pairs = counts.where(F.col("n") == 2).select(
+        F.col("ngram").alias("bigram"), "cnt",
+        F.substring_index("ngram", " ", 1).alias("first"), F.substring_index("ngram", " ", -1).alias("second"))
+    share = F.col("cnt") / F.lit(totals["n2"])
+    by_chance = (F.col("first_cnt") / F.lit(totals["n1"])) * (F.col("second_cnt") / F.lit(totals["n1"]))
+    return pairs.join(first, "first").join(second, "second").select(
+        "bigram", "cnt", "first_cnt", "second_cnt", F.log2(share / by_chance).alias("pmi"))
+
+
+def compare_runs(lines: DataFrame, old_run: str, new_run: str) -> DataFrame:
+    """N-grams whose score differs between two exported runs of a corpus, or that only one run holds.
+
+    ``lines`` are parsed model lines with ``corpus`` and ``run``. Both runs are
+    gathered by one aggregate, so no join is needed; repeated lines keep the
+    largest count, then the largest vocabulary. Scores are compared exactly, as
+    products in 38-digit decimals.
+    """
+    figures = F.struct("cnt", "vocab_size")
+    both = (
+        lines.where(F.col("valid") & F.col("run").isin(old_run, new_run)).groupBy("corpus", "n", "ngram")
+        .agg(F.max(F.when(F.col("run") == old_run, figures)).alias("old"), F.max(F.when(F.col("run") == new_run, figures)).alias("new")))
+
+    def wide(c: str) -> Column:
+        return F.col(c).cast("decimal(19,0)")
+
+    same = wide("old.cnt") * wide("new.vocab_size") == wide("new.cnt") * wide("old.vocab_size")
+    sides = [c for side in ("old", "new") for c in (
+        F.col(f"{side}.cnt").alias(f"{side}_cnt"), F.col(f"{side}.vocab_size").alias(f"{side}_vocab_size"),
+        (F.col(f"{side}.cnt") / F.col(f"{side}.vocab_size")).alias(f"{side}_score"))]
+    return both.where(~F.coalesce(same, F.lit(False))).select("corpus", "n", "ngram", *sides)

@@ -198,7 +198,7 @@ def ngram_model_build_padded_job(spark: SparkSession, base_dir: str, out_dir: st
 
 def context_continuations_job(spark: SparkSession, base_dir: str, context: str = DEFAULT_CONTEXT) -> DataFrame:
     """Every word seen after a two-word context, with trigram counts."""
-    return pr.context_continuations(counts(spark, base_dir), context)
+    return pr.context_continuations(shared_counts(spark, base_dir), context)
 
 
 def context_lookup_job(spark: SparkSession, base_dir: str, context: str = DEFAULT_CONTEXT) -> DataFrame:
@@ -208,7 +208,7 @@ def context_lookup_job(spark: SparkSession, base_dir: str, context: str = DEFAUL
 
 def next_word_top1_job(spark: SparkSession, base_dir: str, context: str = DEFAULT_CONTEXT) -> DataFrame:
     """The most frequent word after a two-word context."""
-    return pr.next_word_top1(pr.context_continuations(counts(spark, base_dir), context))
+    return pr.next_word_top1(pr.words_after(counts(spark, base_dir), context))
 
 
 def next_word_probability_job(spark: SparkSession, base_dir: str, context: str = DEFAULT_CONTEXT) -> DataFrame:
@@ -238,3 +238,8 @@ def next_word_holdout_accuracy_job(spark: SparkSession, base_dir: str, split_at:
 def corpus_source_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, tokens and distinct tokens per source file."""
     return ng.source_stats(tokenized(spark, base_dir))
+
+
+def ngram_collocations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every bigram with its words' own counts and how far it exceeds chance."""
+    return ng.collocations(shared_counts(spark, base_dir))

@@ -93,10 +93,21 @@ SELECT n, CAST(rank AS INTEGER) AS rank, ngram, cnt FROM (
 ) WHERE rank <= 20
 """
 
-NGRAM_HEAVY_HITTERS_SQL = _OCC + """
-SELECT c.n, c.ngram, c.cnt AS cnt_est
+# Exact counts with their order's occurrences and distinct n-grams, to hold estimates against.
+NGRAM_SHARES_SQL = _OCC + """
+SELECT c.n, c.ngram, c.cnt, s.total, s.vocab_size
 FROM counts c JOIN sizes s USING (n)
-WHERE c.cnt >= 0.001 * s.total
+"""
+
+NGRAM_COLLOCATIONS_SQL = _OCC + """
+SELECT b.ngram AS bigram, b.cnt, x.cnt AS first_cnt, y.cnt AS second_cnt,
+       log2((b.cnt / s2.total) / ((x.cnt / s1.total) * (y.cnt / s1.total))) AS pmi
+FROM counts b
+JOIN counts x ON x.n = 1 AND x.ngram = split_part(b.ngram, ' ', 1)
+JOIN counts y ON y.n = 1 AND y.ngram = split_part(b.ngram, ' ', 2)
+JOIN sizes s1 ON s1.n = 1
+JOIN sizes s2 ON s2.n = 2
+WHERE b.n = 2
 """
 
 NGRAM_MODEL_EXPORT_SQL = _OCC + """

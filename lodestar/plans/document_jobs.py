@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.operators import documents as d
-from lodestar.operators.changes import apply_changes
+from lodestar.operators.changes import apply_changes, document_history
 from lodestar.session import job_dir
 from lodestar.sources.tables import SCHEMAS, read_table
 
@@ -153,3 +153,12 @@ def restaurants_apply_changes_job(spark: SparkSession, base_dir: str, out_dir: s
     path = os.path.join(out_dir, "restaurants")
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.schema(SCHEMAS["restaurants"]).parquet(path)
+
+
+def restaurants_history_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every document, written as a table and read back."""
+    out_dir = out_dir or job_dir(spark, "restaurants_history")
+    history = document_history(restaurants(spark, base_dir), read_table(spark, base_dir, "restaurant_updates"))
+    path = os.path.join(out_dir, "history")
+    history.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(history.schema).parquet(path)

@@ -114,3 +114,21 @@ latest AS (
 )
 SELECT borough, grade, count(*) AS n_documents FROM latest GROUP BY borough, grade
 """
+
+RESTAURANTS_HISTORY_SQL = """
+WITH c AS (
+    SELECT _id, changed_at, op, restaurant_id, name, borough, cuisine, address, grades FROM restaurant_updates
+    QUALIFY row_number() OVER (PARTITION BY _id, changed_at ORDER BY change_id DESC) = 1
+),
+events AS (
+    SELECT _id, NULL AS changed_at, 'stored' AS op, restaurant_id, name, borough, cuisine, address, grades FROM restaurants
+    UNION ALL SELECT * FROM c
+),
+ended AS (
+    SELECT *, (SELECT min(changed_at) FROM c WHERE c._id = e._id AND (e.changed_at IS NULL OR c.changed_at > e.changed_at)) AS valid_to
+    FROM events e
+)
+SELECT _id, CAST(row_number() OVER (PARTITION BY _id ORDER BY changed_at NULLS FIRST) AS INTEGER) AS version,
+       changed_at AS valid_from, valid_to, restaurant_id, name, borough, cuisine, address, grades
+FROM ended WHERE op <> 'delete'
+"""

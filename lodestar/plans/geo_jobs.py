@@ -23,7 +23,7 @@ def cities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fallen_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(rid, name, lon, lat) of meteorites fallen since 1950 with a valid location."""
+    """(rid, name, mass, lon, lat) of meteorites fallen since 1950 with a valid location."""
     fallen = pl.fallen_since(read_table(spark, base_dir, "meteorites"))
     return pl.meteorite_points(fallen).withColumnRenamed("id", "rid")
 
@@ -128,10 +128,9 @@ def meteorites_count_within_radius_per_city_job(spark: SparkSession, base_dir: s
     sends one row per task, and no pair is stored.
     """
     left = pl.city_points(cities(spark, base_dir)).select("city_id", "city", "lon", "lat")
-    right = fallen_points(spark, base_dir).select("rid", "lon", "lat")
-    pairs = within_distance(left.select("city_id", "lon", "lat"), "city_id", right, radius_m)
-    masses = pl.fallen_since(read_table(spark, base_dir, "meteorites")).select(F.col("id").alias("rid"), "mass")
-    per_city = pairs.join(masses, "rid").groupBy("city_id").agg(
+    right = fallen_points(spark, base_dir).select("rid", "mass", "lon", "lat")
+    pairs = within_distance(left.select("city_id", "lon", "lat"), "city_id", right, radius_m, carried=("mass",))
+    per_city = pairs.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("n_meteorites"), F.sum("mass").alias("total_mass"))
     return left.join(per_city, "city_id", "left").select(
         "city_id", "city",

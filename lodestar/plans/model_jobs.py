@@ -1,4 +1,4 @@
-"""Jobs over exported model files (table ``ngram_model_text``)."""
+"""Jobs over exported model files (tables ``ngram_model_text`` and ``ngram_model_runs``)."""
 
 from __future__ import annotations
 
@@ -80,3 +80,11 @@ def ngram_model_drift_job(spark: SparkSession, base_dir: str, run: str | None =
     stored = load_model(parsed.where(F.col("run") == F.lit(run)))
     fresh = ng.ngram_scores(shared_counts(spark, base_dir))
     return ng.compare_models(stored, fresh).select(F.lit(run).cast("string").alias("run"), "*")
+
+
+def ngram_model_diff_job(spark: SparkSession, base_dir: str, old_run: str = "run-001", new_run: str = "run-002") -> DataFrame:
+    """What changed between two exported runs of each corpus (files ``corpus/run/part``)."""
+    parsed = parse_model_lines(read_table(spark, base_dir, "ngram_model_runs"))
+    lines = parsed.withColumns({
+        "corpus": F.regexp_replace("run", "/[^/]*$", ""), "run": F.substring_index("run", "/", -1)})
+    return ng.compare_runs(lines, old_run, new_run)

@@ -78,3 +78,12 @@ FROM both_sides
 WHERE fresh_cnt IS NULL OR stored_cnt IS NULL
    OR CAST(stored_cnt AS HUGEINT) * fresh_vocab_size <> CAST(fresh_cnt AS HUGEINT) * stored_vocab_size
 """
+
+NGRAM_MODEL_DIFF_SQL = _PARSED.replace("ngram_model_text", "ngram_model_runs") + """,
+o AS (SELECT split_part(run, '/', 1) AS corpus, * FROM m WHERE run LIKE '%/run-001'),
+w AS (SELECT split_part(run, '/', 1) AS corpus, * FROM m WHERE run LIKE '%/run-002')
+SELECT corpus, n, ngram, o.cnt AS old_cnt, o.vocab_size AS old_vocab_size, o.cnt / o.vocab_size AS old_score,
+       w.cnt AS new_cnt, w.vocab_size AS new_vocab_size, w.cnt / w.vocab_size AS new_score
+FROM o FULL OUTER JOIN w USING (corpus, n, ngram)
+WHERE o.cnt IS NULL OR w.cnt IS NULL OR o.cnt::HUGEINT * w.vocab_size::HUGEINT <> w.cnt::HUGEINT * o.vocab_size::HUGEINT
+"""

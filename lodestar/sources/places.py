@@ -50,9 +50,9 @@ def fallen_since(meteorites: DataFrame, since: str = FALLEN_SINCE) -> DataFrame:
 
 
 def meteorite_points(meteorites: DataFrame) -> DataFrame:
-    """(id, name, lon, lat) of meteorites with a valid location."""
+    """(id, name, mass, lon, lat) of meteorites with a valid location."""
     lon, lat = point_lon_lat(F.col("geolocation"))
-    located = meteorites.select("id", "name", lon.alias("lon"), lat.alias("lat"))
+    located = meteorites.select("id", "name", "mass", lon.alias("lon"), lat.alias("lat"))
     return located.where(in_range(F.col("lon"), F.col("lat")))
 
 

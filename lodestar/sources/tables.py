@@ -50,6 +50,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("path", T.StringType()),
         T.StructField("value", T.StringType()),
     ]),
+    "ngram_model_runs": T.StructType([
+        T.StructField("path", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]),
     "restaurants": T.StructType(
         [T.StructField("_id", T.StringType())] + DOCUMENT_FIELDS
         + [T.StructField("seq", T.LongType())]

@@ -18,7 +18,7 @@ CASES = [
     (cj.ngram_scores_job, sql.NGRAM_SCORES_SQL),
     (cj.ngram_probability_job, sql.NGRAM_PROBABILITY_SQL),
     (cj.ngram_top_k_job, sql.NGRAM_TOP_K_SQL),
-    (cj.ngram_heavy_hitters_approx_job, sql.NGRAM_HEAVY_HITTERS_SQL),
+    (cj.ngram_collocations_job, sql.NGRAM_COLLOCATIONS_SQL),
     (cj.context_continuations_job, sql.CONTEXT_CONTINUATIONS_SQL),
     (cj.context_lookup_job, sql.CONTEXT_LOOKUP_SQL),
     (cj.next_word_top1_job, sql.NEXT_WORD_TOP1_SQL),

@@ -38,6 +38,7 @@ CASES = [
     (dj.restaurant_grades_flat_job, sql.RESTAURANT_GRADES_FLAT_SQL),
     (dj.docs_latest_grade_by_borough_job, sql.DOCS_LATEST_GRADE_BY_BOROUGH_SQL),
     (dj.restaurants_apply_changes_job, sql.RESTAURANTS_APPLY_CHANGES_SQL),
+    (dj.restaurants_history_job, sql.RESTAURANTS_HISTORY_SQL),
 ]
 
 

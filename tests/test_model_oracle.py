@@ -12,6 +12,7 @@ CASES = [
     (mj.next_word_from_model_text_job, sql.NEXT_WORD_FROM_MODEL_TEXT_SQL),
     (mj.next_word_from_model_all_contexts_job, sql.NEXT_WORD_FROM_MODEL_ALL_CONTEXTS_SQL),
     (mj.ngram_model_drift_job, sql.NGRAM_MODEL_DRIFT_SQL),
+    (mj.ngram_model_diff_job, sql.NGRAM_MODEL_DIFF_SQL),
 ]
 
 

@@ -31,6 +31,15 @@ def test_counts_combine_before_the_shuffle(spark, sf001):
     assert "partial_count" in plan
 
 
+def test_one_context_needs_no_window(spark, sf001):
+    for job in (corpus_jobs.next_word_probability_job, corpus_jobs.context_continuations_job):
+        assert "Window" not in _plan(job(spark, sf001))
+
+
+def test_heavy_hitters_read_the_corpus_once(spark, sf001):
+    assert _plan(corpus_jobs.ngram_heavy_hitters_approx_job(spark, sf001)).count("FileScan") == 1
+
+
 def test_ranked_lists_are_cut_in_each_task(spark, sf001):
     for job in (corpus_jobs.next_word_top_k_job, corpus_jobs.ngram_top_k_job):
         plan = _plan(job(spark, sf001))
