@@ -266,3 +266,17 @@ day_ngrams AS (
 SELECT g.window_start, g.n, l.n_lines, g.occurrences, g.distinct_ngrams
 FROM day_ngrams g JOIN day_lines l USING (window_start)
 """
+
+NEXT_WORDS_FROM_TEXT_SQL = _OCC + """,
+ranked AS (
+    SELECT split_part(ngram, ' ', 1) || ' ' || split_part(ngram, ' ', 2) AS context, split_part(ngram, ' ', 3) AS word, cnt
+    FROM counts WHERE n = 3
+    QUALIFY row_number() OVER (PARTITION BY context ORDER BY cnt DESC, word) = 1
+)
+SELECT r.context, r.word, r.cnt, c.cnt AS context_cnt,
+       '(' || r.cnt || '/' || s3.vocab_size || ')/(' || c.cnt || '/' || s2.vocab_size || ')' AS expression,
+       r.cnt / c.cnt AS probability
+FROM ranked r JOIN counts c ON c.n = 2 AND c.ngram = r.context
+JOIN sizes s3 ON s3.n = 3
+JOIN sizes s2 ON s2.n = 2
+"""

@@ -80,6 +80,22 @@ def test_late_lines_are_dropped_and_hours_are_whole(spark, sf001):
     assert got.count() > 0
 
 
+def test_a_late_line_in_a_later_batch_is_dropped(spark):
+    feed, out = (tempfile.mkdtemp(prefix="run-") for _ in range(2))
+    # Lines made up for the test.
+    batches = [
+        [(1, "early", "2024-01-01 12:00:00"), (2, "newest", "2024-01-02 12:00:00")],
+        [(3, "late", "2024-01-01 12:30:00"), (4, "punctual", "2024-01-02 12:10:00")],
+        [(5, "closing", "2024-01-04 00:00:00")],
+    ]
+    for rows in batches:
+        lines = spark.createDataFrame(rows, "line_id long, line string, at string")
+        lines.selectExpr("line_id", "'a' AS source", "line_id AS line_no", "line", "timestamp(at) AS published_at") \
+            .coalesce(1).write.mode("append").parquet(feed)
+        got = hourly_counts_dropping_late(spark, feed, out, lateness="1 hour")
+    assert {r.ngram for r in got.collect()} == {"early", "newest", "punctual"}
+
+
 def test_changes_stream_ignores_arrival_order_and_restarts(spark, odd):
     feed = tempfile.mkdtemp(prefix="run-")
     out = tempfile.mkdtemp(prefix="run-")
