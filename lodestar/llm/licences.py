@@ -1,14 +1,18 @@
-"""Licence statements in texts, found by a trained paragraph classifier.
+"""Licence statements in texts, found by template windows and a trained classifier.
 
-A logistic regression over hashed word n-grams gives each paragraph a licence
-family or none. Its training rows are made from the families' own template
-sentences, varied by dropping and inserting words, with paragraphs of the corpus
-as examples of other text. A prediction counts only if the paragraph also holds
-most of a template of that family.
+Lines are joined into paragraphs, which end at lines without words, so a wrapped
+licence header is read as running text. Punctuation, comment signs included, is
+ignored. A window as long as a template counts if it holds most of the
+template's word pairs and a logistic regression over hashed word n-grams gives it
+the same licence family. The regression's training rows are made from the
+families' own template sentences, varied by dropping and inserting words, with
+lines of the corpus as examples of other text.
 """
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,6 +45,20 @@ CELLS = 1 << 16
 #: Corpus paragraphs used as examples of other text.
 OTHER_SAMPLE = 4000
 
+_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+#: U+2000-U+203F in UTF-8: typographic quotes, dashes and spaces.
+_TYPOGRAPHIC = re.compile(rb"\xe2\x80[\x80-\xbf]")
+
+
+def without_punctuation(text: str) -> bytes:
+    """The text's UTF-8 bytes with spaces for punctuation."""
+    return _TYPOGRAPHIC.sub(b" ", text.encode().translate(_PUNCTUATION))
+
+
+def plain_words(texts: list[str]) -> Words:
+    """The hashed words of each text, punctuation ignored."""
+    return scan_words(pa.array([without_punctuation(text) for text in texts], pa.large_binary()))
+
 
 def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Cells of all words and of all neighbouring pairs, each with its paragraph's number."""
@@ -93,12 +111,20 @@ def training_rows(others: list[str], variants: int = 60, seed: int = 7) -> tuple
     return texts, np.array(labels)
 
 
+def _mostly_template(text: str) -> bool:
+    pairs = window_hashes(plain_words([text]).hashes, 2)
+    return 2 * len(template_pairs(pairs)) > len(pairs)
+
+
 def train_licence_model(others: list[str], steps: int = 200, rate: float = 0.5) -> LicenceModel:
-    """Fit the regression on four fifths of the training rows and calibrate it on the rest."""
-    texts, labels = training_rows(others)
+    """Fit the regression on four fifths of the training rows and calibrate it on the rest.
+
+    Lines that consist mostly of template pairs are parts of licences and no examples of other text.
+    """
+    texts, labels = training_rows([text for text in others if not _mostly_template(text)])
     held = np.arange(len(texts)) % 5 == 0
     model = LicenceModel(np.zeros((UNKNOWN + 1, CELLS)), np.zeros(UNKNOWN + 1), 1.0)
-    words, target = scan_words(pa.array([t for t, h in zip(texts, held, strict=True) if not h])), labels[~held]
+    words, target = plain_words([t for t, h in zip(texts, held, strict=True) if not h]), labels[~held]
     cells, owner = features(words)
     scale = 1 / np.sqrt(np.maximum(np.bincount(owner, minlength=len(target)), 1))
     balance = 1 / np.bincount(target, minlength=UNKNOWN + 1).clip(1)[target]
@@ -115,7 +141,7 @@ def train_licence_model(others: list[str], steps: int = 200, rate: float = 0.5)
         step = error.sum(axis=0)
         bias_square += step ** 2
         model.bias += rate * step / np.sqrt(bias_square)
-    words, target = scan_words(pa.array([t for t, h in zip(texts, held, strict=True) if h])), labels[held]
+    words, target = plain_words([t for t, h in zip(texts, held, strict=True) if h]), labels[held]
     scores = model.scores(words)
 
     def loss(temperature: float) -> float:
@@ -125,11 +151,98 @@ def train_licence_model(others: list[str], steps: int = 200, rate: float = 0.5)
     return model
 
 
-def template_share(paragraph: str, family: str) -> float:
-    """The largest share of a template's neighbouring word pairs that the paragraph holds."""
-    column = scan_words(pa.array([paragraph, *TEMPLATES[family]]))
-    own, *templates = (window_hashes(column.hashes[a:b], 2) for a, b in zip(column.starts[:-1], column.starts[1:], strict=True))
-    return max(float(np.isin(t, own).mean()) for t in templates)
+@dataclass
+class Template:
+    """A template's family and its distinct neighbouring word pairs, sorted; there are at most 64."""
+
+    family: int
+    pairs: np.ndarray
+    length: int
+
+
+def _templates() -> list[Template]:
+    found = []
+    for family, sentences in enumerate(TEMPLATES.values()):
+        for sentence in sentences:
+            pairs = window_hashes(plain_words([sentence]).hashes, 2)
+            found.append(Template(family, np.unique(pairs), len(pairs)))
+    return found
+
+
+_TEMPLATES = _templates()
+_PAIRS = np.unique(np.concatenate([t.pairs for t in _TEMPLATES]))
+#: Whether any template pair ends in these 16 bits; rules out nearly all pairs of other text.
+_MAYBE = np.zeros(1 << 16, dtype=bool)
+_MAYBE[_PAIRS & np.uint64(0xFFFF)] = True
+
+
+def template_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Places of the pairs that are in any template."""
+    places = np.flatnonzero(_MAYBE[pairs & np.uint64(0xFFFF)])
+    return places[np.isin(pairs[places], _PAIRS)]
+
+
+@dataclass
+class Windows:
+    """Runs of words that hold most of a template: first word, end, family and share of the template's pairs."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    families: np.ndarray
+    shares: np.ndarray
+
+
+def template_windows(hashes: np.ndarray, paragraph: np.ndarray, min_template: float) -> Windows:
+    """Every window of a template's length, within one paragraph, that holds ``min_template`` of its distinct pairs.
+
+    ``paragraph`` numbers each word's paragraph. Windows begin at a template pair.
+    """
+    pairs = window_hashes(hashes, 2)
+    places = template_pairs(pairs)
+    places = places[paragraph[places] == paragraph[places + 1]]
+    found = []
+    for template in _TEMPLATES:
+        own = places[np.isin(pairs[places], template.pairs)]
+        bits = np.uint64(1) << np.searchsorted(template.pairs, pairs[own]).astype(np.uint64)
+        least = min_template * len(template.pairs)
+        firsts = np.flatnonzero(np.searchsorted(own, own + template.length) - np.arange(len(own)) >= least)
+        held = np.zeros(len(firsts), dtype=np.uint64)
+        for step in range(template.length):
+            at = np.minimum(firsts + step, len(own) - 1)
+            inside = (own[at] < own[firsts] + template.length) & (paragraph[own[at]] == paragraph[own[firsts]])
+            held |= np.where(inside, bits[at], np.uint64(0))
+        count = np.bitwise_count(held)
+        starts = own[firsts[count >= least]]
+        ends = np.minimum(starts + template.length + 1, np.searchsorted(paragraph, paragraph[starts], side="right"))
+        found.append((starts, ends, np.full(len(starts), template.family), count[count >= least] / len(template.pairs)))
+    return Windows(*(np.concatenate(column) for column in zip(*found, strict=True)))
+
+
+def find_statements(lines: Words, model: LicenceModel, threshold: float, min_template: float,
+                    text_starts: np.ndarray) -> list[tuple[int, int, float, float]]:
+    """First line, family, probability and template share of each licence statement, in order.
+
+    A paragraph ends at a line without words and at each of ``text_starts``, the
+    texts' first lines. Of windows that overlap, the one with the largest share counts.
+    """
+    breaks = lines.counts == 0
+    breaks[text_starts] = True
+    line = np.repeat(np.arange(len(breaks)), lines.counts)
+    windows = template_windows(lines.hashes, np.cumsum(breaks)[line], min_template)
+    if not len(windows.starts):
+        return []
+    cut = [lines.hashes[a:b] for a, b in zip(windows.starts, windows.ends, strict=True)]
+    chance = model.probabilities(Words(np.concatenate(cut), np.cumsum([0, *map(len, cut)])))
+    own = chance[np.arange(len(cut)), windows.families]
+    sure = np.flatnonzero((own >= threshold) & (own == chance.max(axis=1)))
+    taken = np.zeros(len(line), dtype=bool)
+    found = []
+    for k in sure[np.lexsort((windows.starts[sure], -windows.shares[sure]))]:
+        start, end = windows.starts[k], windows.ends[k]
+        if not taken[start:end].any():
+            taken[start:end] = True
+            found.append((int(start), int(line[start]), int(windows.families[k]), float(own[k]), float(windows.shares[k])))
+    return [statement[1:] for statement in sorted(found)]
 
 
 def sample_paragraphs(df: DataFrame, text: str, count: int = OTHER_SAMPLE) -> list[str]:
@@ -140,30 +253,28 @@ def sample_paragraphs(df: DataFrame, text: str, count: int = OTHER_SAMPLE) -> li
 
 
 def find_licences(df: DataFrame, text: str, model: LicenceModel, threshold: float = 0.5, min_template: float = 0.6) -> DataFrame:
-    """Find the licence statements among the paragraphs (lines) of every whole text.
+    """Find the licence statements in every whole text, wrapped ones included.
 
     Returns one row per statement: ``row`` (a struct of the input's columns),
-    ``paragraph`` (its number from 0), ``family``, ``probability`` and
-    ``template_share``. Null and empty texts have none.
+    ``paragraph`` (the number of the line on which it begins, from 0), ``family``,
+    ``probability`` and ``template_share``. Null and empty texts have none. A header
+    that holds two of the template sentences gives a row for each.
     """
     schema = df.select(F.struct("*").alias("row")).schema
     schema = schema.add("paragraph", "integer").add("family", "string").add("probability", "double").add("template_share", "double")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, numbers, paragraphs = [], [], []
-            for row, value in enumerate(batch.column(1)):
-                lines = (value.as_py() or "").split("\n")
-                rows += [row] * len(lines)
-                numbers += range(len(lines))
-                paragraphs += lines
-            chance = model.probabilities(scan_words(pa.array(paragraphs, pa.large_string())))
-            best = chance[:, :UNKNOWN].argmax(axis=1)
+            lines, text_starts = [], []
+            for value in batch.column(1):
+                text_starts.append(len(lines))
+                lines += without_punctuation(value.as_py() or "").split(b"\n")
+            firsts = np.array(text_starts, dtype=np.int64)
             found = []
-            for k in np.flatnonzero(chance[np.arange(len(best)), best] >= threshold):
-                share = template_share(paragraphs[k], FAMILIES[best[k]])
-                if share >= min_template:
-                    found.append((rows[k], numbers[k], FAMILIES[best[k]], float(chance[k, best[k]]), share))
+            words = scan_words(pa.array(lines, pa.large_binary()))
+            for line, family, chance, share in find_statements(words, model, threshold, min_template, firsts):
+                row = int(np.searchsorted(firsts, line, side="right")) - 1
+                found.append((row, line - text_starts[row], FAMILIES[family], chance, share))
             taken, *columns = zip(*found, strict=True) if found else ([],) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(taken, pa.int64())), pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.string()),

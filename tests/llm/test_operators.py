@@ -172,3 +172,37 @@ def test_licence_statements(rows, none):
     assert [(r.paragraph, r.family) for r in found] == [(1, "mit")]
     assert licences.find_licences(rows, "text", model).count() == 0
     assert licences.find_licences(none, "text", model).count() == 0
+
+
+# The opening sentences of the standard licence headers, wrapped as in source files.
+HEADERS = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "gpl": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+}
+
+
+@pytest.mark.parametrize("prefix", ["", " * ", "# "])
+def test_wrapped_licence_headers(spark, prefix):
+    parts = [line for header in HEADERS.values() for line in header.split("\n")]
+    model = licences.train_licence_model([PROSE, "ein anderer Satz", "nothing to see here"] * 20 + parts)
+    texts = [(family, "\n".join(prefix + line for line in f"{PROSE}\n\n{header}\n\n{PROSE}".split("\n")))
+             for family, header in HEADERS.items()]
+    found = licences.find_licences(spark.createDataFrame(texts, "name string, text string"), "text", model).collect()
+    assert sorted((r.row.name, r.family, r.paragraph) for r in found) == [(family, family, 2) for family in sorted(HEADERS)]
+
+
+def test_licence_statements_end_with_their_paragraph_and_text(spark):
+    model = licences.train_licence_model([PROSE, "ein anderer Satz", "nothing to see here"] * 20)
+    texts = ["Released under\n\nthe MIT License.", "Released under", "the MIT License.",
+             "Released under the MIT License.\nReleased under the MIT License.\nReleased under the BSD License."]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    found = licences.find_licences(df, "text", model).collect()
+    assert [(r.row.id, r.paragraph, r.family) for r in found] == [(3, 0, "mit"), (3, 1, "mit"), (3, 2, "bsd")]
