@@ -147,14 +147,19 @@ def _undone(match: re.Match, start: int, end: int) -> Iterator[tuple[str, int, i
 
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Spans that only show once disguises are undone and that touch no plain span."""
+    """Spans that only show once disguises are undone.
+
+    One that reaches beyond a plain span is listed too: the plain span is then only
+    a fragment of the whole. One that lies within a plain span of its kind is not.
+    """
     copy = normalise(text)
     if copy is None:
         return []
     found = []
     for kind, start, end in find_plain(copy.text):
         first, last = copy.starts[start], copy.ends[end - 1]
-        if any(copy.undone[start:end]) and all(last <= a or b <= first for _, a, b in plain):
+        disguised = any(copy.undone[start:end]) or last - first > end - start  # invisible characters leave nothing in the copy
+        if disguised and not any(kind == other and a <= first and last <= b for other, a, b in plain):
             found.append((kind, first, last))
     return found
 

@@ -143,6 +143,22 @@ def test_personal_data_in_plain_and_disguised_form(rows, none):
     assert personal_data.find_personal_data(none, "text").count() == 0
 
 
+@pytest.mark.parametrize(("text", "fragment"), [
+    # Invented addresses; the first has a Cyrillic o, the last an invisible space.
+    ("j\u043ehn@mail.com", "hn@mail.com"), ("john (dot) doe@example.com", "doe@example.com"),
+    ("jo@mail.co (dot) uk", "jo@mail.co"), ("jo\u200bhn@mail.com", "hn@mail.com"),
+])
+def test_partly_disguised_addresses_are_found_whole(spark, text, fragment):
+    row = personal_data.find_personal_data(spark.createDataFrame([(f"to {text} now",)], "text string"), "text").first()
+    whole, part = (f"email:{3 + text.index(x)}:{3 + text.index(x) + len(x)}" for x in (text, fragment))
+    assert row.plain == part and sorted(row.spans.split(",")) == sorted([whole, part])
+
+
+def test_disguises_within_a_plain_span_add_nothing():
+    text = "jo@mail.com \u043e"
+    assert personal_data.find_disguised(text, personal_data.find_plain(text)) == []
+
+
 def test_language_by_compression(spark, rows, none, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     held = F.col("doc_id") % 5 == 0
