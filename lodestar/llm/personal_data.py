@@ -71,10 +71,16 @@ def _ordered(spans: list[Span]) -> list[Span]:
 DIGIT_WORDS = {word: str(k) for k, word in enumerate(("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"))}
 _DIGIT = "|".join(DIGIT_WORDS)
 
-#: Cyrillic and Greek letters that look like Latin ones.
+#: Cyrillic and Greek letters that look like Latin ones, also small letters that are shaped like capitals.
 LOOK_ALIKES = str.maketrans(
-    "\u0430\u0435\u043e\u0440\u0441\u0443\u0445\u0456\u0458\u0455\u03bf\u03b1\u03bd",
-    "aeopcyxijsoav")
+    # Cyrillic capitals, then small letters
+    "\u0410\u0412\u0415\u041a\u041c\u041d\u041e\u0420\u0421\u0422\u0423\u0425\u0406\u0408\u0405\u04ae\u0474\u04c0\u050c\u051a\u051c"
+    "\u0430\u0432\u0435\u043a\u043c\u043d\u043e\u0440\u0441\u0442\u0443\u0445\u0456\u0458\u0455\u04af\u0475\u04cf\u0501\u051b\u051d\u04bb\u0433\u043f"
+    # Greek capitals, then small letters
+    "\u0391\u0392\u0395\u0396\u0397\u0399\u039a\u039c\u039d\u039f\u03a1\u03a4\u03a5\u03a7\u03f9\u037f"
+    "\u03b1\u03b9\u03ba\u03bd\u03bf\u03c1\u03c4\u03c5\u03c7\u03b3\u03b7\u03c9\u03f2\u03f3",
+    "ABEKMHOPCTYXIJSYVIGQW" "abekmhopctyxijsyvldqwhrn"
+    "ABEZHIKMNOPTYXCJ" "aikvoptuxynwcj")
 
 _DISGUISE = re.compile(
     r"(?P<at>[\[({<]\s*(?:at|@)\s*[\])}>])"
@@ -83,7 +89,7 @@ _DISGUISE = re.compile(
     r"|(?P<spoken_dot>\bdot\b)"
     rf"|(?P<digits>\b(?:{_DIGIT})(?:[\s-]+(?:dot[\s-]+)?(?:{_DIGIT}))+\b)"
     rf"|(?P<plus>\bplus\b(?=\s+(?:[0-9]|(?:{_DIGIT})\b)))"
-    r"|(?P<alike>[Ͱ-ӿ！-～​-‍․⁠﻿]+)",
+    r"|(?P<alike>[Ͱ-ԯ！-～​-‍․⁠﻿]+)",
     re.IGNORECASE)
 _SPOKEN = re.compile(rf"dot|{_DIGIT}", re.IGNORECASE)
 _SIGNS = {"at": "@", "spoken_at": "@", "dot": ".", "spoken_dot": ".", "plus": "+"}
@@ -141,7 +147,7 @@ def _undone(match: re.Match, start: int, end: int) -> Iterator[tuple[str, int, i
             yield DIGIT_WORDS.get(word[0].lower(), "."), start + word.start(), start + word.end()
     else:
         for place, char in enumerate(match[0], start):
-            for plain in unicodedata.normalize("NFKC", char).translate(LOOK_ALIKES):
+            for plain in unicodedata.normalize("NFKC", char.translate(LOOK_ALIKES)).translate(LOOK_ALIKES):
                 if unicodedata.category(plain) != "Cf":
                     yield plain, place, place + 1
 

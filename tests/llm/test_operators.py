@@ -154,6 +154,26 @@ def test_partly_disguised_addresses_are_found_whole(spark, text, fragment):
     assert row.plain == part and sorted(row.spans.split(",")) == sorted([whole, part])
 
 
+# Every Latin letter with the Cyrillic and Greek ones that look like it.
+LOOK_ALIKE_LETTERS = {
+    "A": "\u0410\u0391", "B": "\u0412\u0392", "C": "\u0421\u03f9", "E": "\u0415\u0395", "G": "\u050c", "H": "\u041d\u0397",
+    "I": "\u0406\u04c0\u0399", "J": "\u0408\u037f", "K": "\u041a\u039a", "M": "\u041c\u039c", "N": "\u039d", "O": "\u041e\u039f",
+    "P": "\u0420\u03a1", "Q": "\u051a", "S": "\u0405", "T": "\u0422\u03a4", "V": "\u0474", "W": "\u051c", "X": "\u0425\u03a7",
+    "Y": "\u0423\u04ae\u03a5", "Z": "\u0396",
+    "a": "\u0430\u03b1", "b": "\u0432", "c": "\u0441\u03f2", "d": "\u0501", "e": "\u0435", "h": "\u043d\u04bb", "i": "\u0456\u03b9",
+    "j": "\u0458\u03f3", "k": "\u043a\u03ba", "l": "\u04cf", "m": "\u043c", "n": "\u043f\u03b7", "o": "\u043e\u03bf", "p": "\u0440\u03c1",
+    "q": "\u051b", "r": "\u0433", "s": "\u0455", "t": "\u0442\u03c4", "u": "\u03c5", "v": "\u0475\u03bd", "w": "\u051d\u03c9",
+    "x": "\u0445\u03c7", "y": "\u0443\u04af\u03b3",
+}
+
+
+@pytest.mark.parametrize(("latin", "other"), [(latin, other) for latin, others in LOOK_ALIKE_LETTERS.items() for other in others])
+def test_look_alike_letters(latin, other):
+    text = f"alice@{other}xample.com"  # an invented address
+    assert personal_data.normalise(text).text == f"alice@{latin}xample.com"
+    assert personal_data.find_disguised(text, personal_data.find_plain(text)) == [("email", 0, len(text))]
+
+
 def test_disguises_within_a_plain_span_add_nothing():
     text = "jo@mail.com \u043e"
     assert personal_data.find_disguised(text, personal_data.find_plain(text)) == []
