@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Bytes scanned at a time; bounds the scratch memory, not the texts.
+#: Bytes scanned at a time; bounds the scratch memory, not the texts or words.
 BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -79,7 +79,11 @@ def scan_words(column: pa.Array) -> Words:
         end = min(at + BLOCK_BYTES, len(data))
         if end < len(data):
             end = _cut(data, rows, at, end)
-        block_hashes, block_places = _scan_block(data[at:end], rows[np.searchsorted(rows, at):np.searchsorted(rows, end)] - at)
+        if end - at > BLOCK_BYTES:
+            first = int(_SPACE[data[at]])
+            block_hashes, block_places = _long_word(data[at + first:end]), np.array([first])
+        else:
+            block_hashes, block_places = _scan_block(data[at:end], rows[np.searchsorted(rows, at):np.searchsorted(rows, end)] - at)
         hashes.append(block_hashes)
         places.append(block_places + at)
         at = end
@@ -89,11 +93,27 @@ def scan_words(column: pa.Array) -> Words:
 
 
 def _cut(data: np.ndarray, rows: np.ndarray, at: int, end: int) -> int:
-    """The last place up to ``end`` where no word is cut; a word longer than a block is cut all the same."""
-    row = rows[np.searchsorted(rows, end, side="right") - 1]
-    spaces = np.flatnonzero(_SPACE[data[max(at, end - 4096):end]])
-    space = max(at, end - 4096) + spaces[-1] if len(spaces) else at
-    return int(max(row, space)) if max(row, space) > at else end
+    """The last place up to ``end`` where no word is cut, or the end of the word that fills the whole block."""
+    later = np.searchsorted(rows, end, side="right")
+    spaces = np.flatnonzero(_SPACE[data[at:end]])
+    last = max(int(rows[later - 1]), at + int(spaces[-1]) if len(spaces) else at)
+    if last > at:
+        return last
+    stop = int(rows[later])
+    for start in range(end, stop, BLOCK_BYTES):
+        spaces = np.flatnonzero(_SPACE[data[start:min(start + BLOCK_BYTES, stop)]])
+        if len(spaces):
+            return start + int(spaces[0])
+    return stop
+
+
+def _long_word(data: np.ndarray) -> np.ndarray:
+    """The hash of one word of any length, summed up block by block."""
+    total = 0
+    for at in range(0, len(data), BLOCK_BYTES):
+        part = data[at:at + BLOCK_BYTES]
+        total += int((_CODES[part] * _POWERS[:len(part)]).sum()) * pow(int(_BASE), at, 1 << 64)
+    return mixed(np.array([total % (1 << 64)], dtype=np.uint64))
 
 
 def _scan_block(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
