@@ -73,7 +73,12 @@ def mixing_passes(tokens: dict, max_repeats: float = 2.0, target_entropy: float
     weights = weights_at(tokens, exponent)
     if budget is None:
         budget = max(n / weights[source] for source, n in tokens.items())
-    return {source: weights[source] * budget / n for source, n in tokens.items()}
+    return {source: _without_rounding(weights[source] * budget / n) for source, n in tokens.items()}
+
+
+def _without_rounding(passes: float) -> float:
+    """The whole number within 1e-9, if there is one: a source meant to be read once must not end just short of it."""
+    return float(round(passes)) if abs(passes - round(passes)) <= 1e-9 else passes
 
 
 def mix_sources(df: DataFrame, source: str, tokens: str, seed: int = 0, block_tokens: int = BLOCK_TOKENS,

@@ -130,6 +130,15 @@ def test_mixing_repeats_small_sources(spark, rows, none):
     assert mixing.mix_sources(none, "lang", "shard").count() == 0
 
 
+def test_the_source_read_once_keeps_its_last_rows(spark):
+    # By rounding, these counts give the largest source a little less than one pass.
+    tokens = {"a": 42, "b": 25, "c": 51}
+    assert mixing.mixing_passes(tokens)["c"] == 1.0
+    df = spark.createDataFrame([(s, 1) for s, n in tokens.items() for _ in range(n)] + [("c", 0)] * 5, "source string, n long")
+    mixed = mixing.mix_sources(df, "source", "n").where("row.source = 'c'")
+    assert mixed.count() == 56
+
+
 def test_personal_data_in_plain_and_disguised_form(rows, none):
     # Invented addresses and numbers.
     plain = "jo@mail.com 1.2.3.4 1.2.3.999, 4111 1111 1111 1111 +49 (30) 1234567"
