@@ -55,7 +55,8 @@ def find_items(df: DataFrame, text: str, items: DataFrame, item_id: str, item_te
     Returns ``key`` (``xxhash64`` of the text), ``item_id``, ``start`` (the
     first word of the best window, from 0) and ``similarity``: shared shingles over all shingles of
     window and item, each counted as often as it occurs. Copies of a text share
-    a key. Null texts and items of fewer than five words match nothing.
+    a key. Null texts and items of fewer than five words match nothing. Of equally
+    similar windows the first is reported. Empty tables give no rows.
     """
     targets = stored(
         with_shingles(items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")), "text")
@@ -65,8 +66,9 @@ def find_items(df: DataFrame, text: str, items: DataFrame, item_id: str, item_te
     if places.count() <= BROADCAST_SHINGLES:
         places = F.broadcast(places)
     texts = df.select(F.xxhash64(text).alias("key"), F.col(text).alias("text")).where("text is not null")
+    # The outer form keeps Spark from adding a filter on the list's size, which would build the shingles twice.
     windows = stored(
-        with_shingles(texts, "text").select("key", F.posexplode("shingles").alias("at", "shingle")).join(places, "shingle")
+        with_shingles(texts, "text").select("key", F.posexplode_outer("shingles").alias("at", "shingle")).join(places, "shingle")
         .select("key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length").distinct(), "windows")
     touched = windows.groupBy("key").agg(F.collect_list(F.struct("start", "length")).alias("windows"))
     if touched.count() <= BROADCAST_SHINGLES // 10:
