@@ -24,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.tables import stored
-from lodestar.llm.wordscan import mixed
+from lodestar.llm.tables import slices, stored
+from lodestar.llm.wordscan import mixed, utf8
 
 PERIOD = 307
 #: Bytes hashed at a time.
 PIECE = 1 << 20
+#: Names that are sent on together.
+SENT_NAMES = 1 << 19
 #: Names that one task compares, about.
-GROUP_NAMES = 2_000_000
+GROUP_NAMES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -60,25 +62,17 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 class Namer:
-    """Names the strings of one length that start at given positions of a text."""
+    """Names the strings of one length that start at given positions of a piece of text."""
 
     def __init__(self, length: int):
         self.length = length
         self._up = _powers(_BASE, PIECE + length)
         self._down = _powers(pow(_BASE, -1, 1 << 64), PIECE + length)
 
-    def __call__(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        names = np.empty(len(starts), dtype=np.uint64)
-        for at in range(0, len(data), PIECE):
-            first, last = np.searchsorted(starts, (at, at + PIECE))
-            if first == last:
-                continue
-            piece = data[at:at + PIECE + self.length - 1]
-            sums = np.zeros(len(piece) + 1, dtype=np.uint64)
-            np.cumsum(_BYTES[piece] * self._up[:len(piece)], out=sums[1:])
-            own = starts[first:last] - at
-            names[first:last] = mixed((sums[own + self.length] - sums[own]) * self._down[own])
-        return names
+    def __call__(self, piece: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(piece) + 1, dtype=np.uint64)
+        np.cumsum(_BYTES[piece] * self._up[:len(piece)], out=sums[1:])
+        return mixed((sums[starts + self.length] - sums[starts]) * self._down[starts])
 
 
 def runs(starts: np.ndarray, length: int) -> np.ndarray:
@@ -89,8 +83,32 @@ def runs(starts: np.ndarray, length: int) -> np.ndarray:
     return np.stack([starts[np.concatenate(([0], breaks))], starts[np.concatenate((breaks - 1, [len(starts) - 1]))] + length], axis=1)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values by byte place, lowest first, so that neighbouring values with equal high bytes compress."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(blob: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(blob, dtype=np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _joined(blobs: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(blobs.to_pylist()), dtype=np.int64)
+    return np.concatenate([_unpacked(blob.as_buffer()) for chunk in blobs.chunks for blob in chunk] or [np.zeros(0, np.int64)])
+
+
+def _sampled_places(candidates: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The positions from ``start`` up to ``end`` whose remainder modulo the period is a candidate."""
+    places = (np.arange(start - start % PERIOD, end, PERIOD)[:, None] + candidates).ravel()
+    return places[(places >= start) & (places < end)]
+
+
+def _places_before(hits: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The positions from ``start`` up to ``end`` that lie up to a period before a hit; hits are sorted."""
+    hits = hits[np.searchsorted(hits, start):np.searchsorted(hits, end + PERIOD)]
+    marks = np.zeros(end - start + 1, dtype=np.int64)
+    np.add.at(marks, np.clip(hits - PERIOD + 1 - start, 0, end - start), 1)
+    np.add.at(marks, np.clip(hits + 1 - start, 0, end - start), -1)
+    return start + np.flatnonzero(np.cumsum(marks[:-1]))
 
 
 def repeated_starts(texts: DataFrame, length: int, candidates: np.ndarray | None, groups: int) -> DataFrame:
@@ -101,69 +119,72 @@ def repeated_starts(texts: DataFrame, length: int, candidates: np.ndarray | None
     remainder are looked at, and otherwise those up to a period before one in
     ``near``. Returns ``key`` and ``starts``, packed 64-bit positions.
 
-    A name that recurs within a batch is settled there and sent on once, so no
-    group receives all occurrences of a common string.
+    Texts are named piece by piece and sent on every ``SENT_NAMES`` names, so a
+    worker's memory depends neither on a text's length nor on how many arrive
+    together. A name that recurs among those is settled there and sent on once, so
+    no group receives all occurrences of a common string.
     """
     settled, first = 2, 1
 
+    def send(pieces: list[tuple]) -> pa.RecordBatch:
+        name, start = (np.concatenate([piece[k] for piece in pieces]) for k in (2, 3))
+        lengths = [len(piece[3]) for piece in pieces]
+        key, copied = (np.repeat(np.array([piece[k] for piece in pieces]), lengths) for k in (0, 1))
+        order = np.argsort(name, kind="stable")
+        again = np.concatenate(([False], name[order][1:] == name[order][:-1]))
+        recurs, leads = np.empty_like(again), np.empty_like(again)
+        recurs[order], leads[order] = again, np.concatenate((again[1:], [False]))
+        state = np.where(recurs, settled, np.where(leads | copied, first, 0))
+        group = np.where(recurs, mixed(key.view(np.uint64)), name) % np.uint64(groups)
+        # A group's names stay in text order, in which keys and positions compress well.
+        order = np.argsort(group, kind="stable")
+        numbers, firsts = np.unique(group[order], return_index=True)
+        parts = np.split(order, firsts[1:])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(numbers.astype(np.int32))] + [pa.array([_packed(x[at]) for at in parts], pa.binary()) for x in (name, key, start)]
+            + [pa.array([state[at].astype(np.uint8).tobytes() for at in parts], pa.binary())],
+            names=["group", "names", "keys", "starts", "states"])
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         namer = Namer(length)
+        pieces, waiting = [], 0
         for batch in batches:
-            names, keys, starts = [], [], []
-            own = batch.column(0).to_pylist()
-            times = Counter(own)
-            copies: dict[int, bool] = {}
-            for key, text, near in zip(own, batch.column(1), batch.column(2), strict=True):
-                if key in copies:
+            keys = batch.column(0).to_pylist()
+            times, done = Counter(keys), set()
+            data, bounds = utf8(batch.column(1))
+            for row, key in enumerate(keys):
+                text = data[bounds[row]:bounds[row + 1]]
+                if key in done or len(text) < length:
                     continue
-                copies[key] = times[key] > 1
-                data = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
-                count = len(data) - length + 1
-                if count <= 0:
-                    continue
-                if candidates is not None:
-                    places = (np.arange(0, count, PERIOD)[:, None] + candidates).ravel()
-                    places = places[places < count]
-                else:
-                    marks = np.zeros(count + 1, dtype=np.int64)
-                    hits = np.unique(np.frombuffer(b"".join(near.as_py()), dtype=np.int64))
-                    np.add.at(marks, np.clip(hits - PERIOD + 1, 0, count), 1)
-                    np.add.at(marks, np.clip(hits + 1, 0, count), -1)
-                    places = np.flatnonzero(np.cumsum(marks[:-1]))
-                names.append(namer(data, places))
-                keys.append(np.full(len(places), key, dtype=np.int64))
-                starts.append(places.astype(np.int64))
-            if not names:
-                continue
-            name, key, start = np.concatenate(names), np.concatenate(keys), np.concatenate(starts)
-            order = np.argsort(name, kind="stable")
-            again = np.concatenate(([False], name[order][1:] == name[order][:-1]))
-            followed = np.concatenate((again[1:], [False]))
-            recurs, leads = np.empty_like(again), np.empty_like(again)
-            recurs[order], leads[order] = again, followed
-            copied = np.isin(key, [k for k, more in copies.items() if more])
-            state = np.where(recurs, settled, np.where(leads | copied, first, 0)).astype(np.int64)
-            group = np.where(recurs, mixed(key.view(np.uint64)), name) % np.uint64(groups)
-            # A group's names stay in text order, in which keys and positions compress well.
-            order = np.argsort(group, kind="stable")
-            bounds = np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
-            parts = [(g, order[a:b]) for g, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([g for g, _ in parts], pa.int32())]
-                + [pa.array([x[at].tobytes() for _, at in parts], pa.binary()) for x in (name, key, start, state)],
-                names=["group", "names", "keys", "starts", "states"])
+                done.add(key)
+                if candidates is None:
+                    hits = np.unique(np.concatenate([_unpacked(blob) for blob in batch.column(2)[row].as_py()]))
+                for at in range(0, len(text) - length + 1, PIECE):
+                    end = min(at + PIECE, len(text) - length + 1)
+                    places = _places_before(hits, at, end) if candidates is None else _sampled_places(candidates, at, end)
+                    if len(places):
+                        pieces.append((key, times[key] > 1, namer(text[at:end + length - 1], places - at), places))
+                        waiting += len(places)
+                    if waiting >= SENT_NAMES:
+                        yield send(pieces)
+                        pieces, waiting = [], 0
+        if pieces:
+            yield send(pieces)
 
     def compare(table: pa.Table) -> pa.Table:
-        name, key, start, state = (_joined(table[c]) for c in ("names", "keys", "starts", "states"))
-        asked = state != settled
-        _, inverse, counts = np.unique(name[asked], return_inverse=True, return_counts=True)
-        found = ~asked
-        found[asked] = (counts[inverse] > 1) | (state[asked] == first)
+        name, key, start = (_joined(table[c]) for c in ("names", "keys", "starts"))
+        state = np.frombuffer(b"".join(table["states"].to_pylist()), dtype=np.uint8)
+        asked = np.flatnonzero(state != settled)
+        order = asked[np.argsort(name[asked], kind="stable")]
+        same = name[order][1:] == name[order][:-1]
+        found = state != 0
+        found[order[1:][same]] = True
+        found[order[:-1][same]] = True
         key, start = key[found], start[found]
         order = np.argsort(key, kind="stable")
         owners, firsts = np.unique(key[order], return_index=True)
         return pa.table({"key": pa.array(owners, pa.int64()),
-                         "starts": pa.array([x.tobytes() for x in np.split(start[order], firsts[1:])][:len(owners)], pa.binary())})
+                         "starts": pa.array([_packed(np.sort(x)) for x in np.split(start[order], firsts[1:])][:len(owners)], pa.binary())})
 
     packed = texts.select("key", "text", "near").mapInArrow(
         emit, "group int, names binary, keys binary, starts binary, states binary")
@@ -176,7 +197,8 @@ def remove_repeats(df: DataFrame, text: str, length: int = 400) -> DataFrame:
     Elsewhere is any other place in any text, the same text included. Strings
     never cross texts and are judged on the input. Returns ``row`` (a struct of
     the input's columns), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
-    removed runs) and ``kept`` (the remaining bytes). A null text counts as empty.
+    removed runs) and ``kept`` (the remaining bytes). A null text counts as empty,
+    and an empty table gives no rows.
     """
     if length <= PERIOD:
         raise ValueError(f"length must be above {PERIOD}")
@@ -196,11 +218,12 @@ def remove_repeats(df: DataFrame, text: str, length: int = 400) -> DataFrame:
         schema = schema.add(name, kind)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1, PIECE)):
             results = []
             for value, starts in zip(batch.column(1), batch.column(2), strict=True):
                 data = (value.as_py() or "").encode()
-                spans = runs(np.unique(np.frombuffer(b"".join(starts.as_py() or []), dtype=np.int64)), length)
+                found = np.concatenate([_unpacked(blob) for blob in starts.as_py() or []] or [np.zeros(0, np.int64)])
+                spans = runs(np.unique(found), length)
                 edges = [0, *spans.ravel().tolist(), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 results.append((len(data), len(data) - len(kept), len(spans), kept))
