@@ -6,10 +6,13 @@ row per document, or one per finding, with the document's id.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import decontamination, jaccard_join, language_id, language_model, licences, mixing, personal_data, quality, repeats, sharding
+from lodestar.llm import (alignment, decontamination, hard_negatives, jaccard_join, language_id, language_model, licences, mixing, personal_data,
+                          quality, repeats, sharding, word_tokens)
 from lodestar.llm.tables import id_remainder, read_documents
 from lodestar.sources.tables import table_path
 
@@ -103,3 +106,43 @@ def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.with_shards(documents, "doc_id", 8).select(
         "row.doc_id", "row.size", "row.text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard",
     )
+
+
+def _tokenizer_file(name: str, folder: str | None) -> bytes:
+    """A file of the tokenizer folder, which the environment variable TOKENIZER_DIR names by default."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def token_alignment_job(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut each document, and how common its token pairs are."""
+    aligned = alignment.align_texts(
+        read_documents(spark, folder).select("doc_id", "text"), "text",
+        _tokenizer_file("byte_bpe_50k.json", tokenizers).decode(), _tokenizer_file("piece_bpe_32k.model", tokenizers))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    columns = aligned.select("row.doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), digest.alias("groups_sha256"), "links")
+    return alignment.with_link_counts(columns, "links").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def word_tokens_job(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's tokens in a vocabulary of lower-case words, and of the text decoded from them."""
+    tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizers).decode()
+    encoded = word_tokens.encode_texts(read_documents(spark, folder).select("doc_id", "text"), "text", tokenizer)
+    decoded = word_tokens.decode_ids(encoded.select("row.doc_id", "ids"), "ids", tokenizer)
+    return decoded.select(
+        "row.doc_id", F.size("row.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("row.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def hard_negatives_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding.
+
+    The labels of every seventh row are moved on by one, so that close rows of
+    different labels exist.
+    """
+    vectors = spark.read.parquet(table_path(folder, "embeddings"))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_negatives(
+        vectors.withColumn("label", moved), "vec_id", "embedding", "label", F.col("vec_id") % 50 == 0)

@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.tables import slices, stored
+from lodestar.llm.arrays import slices
+from lodestar.llm.tables import stored
 from lodestar.llm.wordscan import mixed, utf8
 
 PERIOD = 307

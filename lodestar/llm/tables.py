@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,20 +25,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(batch: pa.RecordBatch, text: int, limit: int) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``limit`` bytes of column ``text``, and of one row at least.
-
-    A worker that handles and yields one part at a time needs memory for the
-    longest text, not for all texts that arrive together.
-    """
-    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    part = (np.cumsum(sizes) - sizes) // limit
-    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
-    for start, end in zip(bounds, bounds[1:], strict=False):
-        if end > start:
-            yield batch.slice(start, end - start)
-
-
 def id_remainder(doc_id: str, modulus: int) -> Column:
     """crc32 of the id's text modulo ``modulus``; a null id counts as empty text."""
     text = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
