@@ -20,6 +20,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -28,8 +29,8 @@ from tokenizers import Tokenizer
 from lodestar.llm.arrays import concatenated, slices
 
 #: Bytes of text encoded at a time.
-SLICE_BYTES = 1 << 22
-#: Encoded strings that a task remembers for its next batches, at most.
+SLICE_BYTES = 1 << 21
+#: Encoded strings that a task remembers for its next batches, about.
 REMEMBERED = 200_000
 
 
@@ -75,40 +76,46 @@ class PrefixEncoder:
             else:
                 b, before = start, rank_b + 1
 
-    def _last_token(self, word: str, end: int, tokens: dict[str, int], path: list[int]) -> tuple[int, int]:
-        """The last token, with its length, of the encoding of ``word[:end]``; exactly one fits."""
-        for start in range(max(0, end - self._longest), end):
-            token = tokens.get(word[start:end])
-            if token is None:
-                continue
-            if start:
-                pair = (path[start], token)
-                if pair not in self._apart:
-                    self._apart[pair] = self._stay_apart(*pair)
-                if not self._apart[pair]:
-                    continue
-            return token, end - start
-        raise ValueError(f"the vocabulary has no symbol for {word[end - 1]!r}")
-
-    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
+    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
         """Each word with its tokens, in sorted order."""
-        path, lengths, previous = [-1], [0], ""
+        # For each length of prefix on the current path: the last token and where it starts.
+        path, starts, previous = [-1], [0], ""
+        apart = self._apart
         for word in sorted(words):
-            shared, most = 0, min(len(previous), len(word)) - 1
+            size = len(word)
+            shared, most = 0, min(len(previous), size) - 1
             while shared < most and word[shared] == previous[shared]:
                 shared += 1
             # The last symbol of a word carries the end mark, so it is no inner node.
-            del path[shared + 1:], lengths[shared + 1:]
-            for end in range(shared + 1, len(word)):
-                token, length = self._last_token(word, end, self._inner, path)
+            del path[shared + 1:], starts[shared + 1:]
+            tokens = self._inner
+            for end in range(shared + 1, size + 1):
+                if end == size:
+                    tokens = self._final
+                # Exactly one token that ends here stays apart from the prefix before it.
+                for start in range(max(0, end - self._longest), end):
+                    token = tokens.get(word[start:end])
+                    if token is None:
+                        continue
+                    if not start:
+                        break
+                    pair = (path[start], token)
+                    fits = apart.get(pair)
+                    if fits is None:
+                        fits = apart[pair] = self._stay_apart(*pair)
+                    if fits:
+                        break
+                else:
+                    raise ValueError(f"the vocabulary has no symbol for {word[end - 1]!r}")
                 path.append(token)
-                lengths.append(length)
-            token, length = self._last_token(word, len(word), self._final, path)
-            tokens, at = [token], len(word) - length
+                starts.append(start)
+            found, at = [], size
             while at:
-                tokens.append(path[at])
-                at -= lengths[at]
-            yield word, tokens[::-1]
+                found.append(path[at])
+                at = starts[at]
+            yield word, tuple(found[::-1])
+            path.pop()
+            starts.pop()
             previous = word
 
 
@@ -121,12 +128,14 @@ class StringEncoder:
         self._words = PrefixEncoder(spec["model"])
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._split = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")") if self._special else None
+        #: Finds the words of plain strings, whose symbols are the characters themselves.
+        self._pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._known: dict[str, tuple[int, ...]] = {}
 
     def _words_of(self, string: str) -> list[str | int]:
         """The words in a string as the tokenizer's symbols, and special tokens by number."""
-        if string.isascii() and string.isalpha():
-            return [string.lower()]
+        if string.isascii() and string.isprintable() and not (self._split and self._split.search(string)):
+            return self._pattern.findall(string.lower())
         found: list[str | int] = []
         for part in self._split.split(string) if self._split else [string]:
             if part in self._special:
@@ -137,13 +146,16 @@ class StringEncoder:
         return found
 
     def __call__(self, strings: list[str]) -> list[tuple[int, ...]]:
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
         new = {string: self._words_of(string) for string in strings if string not in self._known}
         tokens = dict(self._words.encode({word for words in new.values() for word in words if isinstance(word, str)}))
         for string, words in new.items():
-            self._known[string] = tuple(chain.from_iterable(tokens[word] if isinstance(word, str) else (word,) for word in words))
-        return [self._known[string] for string in strings]
+            parts = [tokens[word] if isinstance(word, str) else (word,) for word in words]
+            self._known[string] = parts[0] if len(parts) == 1 else tuple(chain.from_iterable(parts))
+        found = [self._known[string] for string in strings]
+        if len(self._known) > REMEMBERED:
+            # Common strings are in every batch, so they stay.
+            self._known = dict(zip(strings, found, strict=True))
+        return found
 
 
 def encode_texts(df: DataFrame, text: str, tokenizer: str) -> DataFrame:
