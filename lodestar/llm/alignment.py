@@ -133,9 +133,10 @@ def align_texts(df: DataFrame, text: str, byte_level: str, pieces: bytes) -> Dat
                 [tokens.ids for tokens in first.encode_batch_fast([" " + t if t else "" for t in texts], add_special_tokens=False)],
                 [ids if t else [] for t, ids in zip(texts, second.encode(texts, num_threads=1), strict=True)],
             ]
-            wanted = [(" " + t).encode() if t else b"" for t in texts]
-            spelt = [x == y == t for x, y, t in zip(*(Tokens(*side).texts() for side in zip(both, tables, strict=True)), wanted, strict=True)]
-            a, b = (Tokens([ids if good else [] for ids, good in zip(lists, spelt, strict=True)], table) for lists, table in zip(both, tables, strict=True))
+            a, b = (Tokens(*side) for side in zip(both, tables, strict=True))
+            spelt = [x == y == ((" " + t).encode() if t else b"") for t, x, y in zip(texts, a.texts(), b.texts(), strict=True)]
+            if not all(spelt):
+                a, b = (Tokens([ids if good else [] for ids, good in zip(lists, spelt, strict=True)], table) for lists, table in zip(both, tables, strict=True))
             in_a, in_b = common_ends(a.ends(), b.ends())
 
             # A group's ids of the first tokenizer are written before those of the second.
