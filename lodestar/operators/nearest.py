@@ -7,17 +7,14 @@ cells of 3-D unit vectors:
   All points within straight-line (chord) distance ``h`` of a point lie in
   the 27 cells around its own, so joining each left point's 27 neighbour
   cells to the right side's cells finds every right point within ``h``.
-* For the k nearest, the cell size adapts to local density. Cells come in
-  levels, ``h = 2 * 4**-level``, from one cell holding the whole sphere
-  down to about a centimetre. The right points are counted per cell at
-  every level, and each left location starts at the finest level where its
-  own cell holds at least ``k`` of them, or, on the five coarsest levels,
-  its 27-cell neighbourhood does. Those points all lie within
-  ``2 sqrt(3) h`` of the location, so if the first search does not settle
-  the location (its k-th best candidate within ``h``), the next coarser
-  level (``4 h``) does. A location therefore costs at most two rounds, and
-  a dense region gets small cells, so candidates follow local density
-  rather than the mean density of the whole sphere.
+* For the k nearest, cells come in levels, ``h = 2 * 4**-level``, from a few
+  cells that hold the whole sphere down to about a centimetre, with the number of right
+  points in each. A location starts from the 27 cells around it at a level
+  where they are certain to hold its ``k`` nearest points, and then searches
+  best first: cells that lie further away than ``k`` points surely do are
+  ruled out, and those that are left and still hold many points are
+  replaced by their parts. Points are read only once few are left, so a
+  location outside a dense area meets its rim and not all of it.
 * Identical locations are searched once: the left side is reduced to its
   distinct locations and the right side to the ``k`` smallest ids per
   location, so a location repeated by a third of all rows costs one search.
@@ -30,6 +27,8 @@ answer is defined; the chord only decides which cells to look at.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,9 +69,9 @@ def _level_size(level: Column) -> Column:
     return F.lit(2.0) / F.pow(F.lit(4.0), level.cast("double"))
 
 
-def _level_cells(df: DataFrame, prefix: str) -> DataFrame:
+def _level_cells(df: DataFrame, prefix: str, levels: Iterable[int] = range(LEVELS)) -> DataFrame:
     """``df`` once per level, with ``level`` and its cell at that level."""
-    every = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"))
+    every = df.select("*", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("level"))
     h = _level_size(F.col("level"))
     return every.select(
         "*",
@@ -124,27 +123,45 @@ def _start_levels(locations: DataFrame, cell_counts: DataFrame, k: int) -> DataF
         "lon", "lat", "x", "y", "z", F.coalesce(F.col("start"), F.lit(0)).alias("level"))
 
 
-def _level_candidates(pending: DataFrame, right_levels: DataFrame) -> DataFrame:
-    """(lon, lat, level, rid, chord, distance_m) for right points in the 27
-    cells around each pending location at the location's level."""
-    offsets = _neighbour_offsets()
+def _rule_out(frontier: DataFrame, k: int) -> DataFrame:
+    """The cells of each location that may hold one of its ``k`` nearest points."""
     h = _level_size(F.col("level"))
-    probes = pending.select(
-        "lon", "lat", "x", "y", "z", "level",
-        F.floor(F.col("x") / h).alias("cx"), F.floor(F.col("y") / h).alias("cy"), F.floor(F.col("z") / h).alias("cz"),
-    ).select("*", F.inline(offsets)).select(
-        "lon", "lat", "x", "y", "z", "level",
-        (F.col("cx") + F.col("dx")).alias("rcx"),
-        (F.col("cy") + F.col("dy")).alias("rcy"),
-        (F.col("cz") + F.col("dz")).alias("rcz"),
-    )
-    joined = probes.join(right_levels, ["level", "rcx", "rcy", "rcz"])
-    chord = F.sqrt(F.pow(F.col("x") - F.col("rx"), 2) + F.pow(F.col("y") - F.col("ry"), 2)
-                   + F.pow(F.col("z") - F.col("rz"), 2))
-    return joined.select(
-        "lon", "lat", "level", "rid", chord.alias("chord"),
-        haversine_m(F.col("lon"), F.col("lat"), F.col("rlon"), F.col("rlat")).alias("distance_m"),
-    )
+    near, far = [], []
+    for c in "xyz":
+        low, high = F.col(f"rc{c}") * h, (F.col(f"rc{c}") + 1) * h
+        near.append(F.greatest(low - F.col(c), F.col(c) - high, F.lit(0.0)))
+        far.append(F.greatest(F.abs(F.col(c) - low), F.abs(F.col(c) - high)))
+    bounded = frontier.select("*", sum(d * d for d in near).alias("__near"), sum(d * d for d in far).alias("__far"))
+    by_far = Window.partitionBy("lon", "lat").orderBy("__far").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy("lon", "lat")
+    reached = F.when(F.sum("n").over(by_far) >= k, F.col("__far"))
+    return (bounded.withColumn("__reached", reached).withColumn("__limit", F.min("__reached").over(everything))
+            .where(F.coalesce(F.col("__near") <= F.col("__limit") * (1 + 1e-9) + 1e-18, F.lit(True))).select(*frontier.columns))
+
+
+def search_cells(locations: DataFrame, cell_counts: DataFrame, k: int) -> DataFrame:
+    """(lon, lat, x, y, z, level, rcx, rcy, rcz, n): for every location, cells of any
+    level that hold its ``k`` nearest right points, few points or one place each.
+
+    ``cell_counts`` holds the number of right points per level and cell. The
+    cells of a location shrink by a factor of four a round, so the number of
+    rounds grows with the logarithm of the points in a dense area.
+    """
+    cell = ["level", "rcx", "rcy", "rcz"]
+    start = _start_levels(locations, cell_counts, k).withColumn("level", F.greatest(F.col("level") - 1, F.lit(0)))
+    h = _level_size(F.col("level"))
+    around = start.select("*", F.inline(_neighbour_offsets())).select(
+        "lon", "lat", "x", "y", "z", "level", *[(F.floor(F.col(c) / h) + F.col(f"d{c}")).alias(f"rc{c}") for c in "xyz"])
+    frontier = _rule_out(around.join(cell_counts, cell), k).checkpoint(eager=True)
+    parts = cell_counts.select(
+        (F.col("level") - 1).alias("level"), *[F.floor(F.col(c) / 4).alias(c) for c in cell[1:]],
+        *[F.col(c).alias(f"part_{c}") for c in cell[1:]], F.col("n").alias("part_n"))
+    full = (F.col("n") > 4 * k) & (F.col("level") < LEVELS - 1)
+    while frontier.where(full).take(1):
+        divided = frontier.where(full).drop("n").join(parts, cell).select(
+            "lon", "lat", "x", "y", "z", (F.col("level") + 1).alias("level"), *[F.col(f"part_{c}").alias(c) for c in [*cell[1:], "n"]])
+        frontier = _rule_out(frontier.where(~full).unionByName(divided), k).checkpoint(eager=True)
+    return frontier
 
 
 def knn_locations(left_points: DataFrame, right_points: DataFrame, k: int = 1) -> DataFrame:
@@ -155,40 +172,17 @@ def knn_locations(left_points: DataFrame, right_points: DataFrame, k: int = 1) -
     lat``. All coordinates must be valid. Locations with no right point at
     all give no rows.
     """
-    spark = left_points.sparkSession
-    ensure_checkpoint_dir(spark)
-    right_levels = _level_cells(_prepare_right(right_points, k), "r").checkpoint(eager=True)
-    cell_counts = right_levels.groupBy("level", "rcx", "rcy", "rcz").agg(F.count(F.lit(1)).alias("n"))
-    locations = _with_vector(left_points.select("lon", "lat").distinct())
-    pending = _start_levels(locations, cell_counts, k).checkpoint(eager=True)
-    settled: list[DataFrame] = []
-    rank_w = Window.partitionBy("lon", "lat").orderBy(F.col("distance_m"), F.col("rid"))
-    # At most two rounds are needed (see the module notes); the bound on the
-    # loop only guards against a broken invariant.
-    for _ in range(LEVELS + 1):
-        if not pending.take(1):
-            break
-        top = (_level_candidates(pending, right_levels)
-               .withColumn("rank", F.row_number().over(rank_w))
-               .where(F.col("rank") <= k))
-        stats = top.groupBy("lon", "lat", "level").agg(
-            F.count(F.lit(1)).alias("found"), F.max("chord").alias("kth_chord"))
-        done = stats.where(
-            (F.col("level") == 0)
-            | ((F.col("found") >= k) & (F.col("kth_chord") <= _level_size(F.col("level")) * (1 - 1e-9))))
-        result = top.join(done.select("lon", "lat"), ["lon", "lat"], "left_semi").select(
-            "lon", "lat", F.col("rank").cast("int").alias("rank"), "rid", "distance_m").checkpoint(eager=True)
-        settled.append(result)
-        pending = (pending.join(done.select("lon", "lat"), ["lon", "lat"], "left_anti")
-                   .withColumn("level", F.greatest(F.col("level") - 1, F.lit(0)))
-                   .checkpoint(eager=True))
-    if not settled:
-        return spark.createDataFrame(
-            [], "lon double, lat double, rank int, rid bigint, distance_m double")
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+    ensure_checkpoint_dir(left_points.sparkSession)
+    right = _prepare_right(right_points, k).checkpoint(eager=True)
+    cell_counts = _level_cells(right, "r").groupBy("level", "rcx", "rcy", "rcz").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    cells = search_cells(_with_vector(left_points.select("lon", "lat").distinct()), cell_counts, k)
+    levels = [row.level for row in cells.select("level").distinct().collect()]
+    placed = _level_cells(right, "r", levels)
+    distance = haversine_m(F.col("lon"), F.col("lat"), F.col("rlon"), F.col("rlat"))
+    order = Window.partitionBy("lon", "lat").orderBy("distance_m", "rid")
+    return (cells.join(placed, ["level", "rcx", "rcy", "rcz"]).select("lon", "lat", "rid", distance.alias("distance_m"))
+            .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+            .select("lon", "lat", "rank", "rid", "distance_m"))
 
 
 def knn_join(left: DataFrame, left_id: str, right_points: DataFrame, k: int = 1) -> DataFrame:

@@ -10,10 +10,19 @@ ring: whether the pole itself is inside.
 
 No ring is gathered into one row for the test. Vertices get consecutive
 positions from a range-partitioned sort, and an edge is the equi-join of a
-vertex with the next position (plus the closing edge). The globe is cut into
-strips of longitude, finer for rings with shorter edges. Every edge becomes one
-row per strip that it spans, and a point meets only the edges of its own strip.
-Identical point locations are tested once and joined back afterwards.
+vertex with the next position (plus the closing edge). Identical point
+locations are tested once and joined back afterwards.
+
+Seen from the middle of the ring, great circles are straight lines (the
+gnomonic projection), so a ring that stays within ``MAX_REACH`` of its middle is
+tested in a plane. A grid is laid over it, and each cell knows whether its lower
+left corner is inside. A point needs only the edges of its own cell: it is
+inside as its corner is, unless the way there meets an odd number of them. So a
+ring that crosses itself all over, as one through sites in record order does,
+costs a point no more than a tidy one.
+
+Wider rings are tested on the sphere itself. The globe is cut into strips of
+longitude, and a point meets the edges of its own strip.
 
 :func:`build_rings` still returns a ring as one row, since that row is the
 answer when the ring itself is asked for.
@@ -21,7 +30,9 @@ answer when the ring itself is asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.geo import in_range, unit_vector
@@ -30,6 +41,11 @@ from lodestar.session import ensure_checkpoint_dir
 
 #: Level ``k`` cuts the globe into ``4 ** k`` strips; the finest is about 2 m wide.
 MAX_LEVEL = 12
+#: Rings are tested in a plane if no vertex is further than this from their middle, in degrees.
+MAX_REACH = 75.0
+#: Cells on a side of a ring's grid: as many as edges, but at most this often the root of the number of points. More
+#: would cost more rows for the edges than they save for the points.
+CELLS_PER_ROOT = 8
 
 
 def build_rings(points: DataFrame, group_cols: tuple[str, ...] = (), order_col: str = "seq") -> DataFrame:
@@ -145,8 +161,135 @@ def strip_edges(edges: DataFrame, edges_per_strip: float) -> DataFrame:
         *edges.columns, "level", F.explode(F.array_distinct(F.transform(spanned, lambda k: F.pmod(k, count)))).alias("strip"))
 
 
+def _dot(a: str, b: str) -> Column:
+    return sum(F.col(f"{a}{c}") * F.col(f"{b}{c}") for c in "xyz")
+
+
+def ring_frames(vertices: DataFrame) -> DataFrame:
+    """One small row per ring: its ``first`` and ``last`` position, ``n_edges``, the unit
+    vectors ``m`` to its middle, ``e`` and ``n`` across, and ``reach``, the
+    cosine of the angle to its furthest vertex."""
+    sums = vertices.groupBy("__ring").agg(
+        F.min("pos").alias("first"), F.max("pos").alias("last"), F.count(F.lit(1)).alias("n_edges"), *[F.sum(c).alias(c) for c in "xyz"])
+    size = F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z"))
+    middle = sums.select("__ring", "first", "last", "n_edges", "x", "y", "z", *[F.try_divide(F.col(c), size).alias(f"m{c}") for c in "xyz"])
+    # Any direction that is not close to the middle's own will do for the first one across.
+    flat = F.abs(F.col("mz")) < 0.9
+    ex, ey, ez = F.when(flat, -F.col("my")).otherwise(0.0), F.when(flat, F.col("mx")).otherwise(-F.col("mz")), F.when(flat, 0.0).otherwise(F.col("my"))
+    across = middle.withColumn("s", F.sqrt(ex * ex + ey * ey + ez * ez)).select(
+        "*", (ex / F.col("s")).alias("ex"), (ey / F.col("s")).alias("ey"), (ez / F.col("s")).alias("ez"))
+    turned = across.select(
+        *[c for c in across.columns if c != "s"],
+        *[(F.col(f"m{i}") * F.col(f"e{j}") - F.col(f"m{j}") * F.col(f"e{i}")).alias(f"n{k}") for i, j, k in ("yzx", "zxy", "xyz")])
+    # Stored, since sums may round differently when computed again.
+    frames = turned.checkpoint(eager=True)
+    reach = vertices.join(frames.select("__ring", "mx", "my", "mz"), "__ring").groupBy("__ring").agg(
+        F.coalesce(F.min(_dot("", "m")), F.lit(-1.0)).alias("reach"))
+    return frames.join(reach, "__ring").checkpoint(eager=True)
+
+
+def _projected(df: DataFrame) -> DataFrame:
+    """Add ``u, v``: where ``x, y, z`` appears in the plane of the ring's frame in the same row."""
+    depth = _dot("", "m")
+    return df.withColumn("u", _dot("", "e") / depth).withColumn("v", _dot("", "n") / depth)
+
+
+def ring_candidates(located: DataFrame, frames: DataFrame) -> DataFrame:
+    """(lon, lat, x, y, z, ring frame) for the points in the cubes around each ring.
+
+    A ring is listed in the 27 cubes around its middle, at the finest level where
+    they hold all of it, and a point in its own cube at every level in use.
+    """
+    chord = F.sqrt(F.greatest(2.0 - 2.0 * F.col("reach"), F.lit(1e-18)))
+    level = F.least(F.greatest(F.floor(F.log2(2.0 / chord) / 2), F.lit(0)), F.lit(MAX_LEVEL)).cast("int")
+    near = F.array(*[F.struct(*[F.lit(d).alias(f"d{c}") for c, d in zip("xyz", (i, j, k), strict=True)])
+                     for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
+
+    def cube(prefix: str, shift: str | None) -> list[Column]:
+        size = 2.0 / F.pow(F.lit(4.0), F.col("level"))
+        return [(F.floor(F.col(f"{prefix}{c}") / size) + (F.col(f"{shift}{c}") if shift else 0)).alias(f"c{c}") for c in "xyz"]
+
+    listed = frames.withColumn("level", level)
+    levels = [row.level for row in listed.select("level").distinct().collect()]
+    listed = listed.select("*", F.inline(near)).select(*frames.drop("x", "y", "z").columns, "level", *cube("m", "d"))
+    placed = located.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).select("*", *cube("", None))
+    return placed.join(listed, ["level", "cx", "cy", "cz"]).where(_dot("", "m") >= F.col("reach") - 1e-9).drop("level", "cx", "cy", "cz")
+
+
+def _inside_in_plane(located: DataFrame, vertices: DataFrame, frames: DataFrame) -> DataFrame:
+    """(lon, lat, __ring) for the points inside rings of limited reach, by a grid per ring."""
+    corner = _projected(vertices.join(frames.drop("x", "y", "z", "first", "last", "n_edges", "reach"), "__ring")).select("__ring", "pos", "u", "v")
+    ends = corner.select("__ring", (F.col("pos") - 1).alias("pos"), F.col("u").alias("u2"), F.col("v").alias("v2"))
+    closing = corner.withColumnRenamed("pos", "first").join(frames.select("__ring", "first", "last"), ["__ring", "first"])
+    ends = ends.unionByName(closing.select("__ring", F.col("last").alias("pos"), F.col("u").alias("u2"), F.col("v").alias("v2")))
+    edges = corner.join(ends, ["__ring", "pos"]).select("__ring", F.col("u").alias("u1"), F.col("v").alias("v1"), "u2", "v2").checkpoint(eager=True)
+
+    # A margin keeps the grid's lines off the outermost vertices.
+    boxes = edges.groupBy("__ring").agg(
+        F.min("u1").alias("u0"), F.min("v1").alias("v0"), (F.max("u1") - F.min("u1")).alias("du"), (F.max("v1") - F.min("v1")).alias("dv"))
+    boxes = boxes.select("__ring", *[(F.col(f"{c}0") - F.col(f"d{c}") * 0.0137 - 1e-12).alias(f"{c}0") for c in "uv"],
+                         *[(F.col(f"d{c}") * 1.0291 + 3e-12).alias(f"d{c}") for c in "uv"])
+    within = (F.col("u") > F.col("u0")) & (F.col("u") < F.col("u0") + F.col("du")) & (F.col("v") > F.col("v0")) & (F.col("v") < F.col("v0") + F.col("dv"))
+    met = _projected(ring_candidates(located, frames)).select("__ring", "lon", "lat", "u", "v", "n_edges").join(boxes, "__ring").where(within).checkpoint(eager=True)
+    sides = F.least(F.max("n_edges"), F.ceil(CELLS_PER_ROOT * F.sqrt(F.count(F.lit(1)))))
+    grids = met.groupBy("__ring", "u0", "v0", "du", "dv").agg(sides.alias("cells")).select(
+        "__ring", "u0", "v0", "cells", (F.col("du") / F.col("cells")).alias("w"), (F.col("dv") / F.col("cells")).alias("h"))
+
+    def cell(value: Column, start: str, size: str) -> Column:
+        return F.least(F.greatest(F.floor((value - F.col(start)) / F.col(size)), F.lit(0)), F.col("cells") - 1)
+
+    def height(at: Column) -> Column:
+        """Where the edge of the same row stands at ``u = at``."""
+        share = F.try_divide(at - F.col("u1"), F.col("u2") - F.col("u1"))
+        return F.col("v1") + (F.col("v2") - F.col("v1")) * F.least(F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
+
+    placed = met.select("__ring", "lon", "lat", "u", "v").join(grids, "__ring").select(
+        "__ring", "lon", "lat", "u", "v", cell(F.col("u"), "u0", "w").alias("column"), cell(F.col("v"), "v0", "h").alias("row"))
+    columns = edges.join(grids, "__ring").withColumn("column", F.explode(F.sequence(
+        cell(F.least("u1", "u2"), "u0", "w"), cell(F.greatest("u1", "u2"), "u0", "w"))))
+    left = F.col("u0") + F.col("column") * F.col("w")
+
+    # Edges over a column's left border, by the row in which they pass it.
+    passed = columns.where((F.col("u1") > left) != (F.col("u2") > left)).groupBy(
+        "__ring", "column", cell(height(left), "v0", "h").alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    asked = placed.select("__ring", "column", "row").distinct().withColumn("n", F.lit(None).cast("long"))
+    above = Window.partitionBy("__ring", "column").orderBy(F.desc("row")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    corners = passed.unionByName(asked).withColumn("over", F.coalesce(F.sum("n").over(above), F.lit(0))).where("n is null").drop("n")
+
+    # An edge is listed in the cells that it may touch; a little too many do no harm.
+    at_left, at_right, hair = height(left), height(left + F.col("w")), F.col("h") * 1e-6
+    touched = columns.withColumn("row", F.explode(F.sequence(
+        cell(F.least(at_left, at_right) - hair, "v0", "h"), cell(F.greatest(at_left, at_right) + hair, "v0", "h")))).select(
+        "__ring", "column", "row", "u1", "v1", "u2", "v2", left.alias("left"), (F.col("v0") + F.col("row") * F.col("h")).alias("low"))
+    upright = ((F.col("u1") > F.col("u")) != (F.col("u2") > F.col("u"))) & height(F.col("u")).between(F.col("low"), F.col("v"))
+    share = (F.col("low") - F.col("v1")) / F.nullif(F.col("v2") - F.col("v1"), F.lit(0.0))
+    level = ((F.col("v1") > F.col("low")) != (F.col("v2") > F.col("low"))) & (
+        F.col("u1") + (F.col("u2") - F.col("u1")) * share).between(F.col("left"), F.col("u"))
+    # The way to the corner leads down to the cell's lower border and then left.
+    crossed = F.when(F.coalesce(upright, F.lit(False)), 1).otherwise(0) + F.when(F.coalesce(level, F.lit(False)), 1).otherwise(0)
+    on_the_way = placed.join(touched, ["__ring", "column", "row"]).groupBy("__ring", "lon", "lat").agg(F.sum(crossed).alias("met"))
+    return placed.join(corners, ["__ring", "column", "row"]).join(on_the_way, ["__ring", "lon", "lat"], "left").where(
+        (F.col("over") + F.coalesce("met", F.lit(0))) % 2 == 1).select("lon", "lat", "__ring")
+
+
+def _inside_on_sphere(located: DataFrame, vertices: DataFrame, frames: DataFrame, edges_per_strip: float) -> DataFrame:
+    """(lon, lat, __ring) for the points inside rings of any reach, by strips of longitude."""
+    edges = ring_edges(vertices, frames.select("__ring", "first", "last")).checkpoint(eager=True)
+    far_lon = F.degrees(F.atan2(-F.col("y"), -F.col("x")))
+    far_lat = F.degrees(F.atan2(-F.col("z"), F.hypot("x", "y")))
+    poles = edges.join(frames.select("__ring", far_lon.alias("lon"), far_lat.alias("lat")), "__ring").groupBy("__ring").agg(
+        F.sum(_meets(F.col("lon"), F.col("lat"))).alias("from_pole"))
+    strips = strip_edges(edges, edges_per_strip).checkpoint(eager=True)
+    levels = [row.level for row in strips.select("level").distinct().collect()]
+    placed = located.select("lon", "lat", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("level"))
+    placed = placed.withColumn("strip", F.pmod(_strip(F.col("lon"), F.col("level")), F.pow(F.lit(4.0), F.col("level")).cast("long")))
+    met = placed.join(strips, ["level", "strip"]).groupBy("lon", "lat", "__ring").agg(
+        F.sum(_meets(F.col("lon"), F.col("lat"))).alias("to_pole"))
+    return met.join(poles, "__ring").where((F.col("to_pole") + F.col("from_pole")) % 2 == 1).select("lon", "lat", "__ring")
+
+
 def points_in_ordered_rings(points: DataFrame, ring_points: DataFrame, ring_key: tuple[str, ...] = (),
-                            order_col: str = "seq", edges_per_strip: float = 1.0) -> DataFrame:
+                            order_col: str = "seq", edges_per_strip: float = 1.0, max_reach: float = MAX_REACH) -> DataFrame:
     """Pairs of a point (columns of ``points``, with ``lon, lat``) and a ring
     (``ring_key`` columns) such that the point lies inside the ring, where
     each ``ring_key`` group of ``ring_points`` (``lon, lat, order_col``) is a
@@ -157,24 +300,15 @@ def points_in_ordered_rings(points: DataFrame, ring_points: DataFrame, ring_key:
     """
     ensure_checkpoint_dir(points.sparkSession)
     vertices = ring_vertices(ring_points, ring_key, order_col)
-    rings = vertices.groupBy("__ring").agg(
-        F.min("pos").alias("first"), F.max("pos").alias("last"), *[F.sum(c).alias(c) for c in "xyz"])
-    # One small row per ring. Stored, since sums may round differently when computed again.
-    rings = rings.checkpoint(eager=True)
-    edges = ring_edges(vertices, rings.select("__ring", "first", "last")).checkpoint(eager=True)
-    far_lon = F.degrees(F.atan2(-F.col("y"), -F.col("x")))
-    far_lat = F.degrees(F.atan2(-F.col("z"), F.hypot("x", "y")))
-    poles = edges.join(rings.select("__ring", far_lon.alias("lon"), far_lat.alias("lat")), "__ring").groupBy("__ring").agg(
-        F.sum(_meets(F.col("lon"), F.col("lat"))).alias("from_pole"))
-
-    strips = strip_edges(edges, edges_per_strip).checkpoint(eager=True)
-    levels = [row.level for row in strips.select("level").distinct().collect()]
+    frames = ring_frames(vertices)
     located = points.select("lon", "lat").where(in_range(F.col("lon"), F.col("lat"))).distinct()
-    placed = located.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
-    placed = placed.withColumn("strip", F.pmod(_strip(F.col("lon"), F.col("level")), F.pow(F.lit(4.0), F.col("level")).cast("long")))
-    met = placed.join(strips, ["level", "strip"]).groupBy("lon", "lat", "__ring").agg(
-        F.sum(_meets(F.col("lon"), F.col("lat"))).alias("to_pole"))
-    inside = met.join(poles, "__ring").where((F.col("to_pole") + F.col("from_pole")) % 2 == 1)
+    x, y, z = unit_vector(F.col("lon"), F.col("lat"))
+    located = located.select("lon", "lat", x.alias("x"), y.alias("y"), z.alias("z"))
+    narrow = F.col("reach") >= math.cos(math.radians(max_reach))
+    inside = _inside_in_plane(located, vertices, frames.where(narrow))
+    wide = frames.where(~narrow)
+    if wide.take(1):
+        inside = inside.unionByName(_inside_on_sphere(located, vertices.join(wide.select("__ring"), "__ring", "left_semi"), wide, edges_per_strip))
     if ring_key:
         keys = ring_points.select(_ring_id(ring_key).alias("__ring"), *ring_key).dropDuplicates(["__ring"])
         keyed = inside.join(keys, "__ring").select("lon", "lat", *ring_key)
@@ -184,7 +318,7 @@ def points_in_ordered_rings(points: DataFrame, ring_points: DataFrame, ring_key:
 
 
 def points_in_rings(points: DataFrame, rings: DataFrame, ring_key: tuple[str, ...] = (),
-                    edges_per_strip: float = 1.0) -> DataFrame:
+                    edges_per_strip: float = 1.0, max_reach: float = MAX_REACH) -> DataFrame:
     """:func:`points_in_ordered_rings` for rings given as rows with a closed
     ``ring`` array of ``[lon, lat]`` (as :func:`build_rings` makes them).
 
@@ -196,5 +330,5 @@ def points_in_rings(points: DataFrame, rings: DataFrame, ring_key: tuple[str, ..
     open_ring = F.slice("ring", 1, F.size("ring") - 1)
     vertices = rings.select(*keys, F.posexplode(open_ring).alias("__vpos", "__v")).select(
         *keys, "__vpos", F.col("__v")[0].alias("lon"), F.col("__v")[1].alias("lat"))
-    inside = points_in_ordered_rings(points, vertices, tuple(keys), "__vpos", edges_per_strip)
+    inside = points_in_ordered_rings(points, vertices, tuple(keys), "__vpos", edges_per_strip, max_reach)
     return inside.select(*points.columns, *ring_key)

@@ -171,7 +171,7 @@ def _inside_by_strips(spark, ring_pts, probes, edges_per_strip):
                                 "seq long, lon double, lat double")
     probe = spark.createDataFrame([(i, float(lon), float(lat)) for i, (lon, lat) in enumerate(probes)],
                                   "id long, lon double, lat double")
-    return {r.id for r in points_in_rings(probe, build_rings(pts), edges_per_strip=edges_per_strip).collect()}
+    return {r.id for r in points_in_rings(probe, build_rings(pts), edges_per_strip=edges_per_strip, max_reach=0).collect()}
 
 
 def test_many_bands_match_brute_force(spark):
@@ -188,6 +188,7 @@ def test_many_bands_match_brute_force(spark):
     for ring in (tidy, tangled):
         closed = ring + [ring[0]]
         want = {i for i, p in enumerate(probes) if _densified_inside(closed, p, steps=20)}
+        assert _inside(spark, ring, probes) == want
         assert _inside_by_strips(spark, ring, probes, edges_per_strip=4) == want
         assert _inside_by_strips(spark, ring, probes, edges_per_strip=10_000) == want
 
