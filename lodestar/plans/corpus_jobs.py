@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import ngrams as ng
 from lodestar.operators import prediction as pr
+from lodestar.operators import scoring as sc
 from lodestar.operators.ordering import with_global_position
 from lodestar.session import job_dir
 from lodestar.sources.corpus import corpus_line_scan
@@ -243,3 +244,24 @@ def corpus_source_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def ngram_collocations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bigram with its words' own counts and how far it exceeds chance."""
     return ng.collocations(shared_counts(spark, base_dir))
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ngram_score_new_lines_job(spark: SparkSession, base_dir: str, split_at: str = HOLDOUT_SPLIT) -> DataFrame:
+    """How surprising each line published from ``split_at`` on is to the model of the earlier ones."""
+    out_dir = job_dir(spark, "ngram_score_new_lines")
+    toks = tokenized(spark, base_dir)
+    older = F.col("published_at") < F.lit(split_at).cast("timestamp")
+    known = _store(ng.ngram_counts(ng.ngram_occurrences(toks.where(older), keep=())), os.path.join(out_dir, "counts"))
+    new = _store(ng.ngram_occurrences(toks.where(~older), orders=(3,)), os.path.join(out_dir, "new_trigrams"))
+    return sc.line_surprisal(new, known)
+
+
+def ngram_model_smoothed_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A next-word model that also rates unseen words, written as a table and read back."""
+    out_dir = out_dir or job_dir(spark, "ngram_model_smoothed")
+    return _store(sc.smoothed_model(shared_counts(spark, base_dir)), os.path.join(out_dir, "model"))

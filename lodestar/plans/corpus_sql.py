@@ -280,3 +280,36 @@ FROM ranked r JOIN counts c ON c.n = 2 AND c.ngram = r.context
 JOIN sizes s3 ON s3.n = 3
 JOIN sizes s2 ON s2.n = 2
 """
+
+# One row per trigram of a newer line; each is scored by lookups in three tables of counts.
+NGRAM_SCORE_NEW_LINES_SQL = _OCC + """,
+old AS (SELECT ngram, count(*) AS c FROM occ WHERE published_at < TIMESTAMPTZ '2024-10-01 00:00:00+00' GROUP BY ngram),
+total AS (SELECT sum(c) AS n FROM old WHERE ngram NOT LIKE '% %'),
+trigrams AS (
+    SELECT line_id, piece_no, split_part(ngram, ' ', 1) AS u, split_part(ngram, ' ', 2) AS v, split_part(ngram, ' ', 3) AS w
+    FROM occ WHERE n = 3 AND published_at >= TIMESTAMPTZ '2024-10-01 00:00:00+00'
+)
+SELECT line_id, piece_no, count(*) AS n_trigrams, count(uvw.c) AS n_seen,
+       -avg(log2(CASE WHEN uvw.c > 0 THEN uvw.c / uv.c
+                      WHEN vw.c > 0 THEN 0.4::DOUBLE * vw.c / v.c
+                      ELSE 0.16::DOUBLE * greatest(coalesce(w.c, 0), 1) / n END)) AS surprisal
+FROM trigrams t CROSS JOIN total
+LEFT JOIN old uvw ON uvw.ngram = t.u || ' ' || t.v || ' ' || t.w
+LEFT JOIN old uv ON uv.ngram = t.u || ' ' || t.v
+LEFT JOIN old vw ON vw.ngram = t.v || ' ' || t.w
+LEFT JOIN old v ON v.ngram = t.v
+LEFT JOIN old w ON w.ngram = t.w
+GROUP BY line_id, piece_no"""
+
+# Windows over all distinct trigrams and bigrams instead of separate sums per context.
+NGRAM_MODEL_SMOOTHED_SQL = _OCC + """,
+k3 AS (SELECT split_part(ngram, ' ', 1) AS u, split_part(ngram, ' ', 2) AS v, split_part(ngram, ' ', 3) AS w, cnt AS k FROM counts WHERE n = 3),
+k2 AS (SELECT v, w, count(DISTINCT u) AS k FROM k3 GROUP BY v, w),
+k1 AS (SELECT split_part(ngram, ' ', 2) AS w, count(*) AS k FROM counts WHERE n = 2 GROUP BY 1),
+p1 AS (SELECT w, k / sum(k) OVER () AS p FROM k1),
+r2 AS (SELECT v, w, k, sum(k) OVER (PARTITION BY v) AS t, 0.75::DOUBLE * count(*) OVER (PARTITION BY v) / t AS rest FROM k2),
+p2 AS (SELECT v, w, (k - 0.75::DOUBLE) / t + rest * p AS p, rest FROM r2 JOIN p1 USING (w)),
+r3 AS (SELECT u, v, w, k, sum(k) OVER (PARTITION BY u, v) AS t, 0.75::DOUBLE * count(*) OVER (PARTITION BY u, v) / t AS rest FROM k3)
+SELECT 1 AS n, '' AS context, w AS word, p AS probability, NULL AS rest FROM p1
+UNION ALL SELECT 2, v, w, p, rest FROM p2
+UNION ALL SELECT 3, u || ' ' || v, w, (k - 0.75::DOUBLE) / t + r3.rest * p, r3.rest FROM r3 JOIN p2 USING (v, w)"""

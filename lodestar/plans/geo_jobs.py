@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.geo import in_range
+from lodestar.operators.clusters import density_clusters
 from lodestar.operators.nearest import knn_join, nearest_to_point, within_distance
 from lodestar.operators.polygon import build_rings, points_in_ordered_rings, ring_sizes
 from lodestar.session import job_dir
@@ -205,3 +206,11 @@ def nearest_site_per_foreclosure_job(spark: SparkSession, base_dir: str) -> Data
     names = read_table(spark, base_dir, "restaurants_durham").select(F.col("seq").alias("rid"), "Premise_Name")
     return filings.select("id").join(found, "id", "left").join(names, "rid", "left").select(
         "id", F.col("rid").alias("site_seq"), "Premise_Name", "distance_m")
+
+
+def foreclosure_clusters_job(spark: SparkSession, base_dir: str, radius_m: float = 300.0, min_points: int = 3) -> DataFrame:
+    """Where foreclosures crowd together: each one's cluster, NULL for those that stand alone or have no usable point."""
+    filings = read_table(spark, base_dir, "durham_foreclosures")
+    points = pl.foreclosure_points(filings).where(in_range(F.col("lon"), F.col("lat")))
+    found = density_clusters(points, radius_m, min_points)
+    return filings.select("id").join(found, "id", "left").select("id", F.coalesce("is_core", F.lit(False)).alias("is_core"), "cluster_id")

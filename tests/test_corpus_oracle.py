@@ -29,6 +29,8 @@ CASES = [
     (cj.corpus_source_stats_job, sql.CORPUS_SOURCE_STATS_SQL),
     (cj.ngram_model_build_padded_job, sql.NGRAM_MODEL_BUILD_PADDED_SQL),
     (cj.ngram_model_export_job, sql.NGRAM_MODEL_EXPORT_SQL),
+    (cj.ngram_score_new_lines_job, sql.NGRAM_SCORE_NEW_LINES_SQL),
+    (cj.ngram_model_smoothed_job, sql.NGRAM_MODEL_SMOOTHED_SQL),
 ]
 
 

@@ -13,7 +13,7 @@ from lodestar.sources.tables import read_table
 from lodestar.streaming.corpus_streams import (COUNT_SCHEMA, add_batch_counts, hourly_counts_dropping_late,
                                                incremental_counts, windowed_counts)
 from lodestar.streaming.restaurant_stream import apply_changes_stream
-from lodestar.streaming.snapshots import SnapshotTable
+from lodestar.streaming.buckets import read_buckets
 
 from .helpers import assert_same_rows, duck
 
@@ -46,7 +46,7 @@ def test_incremental_counts_survive_restart(spark, odd):
 
 
 def test_rerun_batch_is_counted_once(spark):
-    table = SnapshotTable(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "counts"))
+    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "counts")
     first = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a b")], "n int, ngram string")
     second = spark.createDataFrame([(1, "a"), (1, "c")], "n int, ngram string")
     add_batch_counts(table, first, 0)
@@ -54,7 +54,7 @@ def test_rerun_batch_is_counted_once(spark):
     # before recording the batch as done.
     add_batch_counts(table, first, 0)
     add_batch_counts(table, second, 1)
-    got = {(r.n, r.ngram): r.cnt for r in table.read(COUNT_SCHEMA).collect()}
+    got = {(r.n, r.ngram): r.cnt for r in read_buckets(spark, table, COUNT_SCHEMA).collect()}
     assert got == {(1, "a"): 3, (2, "a b"): 1, (1, "c"): 1}
 
 
@@ -108,18 +108,27 @@ def test_changes_stream_ignores_arrival_order_and_restarts(spark, odd):
     _same(got, want)
 
 
-def test_streams_resume_from_a_half_finished_commit(spark, odd):
-    for damage in ("batch record missing", "commit file empty"):
-        feed, out = (tempfile.mkdtemp(prefix="run-") for _ in range(2))
-        corpus = read_table(spark, odd, "corpus_lines")
-        _write_parts(corpus, os.path.join(feed, "stage1"), 2, "line_id")
-        source = os.path.join(feed, "stage*", "*")
-        incremental_counts(spark, source, out, max_files_per_trigger=1)
-        # The state that a stop leaves: Spark has not recorded the last batch.
-        for name in ("1", ".1.crc"):
-            os.remove(os.path.join(out, "checkpoint", "commits", name))
-        if damage == "commit file empty":
-            marker = os.path.join(out, "counts", "_commits", f"{1:012d}")
-            os.remove(os.path.join(os.path.dirname(marker), f".{1:012d}.crc"))
-            open(marker, "w").close()
-        _same(incremental_counts(spark, source, out, max_files_per_trigger=1), cj.ngram_counts_job(spark, odd))
+def test_streams_resume_from_a_half_finished_batch(spark, odd):
+    feed, out = (tempfile.mkdtemp(prefix="run-") for _ in range(2))
+    _write_parts(read_table(spark, odd, "corpus_lines"), os.path.join(feed, "stage1"), 2, "line_id")
+    source = os.path.join(feed, "stage*", "*")
+    incremental_counts(spark, source, out, max_files_per_trigger=1)
+    # The state that a stop leaves: some files are missing, and Spark has not recorded the last batch.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(out, "checkpoint", "commits", name))
+    last = os.path.join(out, "counts", "batch=1")
+    for folder in sorted(os.listdir(last))[:10]:
+        if folder.startswith("bucket="):
+            for name in os.listdir(os.path.join(last, folder)):
+                os.remove(os.path.join(last, folder, name))
+    _same(incremental_counts(spark, source, out, max_files_per_trigger=1), cj.ngram_counts_job(spark, odd))
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "counts")
+    add_batch_counts(table, spark.range(500).selectExpr("1 AS n", "concat('w', id) AS ngram"), 0)
+    add_batch_counts(table, spark.createDataFrame([(1, "w7"), (1, "new")], "n int, ngram string"), 1)
+    buckets = [len([f for f in os.listdir(os.path.join(table, f"batch={k}")) if f.startswith("bucket=")]) for k in (0, 1)]
+    assert buckets[0] > 20 and buckets[1] <= 2
+    got = {r.ngram: r.cnt for r in read_buckets(spark, table, COUNT_SCHEMA).collect()}
+    assert len(got) == 501 and got["w7"] == 2 and got["new"] == 1
