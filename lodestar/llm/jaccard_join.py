@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from lodestar.llm.components import connected_components
-from lodestar.llm.tables import stored
+from lodestar.llm.tables import discard, stored
 from lodestar.llm.wordscan import mixed, scan_words, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -41,7 +41,7 @@ MIN_PERCENT = 75
 COMMON_SHINGLES = 1 << 18
 #: Members of one pivot that are compared in one task.
 GROUP_ROWS = 4096
-#: Names of sets are broadcast up to this number, and joined by a shuffle beyond it.
+#: Names of sets, and pairs of them, are broadcast up to this number, and joined by a shuffle beyond it.
 BROADCAST_NODES = 1_000_000
 
 
@@ -105,11 +105,14 @@ def enter_regions(df: DataFrame, text: str, common: np.ndarray, carried: list[st
     return stored(kept.mapInArrow(describe, schema), "regions")
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcast if it is small enough, so that a join with texts leaves them where they are."""
+    return F.broadcast(df) if df.count() <= BROADCAST_NODES else df
+
+
 def texts_of(df: DataFrame, text: str, members: DataFrame, nodes: DataFrame) -> DataFrame:
     """One ``text`` for each ``node`` listed in ``nodes``."""
-    wanted = members.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-    if wanted.count() <= BROADCAST_NODES:
-        wanted = F.broadcast(wanted)
+    wanted = _small(stored(members.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")), "wanted-texts"))
     texts = df.select(F.xxhash64(text).alias("key"), F.col(text).alias("text")).join(wanted, "key")
     return stored(texts.select("node", "text").dropDuplicates(["node"]), "node-texts")
 
@@ -120,15 +123,11 @@ def measure(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     ``texts`` holds one ``text`` for each ``node``. A task reads the set of ``a``
     once and then streams its partners; partners of a busy ``a`` are split over tasks.
     """
-    groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
-    partners = (
-        pairs.join(groups, "a").select("a", F.pmod("b", "parts").cast("int").alias("part"), F.col("b").alias("node"))
-        .join(texts, "node").select("a", "part", F.lit(1).alias("kind"), F.col("node").alias("b"), "text")
-    )
-    pivots = (
-        groups.join(texts, groups["a"] == texts["node"])
-        .select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("kind"), F.col("a").alias("b"), "text")
-    )
+    groups = stored(pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts")), "pivot-parts")
+    dealt = stored(pairs.join(groups, "a").select("a", F.pmod("b", "parts").cast("int").alias("part"), F.col("b").alias("node")), "dealt-pairs")
+    partners = texts.join(_small(dealt), "node").select("a", "part", F.lit(1).alias("kind"), F.col("node").alias("b"), "text")
+    pivots = texts.join(_small(groups.withColumnRenamed("a", "node")), "node").select(
+        F.col("node").alias("a"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("kind"), F.col("node").alias("b"), "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot = np.zeros(0, dtype=np.uint64)
@@ -157,17 +156,19 @@ def link_similar(df: DataFrame, doc_id: str, text: str, carried: list[str] | Non
     exactly one row of each group: one with that id. A null id is
     larger than any other. Null texts and texts without words link with nothing.
     """
-    members = enter_regions(df, text, common_shingles(df, text), carried or df.columns)
+    entered = enter_regions(df, text, common_shingles(df, text), carried or df.columns)
     region, own = W.partitionBy("region"), F.struct("size", "node")
     # What the smaller of two linked sets shares with the larger one, at least.
     least_shared = F.ceil(2 * MIN_PERCENT * F.col("size") / (100 + MIN_PERCENT))
     regions = stored(
-        members.select(F.posexplode("regions").alias("at", "region"), "node", "size")
+        entered.select(F.posexplode("regions").alias("at", "region"), "node", "size")
         .withColumn("leads", F.col("at") <= F.col("size") - least_shared)
         .withColumn("pivot", F.min(F.when(F.col("leads"), own)).over(region)).withColumn("other", F.max(own).over(region))
         .where((F.col("pivot") != F.col("other")) & (own >= F.col("pivot")))
         .select("region", "node", "size", "at", "leads", F.col("pivot.node").alias("pivot"), F.col("pivot.size").alias("pivot_size")),
         "shared-regions")
+    members = stored(entered.drop("regions"), "members")
+    discard(entered)
     close_sizes = 100 * F.col("pivot_size") >= MIN_PERCENT * F.col("size")
     stars = regions.where(close_sizes & (F.col("node") != F.col("pivot"))).select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     stars = stored(stars, "pivot-pairs")
@@ -177,9 +178,14 @@ def link_similar(df: DataFrame, doc_id: str, text: str, carried: list[str] | Non
     edges = distances.where(linked).select("a", "b")
     labels = connected_components(edges)
     pairs = stored(_open_pairs(regions, distances, labels), "open-pairs")
+    discard(regions)
     if pairs.take(1):
-        texts = texts_of(df, text, members, pairs.select(F.explode(F.array("a", "b")).alias("node")))
-        labels = connected_components(edges.union(measure(pairs, texts).where(linked).select("a", "b")))
+        # Texts that were fetched before are not fetched again.
+        missing = pairs.select(F.explode(F.array("a", "b")).alias("node")).join(texts.select("node"), "node", "left_anti")
+        more = texts_of(df, text, members, missing)
+        labels = connected_components(edges.union(measure(pairs, texts.union(more)).where(linked).select("a", "b")))
+        discard(more)
+    discard(texts)
     grouped = members.join(labels, "node", "left").select(
         "row", "place", "size", F.when(F.col("size") > 0, F.coalesce("label", "node")).alias("label"))
     own = F.struct(F.col("row").getField(doc_id).isNull().alias("missing"), F.col("row").getField(doc_id).alias("id"), "place")
