@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.arrays import slices
-from lodestar.llm.tables import stored
+from lodestar.llm.tables import discard, release_shuffles, stored
 from lodestar.llm.wordscan import mixed, utf8
 
-PERIOD = 307
+PERIOD = 133
 #: Bytes hashed at a time.
 PIECE = 1 << 20
 #: Names that are sent on together.
@@ -213,7 +213,9 @@ def remove_repeats(df: DataFrame, text: str, length: int = 400) -> DataFrame:
 
     long_texts = texts.where(F.octet_length("text") >= length)
     sampled = stored(repeated_starts(long_texts.withColumn("near", none), length - PERIOD + 1, difference_cover(PERIOD), groups), "sampled-repeats")
+    release_shuffles(df.sparkSession)
     exact = stored(repeated_starts(long_texts.join(near(sampled), "key"), length, None, groups), "repeats")
+    discard(sampled)
     schema = df.select(F.struct("*").alias("row")).schema
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
         schema = schema.add(name, kind)

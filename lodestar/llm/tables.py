@@ -51,9 +51,16 @@ def _remove(spark: SparkSession, paths: set[str]) -> None:
         folder = jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
         _STORED.discard(path)
-    # Spark deletes the shuffle files of frames that are out of use once the JVM has found them to be garbage.
+    release_shuffles(spark)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that frames out of use still hold.
+
+    Spark deletes their shuffle files once the JVM has found the frames to be garbage.
+    """
     gc.collect()
-    jvm.System.gc()
+    spark.sparkContext._jvm.System.gc()
 
 
 def id_remainder(doc_id: str, modulus: int) -> Column:
