@@ -16,6 +16,7 @@ from lodestar.operators import ngrams as ng
 from lodestar.operators import prediction as pr
 from lodestar.operators import scoring as sc
 from lodestar.operators.ordering import with_global_position
+from lodestar.operators.phrases import repeated_phrases
 from lodestar.session import job_dir
 from lodestar.sources.corpus import corpus_line_scan
 from lodestar.sources.tables import read_table
@@ -265,3 +266,9 @@ def ngram_model_smoothed_job(spark: SparkSession, base_dir: str, out_dir: str |
     """A next-word model that also rates unseen words, written as a table and read back."""
     out_dir = out_dir or job_dir(spark, "ngram_model_smoothed")
     return _store(sc.smoothed_model(shared_counts(spark, base_dir)), os.path.join(out_dir, "model"))
+
+
+def ngram_repeated_phrases_job(spark: SparkSession, base_dir: str, min_cnt: int = 3) -> DataFrame:
+    """The corpus's set phrases, however long."""
+    bigrams = ng.ngram_occurrences(tokenized(spark, base_dir), orders=(2,))
+    return repeated_phrases(_store(bigrams, os.path.join(job_dir(spark, "ngram_repeated_phrases"), "bigrams")), min_cnt)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar.operators import documents as d
 from lodestar.operators.changes import apply_changes, document_history
+from lodestar.operators.spelling import similar_names
 from lodestar.session import job_dir
 from lodestar.sources.tables import SCHEMAS, read_table
 
@@ -162,3 +164,14 @@ def restaurants_history_job(spark: SparkSession, base_dir: str, out_dir: str | N
     path = os.path.join(out_dir, "history")
     history.write.mode("errorifexists").parquet(path)
     return spark.read.schema(history.schema).parquet(path)
+
+
+def docs_misspelt_names_job(spark: SparkSession, base_dir: str, max_edits: int = 2) -> DataFrame:
+    """Restaurant names that differ by a slip of spelling, with the number of documents that bear each."""
+    counts = read_table(spark, base_dir, "restaurants").where("name is not null").groupBy("name").agg(F.count(F.lit(1)).alias("n_docs"))
+    path = os.path.join(job_dir(spark, "restaurant_names"), "names")
+    counts.write.mode("errorifexists").parquet(path)
+    names = spark.read.schema("name string, n_docs long").parquet(path)
+    others = names.select(F.col("name").alias("other_name"), F.col("n_docs").alias("other_n_docs"))
+    return similar_names(names.select("name"), max_edits).join(names, "name").join(others, "other_name").select(
+        "name", "other_name", "edits", "n_docs", "other_n_docs")
