@@ -33,10 +33,23 @@ TEMPLATES = {
            "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "gpl": ("This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    "mit": ("Released under the MIT License.",
+    "lgpl": ("This work is licensed under the GNU Lesser General Public License, version 3.",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    "agpl": ("This work is licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    "isc": ("Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    "boost": ("Distributed under the Boost Software License, Version 1.0.",),
+    "eclipse": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License",),
+    "unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "mit": ("Released under the MIT License.", "Available under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
     "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
 }
+#: How each family's SPDX identifiers begin.
+SPDX = {"apache": "Apache", "bsd": "BSD", "cc": "CC", "gpl": "GPL", "lgpl": "LGPL", "agpl": "AGPL", "isc": "ISC",
+        "boost": "BSL", "eclipse": "EPL", "unlicense": "Unlicense", "mit": "MIT", "mpl": "MPL"}
+TEMPLATES = {family: (*sentences, f"SPDX-License-Identifier: {SPDX[family]}") for family, sentences in TEMPLATES.items()}
 FAMILIES = tuple(TEMPLATES)
 UNKNOWN = len(FAMILIES)
 
@@ -51,8 +64,8 @@ _TYPOGRAPHIC = re.compile(rb"\xe2\x80[\x80-\xbf]")
 
 
 def without_punctuation(text: str) -> bytes:
-    """The text's UTF-8 bytes with spaces for punctuation."""
-    return _TYPOGRAPHIC.sub(b" ", text.encode().translate(_PUNCTUATION))
+    """The text's UTF-8 bytes with spaces for punctuation, and with "license" for "licence"."""
+    return _TYPOGRAPHIC.sub(b" ", text.encode().translate(_PUNCTUATION)).replace(b"icence", b"icense")
 
 
 def plain_words(texts: list[str]) -> Words:
@@ -96,10 +109,13 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def training_rows(others: list[str], variants: int = 60, seed: int = 7) -> tuple[list[str], np.ndarray]:
-    """Labelled paragraphs: varied templates of each family, and other text labelled unknown."""
+    """Labelled paragraphs: varied templates of each family, and other text and statements of other licences labelled unknown."""
     rng = np.random.default_rng(seed)
     filler = [w for text in others[:200] for w in text.split()[:20]] or ["text"]
-    texts, labels = list(others), [UNKNOWN] * len(others)
+    texts = list(others)
+    for form in ("SPDX-License-Identifier: {}", "Released under the {} License.", "Licensed under the {} License, Version 2.0."):
+        texts += [form.format(word) for word in rng.choice(filler, variants)]
+    labels = [UNKNOWN] * len(texts)
     for label, sentences in enumerate(TEMPLATES.values()):
         for sentence in sentences:
             for _ in range(variants):
@@ -218,17 +234,23 @@ def template_windows(hashes: np.ndarray, paragraph: np.ndarray, min_template: fl
     return Windows(*(np.concatenate(column) for column in zip(*found, strict=True)))
 
 
+#: A statement right after one of these words says the opposite.
+_DENIALS = plain_words(["not never isn aren without"]).hashes
+
+
 def find_statements(lines: Words, model: LicenceModel, threshold: float, min_template: float,
                     text_starts: np.ndarray) -> list[tuple[int, int, float, float]]:
     """First line, family, probability and template share of each licence statement, in order.
 
     A paragraph ends at a line without words and at each of ``text_starts``, the
     texts' first lines. Of windows that overlap, the one with the largest share counts.
+    A statement that is denied, up to three words before, is none.
     """
     breaks = lines.counts == 0
     breaks[text_starts] = True
     line = np.repeat(np.arange(len(breaks)), lines.counts)
-    windows = template_windows(lines.hashes, np.cumsum(breaks)[line], min_template)
+    paragraph = np.cumsum(breaks)[line]
+    windows = template_windows(lines.hashes, paragraph, min_template)
     if not len(windows.starts):
         return []
     cut = [lines.hashes[a:b] for a, b in zip(windows.starts, windows.ends, strict=True)]
@@ -241,6 +263,9 @@ def find_statements(lines: Words, model: LicenceModel, threshold: float, min_tem
         start, end = windows.starts[k], windows.ends[k]
         if not taken[start:end].any():
             taken[start:end] = True
+            before = slice(max(0, start - 3), start)
+            if np.isin(lines.hashes[before][paragraph[before] == paragraph[start]], _DENIALS).any():
+                continue
             found.append((int(start), int(line[start]), int(windows.families[k]), float(own[k]), float(windows.shares[k])))
     return [statement[1:] for statement in sorted(found)]
 

@@ -251,3 +251,24 @@ def test_licence_statements_end_with_their_paragraph_and_text(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
     found = licences.find_licences(df, "text", model).collect()
     assert [(r.row.id, r.paragraph, r.family) for r in found] == [(3, 0, "mit"), (3, 1, "mit"), (3, 2, "bsd")]
+
+
+STATEMENTS = {
+    "lgpl": "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.",
+    "agpl": "it under the terms of the GNU Affero General Public License as\npublished by the Free Software Foundation, and you can redistribute it and/or modify",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that",
+    "boost": "Distributed under the Boost Software License, Version 1.0.",
+    "eclipse": "This program and the accompanying materials are made available\nunder the terms of the Eclipse Public License 2.0",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "mit": "// SPDX-License-Identifier: MIT", "apache": "SPDX-License-Identifier: Apache-2.0", "gpl": "# SPDX-License-Identifier: GPL-2.0-only",
+    "mit again": "It is available under the MIT licence.",
+    "none": "This is not released under the MIT License.", "none again": "SPDX-License-Identifier: Zlib",
+    "none at all": "Released under the Hydrangea License.",
+}
+
+
+def test_licence_families_denials_and_other_licences(spark):
+    model = licences.train_licence_model([PROSE, "ein anderer Satz", "nothing to see here"] * 20)
+    df = spark.createDataFrame(list(STATEMENTS.items()), "name string, text string")
+    found = {r.row.name: r.family for r in licences.find_licences(df, "text", model).collect()}
+    assert found == {name: name.split()[0] for name in STATEMENTS if not name.startswith("none")}
