@@ -72,3 +72,28 @@ def document_history(docs: DataFrame, updates: DataFrame) -> DataFrame:
         .withColumn("version", F.count_if(starts).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
         .withColumn("valid_to", F.lead("changed_at").over(in_time))
         .where(starts).select("_id", "version", F.col("changed_at").alias("valid_from"), "valid_to", *CHANGE_FIELDS))
+
+
+def change_effects(docs: DataFrame, updates: DataFrame) -> DataFrame:
+    """What each change did to its document: (change_id, _id, changed_at, effect, fields).
+
+    ``effect`` is created, changed, unchanged, removed or absent (a delete of
+    nothing); ``fields`` names the fields that a change altered. A change meets
+    the document as the change before it left it, the first one as it is
+    stored. As in :func:`document_history`, one change counts per instant.
+    """
+    counted = updates.groupBy("_id", "changed_at").agg(F.max(F.struct("change_id", "op", *CHANGE_FIELDS)).alias("c"))
+    stored = docs.select("_id", F.lit(None).cast("timestamp").alias("changed_at"), F.struct(
+        F.lit(None).cast("long").alias("change_id"), F.lit("insert").alias("op"), *CHANGE_FIELDS).alias("c"))
+    events = stored.unionByName(counted).withColumn("before", F.lag("c").over(Window.partitionBy("_id").orderBy("changed_at")))
+    existed = F.coalesce(F.col("before.op") != "delete", F.lit(False))
+    altered = F.array_compact(F.array(*[
+        F.when(~F.col(f"c.{name}").eqNullSafe(F.col(f"before.{name}")), F.lit(name)) for name in CHANGE_FIELDS]))
+    effect = (F.when(F.col("c.op") == "delete", F.when(existed, "removed").otherwise("absent"))
+               .when(~existed, "created").when(F.size("altered") > 0, "changed").otherwise("unchanged"))
+    return (
+        events.where(F.col("changed_at").isNotNull())
+        .select("c.change_id", "_id", "changed_at", "c", existed.alias("existed"), "before", altered.alias("altered"))
+        .withColumn("effect", effect)
+        .select("change_id", "_id", "changed_at", "effect",
+                F.when(F.col("effect") == "changed", F.col("altered")).otherwise(F.array().cast("array<string>")).alias("fields")))

@@ -14,6 +14,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from lodestar.functions.text import ngram_structs, pad_tokens, tokenize
 
@@ -241,3 +242,23 @@ def compare_runs(lines: DataFrame, old_run: str, new_run: str) -> DataFrame:
         F.col(f"{side}.cnt").alias(f"{side}_cnt"), F.col(f"{side}.vocab_size").alias(f"{side}_vocab_size"),
         (F.col(f"{side}.cnt") / F.col(f"{side}.vocab_size")).alias(f"{side}_score"))]
     return both.where(~F.coalesce(same, F.lit(False))).select("corpus", "n", "ngram", *sides)
+
+
+def monthly_trends(counts: DataFrame) -> DataFrame:
+    """Each n-gram's share of its month against its share of all earlier months.
+
+    ``counts`` holds ``cnt`` per (month, n, ngram). ``earlier_share`` is 0 for a
+    new n-gram and NULL in the first month that has its order. An n-gram has at
+    most one row a month, so the running sums sort short groups.
+    """
+    def before(*keys: str) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+
+    # One row per month and order: the calendar bounds the size, not the data.
+    totals = counts.groupBy("month", "n").agg(F.sum("cnt").alias("total"))
+    totals = totals.withColumn("earlier_total", F.sum("total").over(before("n")))
+    earlier = F.coalesce(F.sum("cnt").over(before("n", "ngram")), F.lit(0))
+    shares = counts.withColumn("earlier", earlier).join(F.broadcast(totals), ["month", "n"]).select(
+        "month", "n", "ngram", "cnt", (F.col("cnt") / F.col("total")).alias("share"),
+        (F.col("earlier") / F.col("earlier_total")).alias("earlier_share"))
+    return shares.withColumn("growth", F.col("share") / F.nullif("earlier_share", F.lit(0.0)))

@@ -272,3 +272,12 @@ def ngram_repeated_phrases_job(spark: SparkSession, base_dir: str, min_cnt: int
     """The corpus's set phrases, however long."""
     bigrams = ng.ngram_occurrences(tokenized(spark, base_dir), orders=(2,))
     return repeated_phrases(_store(bigrams, os.path.join(job_dir(spark, "ngram_repeated_phrases"), "bigrams")), min_cnt)
+
+
+def ngram_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The use of every word and phrase from month to month."""
+    # Days are counted in UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("published_at") / 86400).cast("int"))
+    dated = tokenized(spark, base_dir).withColumn("month", F.trunc(day, "month"))
+    monthly = ng.ngram_counts(ng.ngram_occurrences(dated, keep=("month",)), by=("month",))
+    return ng.monthly_trends(_store(monthly, os.path.join(job_dir(spark, "ngram_trends"), "counts")))

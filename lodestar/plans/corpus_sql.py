@@ -313,3 +313,20 @@ r3 AS (SELECT u, v, w, k, sum(k) OVER (PARTITION BY u, v) AS t, 0.75::DOUBLE * c
 SELECT 1 AS n, '' AS context, w AS word, p AS probability, NULL AS rest FROM p1
 UNION ALL SELECT 2, v, w, p, rest FROM p2
 UNION ALL SELECT 3, u || ' ' || v, w, (k - 0.75::DOUBLE) / t + r3.rest * p, r3.rest FROM r3 JOIN p2 USING (v, w)"""
+
+NGRAM_TRENDS_SQL = _OCC + """,
+dated AS (SELECT CAST(date_trunc('month', published_at AT TIME ZONE 'UTC') AS DATE) AS month, n, ngram FROM occ),
+monthly AS (SELECT month, n, ngram, count(*) AS cnt FROM dated GROUP BY ALL),
+totals AS (SELECT month, n, sum(cnt) AS total FROM monthly GROUP BY ALL),
+past AS (
+    SELECT m.month, m.n, m.ngram, sum(e.cnt) AS cnt
+    FROM monthly m JOIN monthly e ON e.n = m.n AND e.ngram = m.ngram AND e.month < m.month GROUP BY ALL
+),
+shares AS (
+    SELECT m.month, m.n, m.ngram, m.cnt, m.cnt / t.total AS share,
+           coalesce(p.cnt, 0) / (SELECT sum(total) FROM totals e WHERE e.n = m.n AND e.month < m.month) AS earlier_share
+    FROM monthly m JOIN totals t ON t.month = m.month AND t.n = m.n
+    LEFT JOIN past p ON p.month = m.month AND p.n = m.n AND p.ngram = m.ngram
+)
+SELECT *, share / nullif(earlier_share, 0) AS growth FROM shares
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import documents as d
-from lodestar.operators.changes import apply_changes, document_history
+from lodestar.operators.changes import apply_changes, change_effects, document_history
 from lodestar.operators.spelling import similar_names
 from lodestar.session import job_dir
 from lodestar.sources.tables import SCHEMAS, read_table
@@ -166,6 +166,11 @@ def restaurants_history_job(spark: SparkSession, base_dir: str, out_dir: str | N
     return spark.read.schema(history.schema).parquet(path)
 
 
+def restaurants_change_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every change of the feed did: which fields it altered, or that it did nothing."""
+    return change_effects(restaurants(spark, base_dir), read_table(spark, base_dir, "restaurant_updates"))
+
+
 def docs_misspelt_names_job(spark: SparkSession, base_dir: str, max_edits: int = 2) -> DataFrame:
     """Restaurant names that differ by a slip of spelling, with the number of documents that bear each."""
     counts = read_table(spark, base_dir, "restaurants").where("name is not null").groupBy("name").agg(F.count(F.lit(1)).alias("n_docs"))

@@ -132,3 +132,30 @@ SELECT _id, CAST(row_number() OVER (PARTITION BY _id ORDER BY changed_at NULLS F
        changed_at AS valid_from, valid_to, restaurant_id, name, borough, cuisine, address, grades
 FROM ended WHERE op <> 'delete'
 """
+
+RESTAURANTS_CHANGE_AUDIT_SQL = """
+WITH c AS (
+    SELECT * FROM restaurant_updates QUALIFY row_number() OVER (PARTITION BY _id, changed_at ORDER BY change_id DESC) = 1
+),
+states AS (
+    SELECT _id, NULL AS changed_at, 'stored' AS op, restaurant_id, name, borough, cuisine, address, grades FROM restaurants
+    UNION ALL SELECT _id, changed_at, op, restaurant_id, name, borough, cuisine, address, grades FROM c
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY changed_at NULLS FIRST) AS place FROM states),
+compared AS (
+    SELECT c.change_id, c._id, c.changed_at, c.op, b.op IS NOT NULL AND b.op <> 'delete' AS existed,
+           list_filter([CASE WHEN c.restaurant_id IS DISTINCT FROM b.restaurant_id THEN 'restaurant_id' END,
+                        CASE WHEN c.name IS DISTINCT FROM b.name THEN 'name' END,
+                        CASE WHEN c.borough IS DISTINCT FROM b.borough THEN 'borough' END,
+                        CASE WHEN c.cuisine IS DISTINCT FROM b.cuisine THEN 'cuisine' END,
+                        CASE WHEN c.address IS DISTINCT FROM b.address THEN 'address' END,
+                        CASE WHEN c.grades IS DISTINCT FROM b.grades THEN 'grades' END], lambda f: f IS NOT NULL) AS altered
+    FROM c JOIN numbered n ON n._id = c._id AND n.changed_at = c.changed_at
+    LEFT JOIN numbered b ON b._id = n._id AND b.place = n.place - 1
+)
+SELECT change_id, _id, changed_at,
+       CASE WHEN op = 'delete' AND existed THEN 'removed' WHEN op = 'delete' THEN 'absent' WHEN NOT existed THEN 'created'
+            WHEN len(altered) > 0 THEN 'changed' ELSE 'unchanged' END AS effect,
+       CASE WHEN op <> 'delete' AND existed THEN altered ELSE [] END AS fields
+FROM compared
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.geo import in_range
 from lodestar.operators.clusters import density_clusters
 from lodestar.operators.nearest import knn_join, nearest_to_point, within_distance
+from lodestar.operators.outline import outer_corners
 from lodestar.operators.polygon import build_rings, points_in_ordered_rings, ring_sizes
 from lodestar.session import job_dir
 from lodestar.sources import places as pl
@@ -214,3 +215,26 @@ def foreclosure_clusters_job(spark: SparkSession, base_dir: str, radius_m: float
     points = pl.foreclosure_points(filings).where(in_range(F.col("lon"), F.col("lat")))
     found = density_clusters(points, radius_m, min_points)
     return filings.select("id").join(found, "id", "left").select("id", F.coalesce("is_core", F.lit(False)).alias("is_core"), "cluster_id")
+
+
+def foreclosures_in_outer_boundary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The outer boundary of the large sites, and how many foreclosures lie inside it."""
+    valid = in_range(F.col("lon"), F.col("lat"))
+    sites = pl.site_points(large_sites(spark, base_dir)).where(valid)
+    path = os.path.join(job_dir(spark, "outer_boundary"), "corners")
+    outer_corners(sites).write.mode("errorifexists").parquet(path)
+    corners = spark.read.schema("pos long, lon double, lat double").parquet(path)
+    inside = points_in_ordered_rings(_foreclosures(spark, base_dir).where(valid), corners, (), "pos")
+    every = read_table(spark, base_dir, "durham_foreclosures")
+    # All parts are united and summed up in one aggregate, so no join is needed.
+    parts = [df.select(F.lit(kind).alias("kind"), F.lit(None).cast("struct<pos:bigint,lon:double,lat:double>").alias("corner"))
+             for kind, df in (("site", sites), ("inside", inside), ("every", every))]
+    united = corners.select(F.lit("corner").alias("kind"), F.struct("pos", "lon", "lat").alias("corner"))
+    for part in parts:
+        united = united.unionByName(part)
+    summed = united.agg(
+        F.array_sort(F.collect_list("corner")).alias("corners"),
+        *[F.count_if(F.col("kind") == kind).alias(name) for kind, name in (("site", "n_sites"), ("inside", "n_inside"), ("every", "n_total"))])
+    ring = F.transform("corners", lambda c: F.array(c["lon"], c["lat"]))
+    return summed.select(
+        F.when(F.size("corners") >= 3, F.concat(ring, F.slice(ring, 1, 1))).alias("boundary"), "n_sites", "n_inside", "n_total")

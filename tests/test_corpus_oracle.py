@@ -31,6 +31,7 @@ CASES = [
     (cj.ngram_model_export_job, sql.NGRAM_MODEL_EXPORT_SQL),
     (cj.ngram_score_new_lines_job, sql.NGRAM_SCORE_NEW_LINES_SQL),
     (cj.ngram_model_smoothed_job, sql.NGRAM_MODEL_SMOOTHED_SQL),
+    (cj.ngram_trends_job, sql.NGRAM_TRENDS_SQL),
 ]
 
 

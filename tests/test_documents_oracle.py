@@ -39,6 +39,7 @@ CASES = [
     (dj.docs_latest_grade_by_borough_job, sql.DOCS_LATEST_GRADE_BY_BOROUGH_SQL),
     (dj.restaurants_apply_changes_job, sql.RESTAURANTS_APPLY_CHANGES_SQL),
     (dj.restaurants_history_job, sql.RESTAURANTS_HISTORY_SQL),
+    (dj.restaurants_change_audit_job, sql.RESTAURANTS_CHANGE_AUDIT_SQL),
 ]
 
 
