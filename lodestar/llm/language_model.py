@@ -1,21 +1,21 @@
 """Log-bilinear language model over a whole corpus, and the scores it gives to texts.
 
-The model predicts the next word from the two before it. Frequent words have
-vectors of their own and every other word shares one; which rare word it is
-follows from its count. Probabilities over all words, unseen ones included,
-therefore add up to 1.
-
-Word counts and the counts of neighbouring word classes come from all training
-texts through Spark. The vectors are then trained in numpy with
-noise-contrastive estimation on the class counts, whose number is bounded by the
-model's size. One matrix product gives the normalised probabilities of every
-context at once, and scoring a text only looks them up.
+The model predicts the next word from the two before it. Every word that the
+training texts hold often enough has vectors of its own, so the vocabulary grows
+with the corpus; all others share one, and which of them it is follows from its
+count. Probabilities over all words, unseen ones included, add up to 1.
+
+Training runs where the texts are. Each task reads its texts once and improves a
+copy of the vectors in numpy by noise-contrastive estimation; Spark averages the
+copies, and the next pass starts from the average. Words of similar frequency
+form a class. A word's probability is that of its class times its own within the
+class, so normalising takes two small matrix products instead of a large one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,16 @@ from pyspark.sql.types import ArrayType, LongType
 from lodestar.llm.tables import stored
 from lodestar.llm.wordscan import scan_words
 
-#: Words with vectors of their own.
-FREQUENT_WORDS = 126
-#: Classes: the frequent words, then the end of a text, then all other words.
-END = FREQUENT_WORDS
-OTHER = FREQUENT_WORDS + 1
-CLASSES = FREQUENT_WORDS + 2
+#: Words with vectors occur at least this often in the training texts ...
+LEAST_COUNT = 10
+#: ... and make up more than 1 / VECTOR_WORDS of all tokens, so there are fewer than VECTOR_WORDS.
+VECTOR_WORDS = 1 << 17
+#: Word classes, each with about the same share of all tokens.
+CLASSES = 128
+#: Numbers in a vector. A bias follows them in each row.
+SIZE = 16
+#: Tokens scored at a time.
+BLOCK = 1 << 15
 #: Counts of words with more than 1 / LOOKUP_WORDS of all tokens are sent to every task,
 #: so fewer than LOOKUP_WORDS are. Counts of rarer words reach the texts through a join.
 LOOKUP_WORDS = 1 << 20
@@ -79,107 +83,182 @@ class Lookup:
         return np.where(self.hashes[at] == wanted, self.values[at], self.default).astype(self.values.dtype)
 
 
-def contexts(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each token's context, as the classes of the two before it; a text begins after an end."""
-    before = np.concatenate(([END, END], classes))
+def contexts(ids: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the two tokens before each token; a text begins after an ``end``."""
+    before = np.concatenate(([end, end], ids))
     first, second = before[:-2].copy(), before[1:-1].copy()
-    second[starts[:-1]] = END
-    first[starts[:-1]] = END
+    second[starts[:-1]] = end
+    first[starts[:-1]] = end
     later = starts[:-1] + 1
-    first[later[later < starts[1:]]] = END
-    return first * CLASSES + second
+    first[later[later < starts[1:]]] = end
+    return first, second
 
 
-def count_classes(df: DataFrame, text: str, classes: Lookup) -> DataFrame:
-    """How often each class follows each context in all texts: at most ``CLASSES ** 3`` rows."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = scan_tokens(batch.column(0))
-            own = classes(tokens.hashes)
-            cells, counts = np.unique(contexts(own, tokens.starts) * CLASSES + own, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int64)), pa.array(counts)], names=["cell", "n"])
-
-    counted = df.select(F.col(text).alias("text")).mapInArrow(count, "cell long, n long")
-    return counted.groupBy("cell").agg(F.sum("n").alias("n"))
-
-
-def train_vectors(cells: np.ndarray, counts: np.ndarray, size: int = 24, steps: int = 800,
-                  batch: int = 4096, noise: int = 8, rate: float = 0.15, seed: int = 1) -> np.ndarray:
-    """Fit the log-bilinear model and return the log10 probability of each class after each context.
+@dataclass
+class Vectors:
+    """The vocabulary, most frequent first, and its vectors.
 
-    A context's vector is the sum of its two words' vectors, each turned by the
-    matrix of its place; a class's score is the product with its own vector plus a bias.
-    Noise-contrastive estimation teaches the scores to tell tokens of the corpus
-    from ``noise`` tokens drawn by frequency.
+    ``rows`` holds four tables below each other: each word as the one before the
+    last, as the last and as the next one, and then each class as the next one.
     """
-    rng = np.random.default_rng(seed)
-    inputs = rng.normal(0, 0.1, (CLASSES, size)).astype(np.float32)
-    turns = np.stack([np.eye(size, dtype=np.float32)] * 2)
-    outputs = np.zeros((CLASSES, size), dtype=np.float32)
-    frequency = np.bincount(cells % CLASSES, weights=counts, minlength=CLASSES) + 1.0
-    frequency /= frequency.sum()
-    noise_log = np.log(noise * frequency).astype(np.float32)
-    bias = np.log(frequency).astype(np.float32)
-    parameters = [inputs, turns, outputs, bias]
-    squares = [np.full_like(p, 1e-6) for p in parameters]
-    spread, noise_spread = np.cumsum(counts, dtype=np.float64), np.cumsum(frequency)
-    for _ in range(steps if len(cells) else 0):
-        drawn = cells[np.searchsorted(spread, rng.random(batch) * spread[-1], side="right").clip(max=len(cells) - 1)]
-        before = np.stack([drawn // CLASSES ** 2, drawn // CLASSES % CLASSES])
-        others = np.searchsorted(noise_spread, rng.random((batch, noise))).clip(max=CLASSES - 1)
-        picked = np.concatenate([(drawn % CLASSES)[:, None], others], axis=1)
-        context = inputs[before[0]] @ turns[0] + inputs[before[1]] @ turns[1]
-        vectors = outputs[picked]
-        score = np.einsum("bkd,bd->bk", vectors, context) + bias[picked]
-        error = -1 / (1 + np.exp(noise_log[picked] - score))
-        error[:, 0] += 1
-        error /= batch
-        to_context = np.einsum("bk,bkd->bd", error, vectors)
-        # Sums over repeated classes are products with one-hot matrices.
-        weights = np.zeros((batch, CLASSES), dtype=np.float32)
-        np.add.at(weights, (np.arange(batch)[:, None], picked), error)
-        steps_up = [np.zeros_like(p) for p in parameters]
-        for place in (0, 1):
-            np.add.at(steps_up[0], before[place], to_context @ turns[place].T)
-            steps_up[1][place] = inputs[before[place]].T @ to_context
-        steps_up[2] = weights.T @ context
-        steps_up[3] = weights.sum(axis=0)
-        for parameter, square, step in zip(parameters, squares, steps_up, strict=True):
-            square += step ** 2
-            parameter += rate * step / np.sqrt(square)
-    context = ((inputs @ turns[0])[:, None] + (inputs @ turns[1])[None]).reshape(-1, size)
-    scores = context @ outputs.T + bias
+
+    ids: Lookup
+    end: int
+    other: int
+    frequency: np.ndarray
+    class_of: np.ndarray
+    rows: np.ndarray
+
+    @property
+    def tables(self) -> list[np.ndarray]:
+        size = len(self.frequency)
+        return np.split(self.rows, [size, 2 * size, 3 * size])
+
+
+def start_vectors(hashes: np.ndarray, counts: np.ndarray, ends: int, others: int, seed: int = 1) -> Vectors:
+    """Vectors before training: every context predicts each word by its frequency."""
+    counts = np.concatenate([counts, [ends, others]]) + 1.0
+    order = np.argsort(-counts, kind="stable")
+    places = np.argsort(order, kind="stable")
+    frequency = counts[order] / counts.sum()
+    # Words in order of frequency are cut where another equal share of all tokens begins.
+    share = np.floor((np.cumsum(frequency) - frequency) * CLASSES)
+    class_of = np.unique(share, return_inverse=True)[1]
+    size = len(frequency)
+    rows = np.zeros((3 * size + class_of[-1] + 1, SIZE + 1), dtype=np.float32)
+    rows[:2 * size, :SIZE] = np.random.default_rng(seed).normal(0, 0.2, (2 * size, SIZE))
+    rows[2 * size:3 * size, SIZE] = np.log(frequency)
+    rows[3 * size:, SIZE] = np.log(np.bincount(class_of, weights=frequency))
+    ids = Lookup(np.append(hashes, END_HASH), places[:-1], places[-1])
+    return Vectors(ids, int(places[-2]), int(places[-1]), frequency, class_of, rows)
+
+
+class Learner:
+    """One task's copy of the vectors, improved by the texts that it reads."""
+
+    def __init__(self, start: Vectors, batch: int = 2048, noise: int = 64, rate: float = 0.1, seed: int = 1):
+        self.vectors, self.batch, self.noise, self.rate = start, batch, noise, rate
+        self.rows = start.rows.copy()
+        self.squares = np.ones_like(self.rows)
+        self.seen = np.zeros(len(self.rows))
+        self.random = np.random.default_rng(seed)
+        self.spread = np.cumsum(start.frequency)
+        class_frequency = np.bincount(start.class_of, weights=start.frequency)
+        self.noise_logs = [np.log(noise * f).astype(np.float32) for f in (start.frequency, class_frequency)]
+
+    def _improve(self, rows: np.ndarray, steps: np.ndarray) -> None:
+        """Move each row by the sum of its steps, the less the further it has moved before."""
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        firsts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+        own, total = rows[firsts], np.add.reduceat(steps[order], firsts)
+        self.squares[own] += total ** 2
+        self.rows[own] += self.rate * total / np.sqrt(self.squares[own])
+        self.seen[own] += np.diff(np.append(firsts, len(rows)))
+
+    def read(self, tokens: Tokens) -> None:
+        """Learn from every token once, in random order."""
+        model, size = self.vectors, len(self.vectors.frequency)
+        ids = model.ids(tokens.hashes)
+        first, second = contexts(ids, tokens.starts, model.end)
+        order = self.random.permutation(len(ids))
+        for at in range(0, len(ids), self.batch):
+            picked = order[at:at + self.batch]
+            before = np.concatenate([first[picked], second[picked] + size])
+            context = self.rows[before].reshape(2, len(picked), -1).sum(axis=0)
+            context[:, SIZE] = 1
+            others = np.searchsorted(self.spread, self.random.random(self.noise)).clip(max=size - 1)
+            to_context = np.zeros_like(context)
+            # The same noise words teach the words' scores and, by their classes, those of the classes.
+            for base, target, noise, logs in ((2 * size, ids[picked], others, self.noise_logs[0]),
+                                              (3 * size, model.class_of[ids[picked]], model.class_of[others], self.noise_logs[1])):
+                right, wrong = self.rows[base + target], self.rows[base + noise]
+                missed = 1 / (1 + np.exp(np.einsum("bd,bd->b", right, context) - logs[target]))
+                fooled = -1 / (1 + np.exp(logs[noise] - context @ wrong.T))
+                to_context += missed[:, None] * right + fooled @ wrong
+                self._improve(np.concatenate([base + target, base + noise]),
+                              np.concatenate([missed[:, None] * context, fooled.T @ context]))
+            to_context[:, SIZE] = 0
+            self._improve(before, np.concatenate([to_context, to_context]))
+
+
+def train_pass(df: DataFrame, text: str, start: Vectors) -> Vectors:
+    """Let every task learn from its texts, and average what they learned about each row by how often they met it."""
+    shared = df.sparkSession.sparkContext.broadcast(start)
+    names = [f"x{k}" for k in range(SIZE + 1)]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = Learner(shared.value)
+        for batch in batches:
+            learner.read(scan_tokens(batch.column(0)))
+        met = np.flatnonzero(learner.seen)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(met), pa.array(learner.seen[met]), *[pa.array(column) for column in learner.rows[met].T.copy()]],
+            names=["place", "seen", *names])
+
+    learned = df.select(F.col(text).alias("text")).mapInArrow(learn, "place long, seen double, " + ", ".join(f"{n} float" for n in names))
+    # Fewer than 3 * VECTOR_WORDS + CLASSES rows, whatever the size of the corpus.
+    means = learned.groupBy("place").agg(*[(F.sum(F.col(n) * F.col("seen")) / F.sum("seen")).cast("float").alias(n) for n in names]).toArrow()
+    rows = start.rows.copy()
+    rows[means["place"].to_numpy()] = np.stack([means[n].to_numpy() for n in names], axis=1)
+    return replace(start, rows=rows)
+
+
+def _log_share(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The log of each row's own item's share, when items have shares by the exponentials of their scores."""
     scores -= scores.max(axis=1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+    return scores[np.arange(len(own)), own] - np.log(np.exp(scores).sum(axis=1))
+
+
+def token_logs(model: Vectors, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The normalised log10 probability of every token after the two before it."""
+    first, second = contexts(ids, starts, model.end)
+    last_but_one, last, words, classes = model.tables
+    members = np.searchsorted(model.class_of, np.arange(len(classes) + 1))
+    logs = np.empty(len(ids))
+    for at in range(0, len(ids), BLOCK):
+        own = ids[at:at + BLOCK]
+        context = last_but_one[first[at:at + BLOCK]] + last[second[at:at + BLOCK]]
+        context[:, SIZE] = 1
+        kind = model.class_of[own]
+        found = _log_share(context @ classes.T, kind)
+        order = np.argsort(kind, kind="stable")
+        groups = np.searchsorted(kind[order], np.arange(len(classes) + 1))
+        for k in np.flatnonzero((np.diff(members) > 1) & (np.diff(groups) > 0)):
+            group = order[groups[k]:groups[k + 1]]
+            found[group] += _log_share(context[group] @ words[members[k]:members[k + 1]].T, own[group] - members[k])
+        logs[at:at + BLOCK] = found
+    return logs / np.log(10)
 
 
 @dataclass
 class LanguageModel:
-    """What scoring needs: token counts, and the trained class probabilities."""
+    """What scoring needs: token counts, and the trained vectors."""
 
     words: DataFrame
     total: int
     distinct: int
-    classes: Lookup
-    table: np.ndarray
+    vectors: Vectors
     other_total: int
     other_distinct: int
 
 
-def fit_language_model(df: DataFrame, text: str) -> LanguageModel:
-    """Count tokens in all texts of ``df`` and train the model on them."""
+def fit_language_model(df: DataFrame, text: str, passes: int = 2) -> LanguageModel:
+    """Count tokens in all texts of ``df`` and train the model on them, reading them ``passes`` times.
+
+    Null texts count as empty. Without any text, every word is equally unlikely.
+    """
     words = stored(count_tokens(df, text), "token-counts")
     end = int(END_HASH.view(np.int64))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    hashes = np.array([row.word for row in top] + [end], dtype=np.int64).view(np.uint64)
-    classes = Lookup(hashes, np.array([*range(len(top)), END], dtype=np.int64), OTHER)
-    ends = words.where(F.col("word") == end).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    follow = count_classes(df, text, classes).toPandas()
-    table = train_vectors(follow["cell"].to_numpy(np.int64), follow["n"].to_numpy(np.float64))
-    return LanguageModel(words, total, distinct, classes, table,
-                         total - ends - sum(row.n for row in top), distinct - (ends > 0) - len(top))
+    total, distinct, ends = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == end, F.col("n"))), F.lit(0))).first()
+    often = words.where((F.col("word") != end) & (F.col("n") >= LEAST_COUNT) & (F.col("n") > total / VECTOR_WORDS)).orderBy("word").toArrow()
+    hashes, counts = often["word"].to_numpy().view(np.uint64), often["n"].to_numpy()
+    others = total - ends - int(counts.sum())
+    vectors = start_vectors(hashes, counts, ends, others)
+    for _ in range(passes):
+        vectors = train_pass(df, text, vectors)
+    return LanguageModel(words, total, distinct, vectors, others, distinct - (ends > 0) - len(hashes))
 
 
 def score_texts(df: DataFrame, text: str, model: LanguageModel) -> DataFrame:
@@ -190,13 +269,12 @@ def score_texts(df: DataFrame, text: str, model: LanguageModel) -> DataFrame:
     (log10 probability by token counts alone, each count raised by 1) and
     ``score`` (log10 probability by the model). A null text counts as empty.
 
-    A word outside the frequent ones has the probability of their shared class,
-    split among its members by count plus 1, with one more share for unseen words.
+    A word without vectors has the probability of all such words together, split
+    among them by count plus 1, with one more share for unseen words.
     """
     known = model.words.where(F.col("n") > model.total / LOOKUP_WORDS).toPandas()
     counts = Lookup(known["word"].to_numpy(np.int64).view(np.uint64), known["n"].to_numpy(np.int64), 0)
-    classes, table = model.classes, model.table
-    shared = df.sparkSession.sparkContext.broadcast((counts, classes, table))
+    shared = df.sparkSession.sparkContext.broadcast((counts, model.vectors))
     base_floor = float(np.log10(model.total + model.distinct + 1))
     other_floor = float(np.log10(max(1, model.other_total + model.other_distinct + 1)))
     schema = df.select(F.struct("*").alias("row")).schema
@@ -205,12 +283,12 @@ def score_texts(df: DataFrame, text: str, model: LanguageModel) -> DataFrame:
         schema = schema.add(name, kind)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, classes, table = shared.value
+        counts, vectors = shared.value
         for batch in batches:
             tokens = scan_tokens(batch.column(2))
-            own, seen = classes(tokens.hashes), counts(tokens.hashes)
+            own, seen = vectors.ids(tokens.hashes), counts(tokens.hashes)
             logs = np.log10(seen + 1.0)
-            model_log = table[contexts(own, tokens.starts), own] + np.where(own == OTHER, logs - other_floor, 0.0)
+            model_log = token_logs(vectors, own, tokens.starts) + np.where(own == vectors.other, logs - other_floor, 0.0)
             firsts = tokens.starts[:-1]
             total = [np.add.reduceat(x, firsts) if len(firsts) else x for x in (seen > 0, logs - base_floor, model_log)]
             rare = np.flatnonzero(seen == 0)
