@@ -15,6 +15,10 @@ close to each other. The join works in three steps:
    members in different components, the smaller of which leads. The triangle inequality
    leaves only pairs whose distances to the pivot differ by at most the radius.
 
+Texts are fetched only for pairs that may be within the radius: each set has a sketch of
+a bit or two per shingle, and two sketches differ in no more bits than their sets differ
+in shingles. That bounds the distance of the other pairs from below.
+
 Documents with the same shingle set are one node throughout.
 """
 
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -51,6 +55,13 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total]))[0] >> np.uint64(1))
 
 
+def odd_bits(shingles: np.ndarray) -> np.ndarray:
+    """A sketch of a set: shingles are dealt over at least as many bits, and a bit is set if it gets an odd number."""
+    count = max(64, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 0
+    odd = np.bincount((shingles & np.uint64(max(count - 1, 0))).view(np.int64), minlength=count) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def common_shingles(df: DataFrame, text: str) -> np.ndarray:
     """The shingles that most often recur among texts read together, the most common last."""
 
@@ -70,23 +81,24 @@ def enter_regions(df: DataFrame, text: str, common: np.ndarray, carried: list[st
     """Name each row's shingle set and list the regions it enters.
 
     Returns ``row`` (the carried columns), ``place`` (a unique number), ``key``
-    (a hash of the text), ``node`` (the set's name), ``size`` (its shingles) and ``regions``. Copies of a set that are read
-    together enter their regions once.
+    (a hash of the text), ``node`` (the set's name), ``size`` (its shingles), ``odd`` (its sketch) and ``regions``. Copies
+    of a set that are read together have one sketch, and enter their regions once.
     """
     kept = df.select(F.struct(*carried).alias("row"), F.monotonically_increasing_id().alias("place"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     schema = kept.drop("text").schema
-    schema = schema.add("node", "long").add("size", "long").add("regions", ArrayType(LongType()))
+    schema = schema.add("node", "long").add("size", "long").add("odd", ArrayType(LongType())).add("regions", ArrayType(LongType()))
     shared = df.sparkSession.sparkContext.broadcast((np.sort(common), np.argsort(common)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, ranks = shared.value
         for batch in batches:
-            nodes, sizes, regions, seen = [], [], [], set()
+            nodes, sizes, sketches, regions, seen = [], [], [], [], set()
             for shingles in shingle_sets(scan_words(batch.column(3)), SHINGLE_WORDS):
                 node, size = set_name(shingles), len(shingles)
-                entered = shingles[:0]
+                entered, sketch = shingles[:0], None
                 if node not in seen:
                     seen.add(node)
+                    sketch = odd_bits(shingles)
                     rank = np.zeros(size, dtype=np.int64)
                     if len(names):
                         at = np.minimum(np.searchsorted(names, shingles), len(names) - 1)
@@ -95,11 +107,12 @@ def enter_regions(df: DataFrame, text: str, common: np.ndarray, carried: list[st
                     entered = shingles[np.argsort(rank, kind="stable")[:size - needed + 1]] if size else entered
                 nodes.append(node)
                 sizes.append(size)
+                sketches.append(sketch)
                 regions.append(entered)
             bounds = np.cumsum([0, *map(len, regions)]).astype(np.int32)
             values = np.concatenate(regions).view(np.int64) if regions else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                [*batch.columns[:3], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64())),
                  pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))], names=schema.names)
 
     return stored(kept.mapInArrow(describe, schema), "regions")
@@ -110,6 +123,28 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_NODES else df
 
 
+def _folded(odd: Column, length: Column) -> Column:
+    """The sketch that the set would have with ``length`` numbers, which is all it has or half of them."""
+    halves = F.slice(odd, F.lit(1), length), F.slice(odd, length + 1, length)
+    return F.when(F.size(odd) > length, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(odd)
+
+
+def bounded(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to pairs ``(a, b)`` the least ``distance`` that their sketches allow, and whether they are ``possible`` links."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sketches = stored(
+        members.where("odd is not null").join(nodes, "node", "left_semi").groupBy("node").agg(F.first("size").alias("size"), F.first("odd").alias("odd")),
+        "sketches")
+    sides = [sketches.select(F.col("node").alias(side), F.struct("size", "odd").alias(f"of_{side}")) for side in ("a", "b")]
+    odd_a, odd_b = F.col("of_a.odd"), F.col("of_b.odd")
+    length = F.least(F.size(odd_a), F.size(odd_b))
+    different = F.zip_with(_folded(odd_a, length), _folded(odd_b, length), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    compared = pairs.join(sides[0], "a").join(sides[1], "b").select(
+        "a", "b", (F.col("of_a.size") + F.col("of_b.size")).alias("total"), F.aggregate(different, F.lit(0), lambda n, x: n + x).alias("apart"))
+    possible = (100 + MIN_PERCENT) * F.col("apart") <= (100 - MIN_PERCENT) * F.col("total")
+    return stored(compared.select("a", "b", (2 * F.col("apart") / (F.col("total") + F.col("apart"))).alias("distance"), possible.alias("possible")), "bounded-pairs")
+
+
 def texts_of(df: DataFrame, text: str, members: DataFrame, nodes: DataFrame) -> DataFrame:
     """One ``text`` for each ``node`` listed in ``nodes``."""
     wanted = _small(stored(members.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")), "wanted-texts"))
@@ -171,13 +206,17 @@ def link_similar(df: DataFrame, doc_id: str, text: str, carried: list[str] | Non
     discard(entered)
     close_sizes = 100 * F.col("pivot_size") >= MIN_PERCENT * F.col("size")
     stars = regions.where(close_sizes & (F.col("node") != F.col("pivot"))).select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    stars = stored(stars, "pivot-pairs")
-    texts = texts_of(df, text, members, stars.select(F.explode(F.array("a", "b")).alias("node")))
-    distances = measure(stars, texts)
+    stars = bounded(stored(stars, "pivot-pairs"), members)
+    close = stars.where("possible").select("a", "b")
+    texts = texts_of(df, text, members, close.select(F.explode(F.array("a", "b")).alias("node")))
+    distances = measure(close, texts)
     linked = 100 * F.col("shared") >= MIN_PERCENT * F.col("joint")
     edges = distances.where(linked).select("a", "b")
     labels = connected_components(edges)
-    pairs = stored(_open_pairs(regions, distances, labels), "open-pairs")
+    exact = 1 - F.col("shared") / F.col("joint")
+    known = distances.select("a", "b", exact.alias("least"), exact.alias("most")).union(
+        stars.where("not possible").select("a", "b", "distance", F.lit(1.0)))
+    pairs = bounded(stored(_open_pairs(regions, known, labels), "open-pairs"), members).where("possible").select("a", "b")
     discard(regions)
     if pairs.take(1):
         # Texts that were fetched before are not fetched again.
@@ -195,19 +234,22 @@ def link_similar(df: DataFrame, doc_id: str, text: str, carried: list[str] | Non
         (F.col("place") == F.col("leader.place")).alias("first"))
 
 
-def _open_pairs(regions: DataFrame, distances: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of a region that may be close although they are in different components so far."""
-    known = distances.select(F.col("a").alias("pivot"), F.col("b").alias("node"), (1 - F.col("shared") / F.col("joint")).alias("distance"))
+def _open_pairs(regions: DataFrame, known: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of a region that may be close although they are in different components so far.
+
+    ``known`` has the ``least`` and the ``most`` that the distance from a pivot ``a`` to a member ``b`` can be.
+    """
+    known = known.withColumnsRenamed({"a": "pivot", "b": "node"})
     placed = (
         regions.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         .withColumn("low", F.min("label").over(W.partitionBy("region"))).withColumn("high", F.max("label").over(W.partitionBy("region")))
         .where("low != high").join(known, ["pivot", "node"], "left")
         .where(F.col("node") != F.col("pivot"))
-        .select("region", "node", "size", "at", "leads", "label", "distance")
+        .select("region", "node", "size", "at", "leads", "label", "least", "most")
     )
     radius = 1 - MIN_PERCENT / 100 + 1e-9
     x, y = placed.where("leads").alias("x"), placed.alias("y")
-    apart = F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")), F.lit(0.0))
+    apart = F.coalesce(F.greatest(F.col("x.least") - F.col("y.most"), F.col("y.least") - F.col("x.most")), F.lit(0.0))
     # The first shingle that two sets share has all the others after it, in both.
     most_shared = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     enough = (100 + MIN_PERCENT) * most_shared >= MIN_PERCENT * (F.col("x.size") + F.col("y.size"))

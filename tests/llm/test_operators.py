@@ -5,11 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lodestar.llm import (decontamination, jaccard_join, language_id, language_model, licences, mixing, personal_data,
                           quality, repeats, sharding)
+from lodestar.llm.wordscan import mixed
 
 PROSE = "the river ran over its banks and took the old wooden bridge with it before anyone in the village woke up that day"
 # Made-up rows: nulls in every column, repeated rows and ids, empty, blank and very long texts.
@@ -68,6 +70,25 @@ def test_chains_and_near_misses_match_brute_force(spark):
     assert got == dict(enumerate(label))
 
 
+def test_sketches_never_rule_out_a_link(spark):
+    draw = random.Random(8)
+    # Sizes on both sides of 64, 128 and 256, where sketches change their length.
+    sets = [np.array(sorted(draw.sample(range(1 << 40), size)), np.uint64) for size in (60, 64, 66, 120, 129, 250, 260)]
+    sets += [np.unique(np.append(s[draw.randint(0, 20):], mixed(np.arange(draw.randint(0, 20), dtype=np.uint64)))) for s in sets * 6]
+    members = spark.createDataFrame([(k, len(s), jaccard_join.odd_bits(s).tolist()) for k, s in enumerate(sets)], "node long, size long, odd array<long>")
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a) if 0.7 < len(sets[a]) / len(sets[b]) < 1.4]
+    found = jaccard_join.bounded(spark.createDataFrame(pairs, "a long, b long"), members).collect()
+    assert len(found) == len(pairs)
+    ruled_out = 0
+    for r in found:
+        shared = len(np.intersect1d(sets[r.a], sets[r.b]))
+        joint = len(sets[r.a]) + len(sets[r.b]) - shared
+        assert r.distance <= 1 - shared / joint + 1e-9
+        assert r.possible or 100 * shared < 75 * joint
+        ruled_out += not r.possible
+    assert ruled_out > len(pairs) / 2
+
+
 def test_repeated_strings_are_removed(rows, none):
     length = 320
     block = "".join(chr(97 + k * k % 23) for k in range(500))
