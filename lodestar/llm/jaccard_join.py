@@ -119,7 +119,7 @@ def enter_regions(df: DataFrame, text: str, common: np.ndarray, carried: list[st
 
 
 def _small(df: DataFrame) -> DataFrame:
-    """``df``, marked for broadcast if it is small enough, so that a join with texts leaves them where they are."""
+    """``df``, marked for broadcast if it is small enough, so that a join leaves the other side where it is."""
     return F.broadcast(df) if df.count() <= BROADCAST_NODES else df
 
 
@@ -131,7 +131,7 @@ def _folded(odd: Column, length: Column) -> Column:
 
 def bounded(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add to pairs ``(a, b)`` the least ``distance`` that their sketches allow, and whether they are ``possible`` links."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = _small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     sketches = stored(
         members.where("odd is not null").join(nodes, "node", "left_semi").groupBy("node").agg(F.first("size").alias("size"), F.first("odd").alias("odd")),
         "sketches")
@@ -239,14 +239,14 @@ def _open_pairs(regions: DataFrame, known: DataFrame, labels: DataFrame) -> Data
 
     ``known`` has the ``least`` and the ``most`` that the distance from a pivot ``a`` to a member ``b`` can be.
     """
-    known = known.withColumnsRenamed({"a": "pivot", "b": "node"})
-    placed = (
-        regions.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    known = _small(stored(known.withColumnsRenamed({"a": "pivot", "b": "node"}), "pivot-distances"))
+    placed = stored(
+        regions.join(_small(stored(labels, "labels")), "node", "left").withColumn("label", F.coalesce("label", "node"))
         .withColumn("low", F.min("label").over(W.partitionBy("region"))).withColumn("high", F.max("label").over(W.partitionBy("region")))
         .where("low != high").join(known, ["pivot", "node"], "left")
         .where(F.col("node") != F.col("pivot"))
-        .select("region", "node", "size", "at", "leads", "label", "least", "most")
-    )
+        .select("region", "node", "size", "at", "leads", "label", "least", "most"),
+        "open-regions")
     radius = 1 - MIN_PERCENT / 100 + 1e-9
     x, y = placed.where("leads").alias("x"), placed.alias("y")
     apart = F.coalesce(F.greatest(F.col("x.least") - F.col("y.most"), F.col("y.least") - F.col("x.most")), F.lit(0.0))
