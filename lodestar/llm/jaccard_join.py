@@ -131,7 +131,7 @@ def _folded(odd: Column, length: Column) -> Column:
 
 def bounded(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add to pairs ``(a, b)`` the least ``distance`` that their sketches allow, and whether they are ``possible`` links."""
-    nodes = _small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    nodes = _small(stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "paired-nodes"))
     sketches = stored(
         members.where("odd is not null").join(nodes, "node", "left_semi").groupBy("node").agg(F.first("size").alias("size"), F.first("odd").alias("odd")),
         "sketches")
