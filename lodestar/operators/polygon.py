@@ -45,7 +45,9 @@ MAX_LEVEL = 12
 MAX_REACH = 75.0
 #: Cells on a side of a ring's grid: as many as edges, but at most this often the root of the number of points. More
 #: would cost more rows for the edges than they save for the points.
-CELLS_PER_ROOT = 8
+CELLS_PER_ROOT = 1
+#: Tables with a row or a few per ring are broadcast up to this number of rings, since one ring may have most of the rows.
+BROADCAST_RINGS = 10_000
 
 
 def build_rings(points: DataFrame, group_cols: tuple[str, ...] = (), order_col: str = "seq") -> DataFrame:
@@ -105,6 +107,11 @@ def ring_vertices(points: DataFrame, ring_key: tuple[str, ...], order_col: str)
     return placed.select("__ring", "pos", x.alias("x"), y.alias("y"), z.alias("z"))
 
 
+def _per_ring(rings: DataFrame, frames: DataFrame) -> DataFrame:
+    """``rings``, marked for broadcast if ``frames`` lists few enough rings, so that a join leaves a ring's rows where they are."""
+    return F.broadcast(rings) if frames.limit(BROADCAST_RINGS + 1).count() <= BROADCAST_RINGS else rings
+
+
 def _turn(degrees: Column) -> Column:
     """An angle in degrees brought into [-180, 180)."""
     return F.pmod(degrees + 180.0, F.lit(360.0)) - 180.0
@@ -183,7 +190,7 @@ def ring_frames(vertices: DataFrame) -> DataFrame:
         *[(F.col(f"m{i}") * F.col(f"e{j}") - F.col(f"m{j}") * F.col(f"e{i}")).alias(f"n{k}") for i, j, k in ("yzx", "zxy", "xyz")])
     # Stored, since sums may round differently when computed again.
     frames = turned.checkpoint(eager=True)
-    reach = vertices.join(frames.select("__ring", "mx", "my", "mz"), "__ring").groupBy("__ring").agg(
+    reach = vertices.join(_per_ring(frames.select("__ring", "mx", "my", "mz"), frames), "__ring").groupBy("__ring").agg(
         F.coalesce(F.min(_dot("", "m")), F.lit(-1.0)).alias("reach"))
     return frames.join(reach, "__ring").checkpoint(eager=True)
 
@@ -213,16 +220,18 @@ def ring_candidates(located: DataFrame, frames: DataFrame) -> DataFrame:
     levels = [row.level for row in listed.select("level").distinct().collect()]
     listed = listed.select("*", F.inline(near)).select(*frames.drop("x", "y", "z").columns, "level", *cube("m", "d"))
     placed = located.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).select("*", *cube("", None))
-    return placed.join(listed, ["level", "cx", "cy", "cz"]).where(_dot("", "m") >= F.col("reach") - 1e-9).drop("level", "cx", "cy", "cz")
+    return placed.join(_per_ring(listed, frames), ["level", "cx", "cy", "cz"]).where(_dot("", "m") >= F.col("reach") - 1e-9).drop("level", "cx", "cy", "cz")
 
 
 def _inside_in_plane(located: DataFrame, vertices: DataFrame, frames: DataFrame) -> DataFrame:
     """(lon, lat, __ring) for the points inside rings of limited reach, by a grid per ring."""
-    corner = _projected(vertices.join(frames.drop("x", "y", "z", "first", "last", "n_edges", "reach"), "__ring")).select("__ring", "pos", "u", "v")
+    corner = _projected(vertices.join(_per_ring(frames.drop("x", "y", "z", "first", "last", "n_edges", "reach"), frames), "__ring")).select("__ring", "pos", "u", "v")
     ends = corner.select("__ring", (F.col("pos") - 1).alias("pos"), F.col("u").alias("u2"), F.col("v").alias("v2"))
     closing = corner.withColumnRenamed("pos", "first").join(frames.select("__ring", "first", "last"), ["__ring", "first"])
     ends = ends.unionByName(closing.select("__ring", F.col("last").alias("pos"), F.col("u").alias("u2"), F.col("v").alias("v2")))
-    edges = corner.join(ends, ["__ring", "pos"]).select("__ring", F.col("u").alias("u1"), F.col("v").alias("v1"), "u2", "v2").checkpoint(eager=True)
+    edges = corner.join(ends, ["__ring", "pos"]).select("__ring", F.col("u").alias("u1"), F.col("v").alias("v1"), "u2", "v2")
+    # Few bytes of edges make very many rows below, so they are dealt over all tasks.
+    edges = edges.repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))).checkpoint(eager=True)
 
     # A margin keeps the grid's lines off the outermost vertices.
     boxes = edges.groupBy("__ring").agg(
@@ -230,10 +239,11 @@ def _inside_in_plane(located: DataFrame, vertices: DataFrame, frames: DataFrame)
     boxes = boxes.select("__ring", *[(F.col(f"{c}0") - F.col(f"d{c}") * 0.0137 - 1e-12).alias(f"{c}0") for c in "uv"],
                          *[(F.col(f"d{c}") * 1.0291 + 3e-12).alias(f"d{c}") for c in "uv"])
     within = (F.col("u") > F.col("u0")) & (F.col("u") < F.col("u0") + F.col("du")) & (F.col("v") > F.col("v0")) & (F.col("v") < F.col("v0") + F.col("dv"))
-    met = _projected(ring_candidates(located, frames)).select("__ring", "lon", "lat", "u", "v", "n_edges").join(boxes, "__ring").where(within).checkpoint(eager=True)
+    met = _projected(ring_candidates(located, frames)).select("__ring", "lon", "lat", "u", "v", "n_edges").join(_per_ring(boxes, frames), "__ring").where(within).checkpoint(eager=True)
     sides = F.least(F.max("n_edges"), F.ceil(CELLS_PER_ROOT * F.sqrt(F.count(F.lit(1)))))
     grids = met.groupBy("__ring", "u0", "v0", "du", "dv").agg(sides.alias("cells")).select(
         "__ring", "u0", "v0", "cells", (F.col("du") / F.col("cells")).alias("w"), (F.col("dv") / F.col("cells")).alias("h"))
+    grids = _per_ring(grids, frames)
 
     def cell(value: Column, start: str, size: str) -> Column:
         return F.least(F.greatest(F.floor((value - F.col(start)) / F.col(size)), F.lit(0)), F.col("cells") - 1)
