@@ -18,6 +18,9 @@ cells of 3-D unit vectors:
 * Identical locations are searched once: the left side is reduced to its
   distinct locations and the right side to the ``k`` smallest ids per
   location, so a location repeated by a third of all rows costs one search.
+* Both sides of every join grow with the points, so rows are merged (the
+  ``merge`` hint) and none of these tables is collected for a broadcast,
+  however small Spark takes it to be.
 * Each round's rows are checkpointed to the shared folder, which cuts the
   lineage and survives lost executors.
 
@@ -118,8 +121,8 @@ def _start_levels(locations: DataFrame, cell_counts: DataFrame, k: int) -> DataF
                               (F.col("rcy") + F.col("dy")).alias("rcy"), (F.col("rcz") + F.col("dz")).alias("rcz"))
                .agg(F.sum("n").alias("n")).where(F.col("n") >= k).select("level", "rcx", "rcy", "rcz"))
     full = by_cell.unionByName(by_area).distinct()
-    best = own.join(full, ["level", "rcx", "rcy", "rcz"]).groupBy("lon", "lat").agg(F.max("level").alias("start"))
-    return locations.join(best, ["lon", "lat"], "left").select(
+    best = own.join(full.hint("merge"), ["level", "rcx", "rcy", "rcz"]).groupBy("lon", "lat").agg(F.max("level").alias("start"))
+    return locations.join(best.hint("merge"), ["lon", "lat"], "left").select(
         "lon", "lat", "x", "y", "z", F.coalesce(F.col("start"), F.lit(0)).alias("level"))
 
 
@@ -152,13 +155,13 @@ def search_cells(locations: DataFrame, cell_counts: DataFrame, k: int) -> DataFr
     h = _level_size(F.col("level"))
     around = start.select("*", F.inline(_neighbour_offsets())).select(
         "lon", "lat", "x", "y", "z", "level", *[(F.floor(F.col(c) / h) + F.col(f"d{c}")).alias(f"rc{c}") for c in "xyz"])
-    frontier = _rule_out(around.join(cell_counts, cell), k).checkpoint(eager=True)
+    frontier = _rule_out(around.join(cell_counts.hint("merge"), cell), k).checkpoint(eager=True)
     parts = cell_counts.select(
         (F.col("level") - 1).alias("level"), *[F.floor(F.col(c) / 4).alias(c) for c in cell[1:]],
         *[F.col(c).alias(f"part_{c}") for c in cell[1:]], F.col("n").alias("part_n"))
     full = (F.col("n") > 4 * k) & (F.col("level") < LEVELS - 1)
     while frontier.where(full).take(1):
-        divided = frontier.where(full).drop("n").join(parts, cell).select(
+        divided = frontier.where(full).drop("n").join(parts.hint("merge"), cell).select(
             "lon", "lat", "x", "y", "z", (F.col("level") + 1).alias("level"), *[F.col(f"part_{c}").alias(c) for c in [*cell[1:], "n"]])
         frontier = _rule_out(frontier.where(~full).unionByName(divided), k).checkpoint(eager=True)
     return frontier
@@ -180,7 +183,7 @@ def knn_locations(left_points: DataFrame, right_points: DataFrame, k: int = 1) -
     placed = _level_cells(right, "r", levels)
     distance = haversine_m(F.col("lon"), F.col("lat"), F.col("rlon"), F.col("rlat"))
     order = Window.partitionBy("lon", "lat").orderBy("distance_m", "rid")
-    return (cells.join(placed, ["level", "rcx", "rcy", "rcz"]).select("lon", "lat", "rid", distance.alias("distance_m"))
+    return (cells.join(placed.hint("merge"), ["level", "rcx", "rcy", "rcz"]).select("lon", "lat", "rid", distance.alias("distance_m"))
             .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
             .select("lon", "lat", "rank", "rid", "distance_m"))
 
@@ -189,7 +192,7 @@ def knn_join(left: DataFrame, left_id: str, right_points: DataFrame, k: int = 1)
     """(``left_id``, rank, rid, distance_m) for every row of ``left`` (columns
     ``left_id, lon, lat``, all valid), joined back from its location."""
     found = knn_locations(left.select("lon", "lat"), right_points, k)
-    return left.select(left_id, "lon", "lat").join(found, ["lon", "lat"]).select(
+    return left.select(left_id, "lon", "lat").join(found.hint("merge"), ["lon", "lat"]).select(
         left_id, "rank", "rid", "distance_m")
 
 

@@ -100,8 +100,8 @@ def nearest_city_per_meteorite_job(spark: SparkSession, base_dir: str) -> DataFr
     right = pl.city_points(all_cities).select(F.col("city_id").alias("rid"), "lon", "lat")
     left = fallen_points(spark, base_dir).select(F.col("rid").alias("meteorite_id"), "lon", "lat")
     found = knn_join(left, "meteorite_id", right, k=1)
-    return left.join(found, "meteorite_id", "left").join(
-        all_cities.select(F.col("city_id").alias("rid"), "city"), "rid", "left").select(
+    return left.join(found.hint("merge"), "meteorite_id", "left").join(
+        all_cities.select(F.col("city_id").alias("rid"), "city").hint("merge"), "rid", "left").select(
         "meteorite_id", F.col("rid").alias("city_id"), "city", "distance_m")
 
 

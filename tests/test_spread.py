@@ -2,6 +2,7 @@
 
 import re
 
+from lodestar.operators.nearest import knn_join
 from lodestar.operators.polygon import points_in_ordered_rings
 
 
@@ -21,3 +22,10 @@ def test_rows_of_one_ring_are_not_dealt_by_ring(spark):
         assert {row.id for row in inside.collect()} == {1, 3}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_neighbours_are_found_without_broadcasts(spark):
+    points = spark.createDataFrame([(i, i * 1.5, i * 0.5) for i in range(40)], "rid long, lon double, lat double")
+    found = knn_join(points.withColumnRenamed("rid", "id"), "id", points, k=1)
+    assert "Broadcast" not in plan(found)
+    assert {(row.id, row.rid) for row in found.collect()} == {(i, i) for i in range(40)}
