@@ -11,12 +11,13 @@ the order, which would put a whole vocabulary into one task.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from lodestar.functions.text import ngram_structs, pad_tokens, tokenize
+from lodestar.functions.text import pad_tokens, tokenize
 
 ORDERS = (1, 2, 3)
 
@@ -35,10 +36,12 @@ def ngram_occurrences(tokenized: DataFrame, orders: tuple[int, ...] = ORDERS,
     bigram ``" "``, and a one-word line ``w`` yields ``w``, ``""`` and ``"w "``.
     """
     tokens = pad_tokens(F.col("tokens")) if pad_short_lines else F.col("tokens")
-    staged = tokenized.select(*keep, tokens.alias("__tokens"))
-    return staged.select(
-        *keep, F.inline(ngram_structs("__tokens", orders))
-    ).select(*keep, F.col("n").cast("int").alias("n"), F.col("pos").cast("int").alias("pos"), "ngram")
+    # The outer form keeps Spark from testing the list's size before it, which would clean each line once more.
+    words = tokenized.select(*keep, tokens.alias("__tokens")).select(*keep, "__tokens", F.posexplode_outer("__tokens").alias("__at", "__word"))
+    run = [F.col("__word"), *[F.get("__tokens", F.col("__at") + k) for k in range(1, max(orders))]]
+    # A run that would pass the end of the list is NULL.
+    starting = F.array(*[F.struct(F.lit(n).alias("n"), reduce(lambda a, b: F.concat(a, F.lit(" "), b), run[:n]).alias("ngram")) for n in orders])
+    return words.select(*keep, (F.col("__at") + 1).alias("pos"), F.inline(starting)).where("ngram is not null").select(*keep, "n", "pos", "ngram")
 
 
 def ngram_counts(occurrences: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

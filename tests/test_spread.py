@@ -2,6 +2,7 @@
 
 import re
 
+from lodestar.operators import ngrams as ng
 from lodestar.operators.nearest import knn_join
 from lodestar.operators.polygon import points_in_ordered_rings
 
@@ -29,3 +30,12 @@ def test_neighbours_are_found_without_broadcasts(spark):
     found = knn_join(points.withColumnRenamed("rid", "id"), "id", points, k=1)
     assert "Broadcast" not in plan(found)
     assert {(row.id, row.rid) for row in found.collect()} == {(i, i) for i in range(40)}
+
+
+def test_lines_are_cleaned_once_and_cut_by_generated_code(spark):
+    lines = spark.createDataFrame([("Don't co-op caf\u00e9_1\x0bx",), ("",), (None,)], "text string")
+    counts = ng.ngram_counts(ng.ngram_occurrences(ng.tokenized_lines(lines), keep=()))
+    assert "lambda" not in plan(counts)
+    assert plan(counts).count("regexp_replace(") == 1
+    assert {(row.n, row.ngram, row.cnt) for row in counts.collect()} == {
+        (1, "dont", 1), (1, "coop", 1), (1, "caf1x", 1), (2, "dont coop", 1), (2, "coop caf1x", 1), (3, "dont coop caf1x", 1)}
