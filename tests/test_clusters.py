@@ -3,6 +3,7 @@
 import math
 import random
 
+from lodestar.operators import clusters
 from lodestar.operators.clusters import connected_groups, density_clusters
 from lodestar.plans import geo_jobs as gj
 from lodestar.sources import places as pl
@@ -47,6 +48,26 @@ def test_clusters_equal_all_pairs(spark):
         assert {tuple(r) for r in density_clusters(df, radius, least).collect()} == all_pairs(rows, radius, least)
 
 
+def test_crowds_are_not_compared_place_by_place(spark, monkeypatch):
+    draw = random.Random(7)
+    # Two discs of 150 m side by side, whose rims come closest at an angle, and a few places around them.
+    discs = [(x, y) for x, y in ((draw.uniform(-150, 150), draw.uniform(-150, 150)) for _ in range(900)) if math.hypot(x, y) <= 150]
+    points = [(x + 425 * (k % 2), y + 425 * (k % 2)) for k, (x, y) in enumerate(discs)] + [(draw.uniform(-900, 1200), draw.uniform(-900, 1200)) for _ in range(12)]
+    rows = [(i, -78.9 + x / 90_000, 36.0 + y / 111_300) for i, (x, y) in enumerate(points)]
+    pairs = []
+
+    def counted(*args, **kwargs):
+        found = within(*args, **kwargs)
+        pairs.append(found.count())
+        return found
+
+    within = clusters.within_distance
+    monkeypatch.setattr(clusters, "within_distance", counted)
+    df = spark.createDataFrame(rows, "id long, lon double, lat double")
+    assert {tuple(r) for r in density_clusters(df, 300.0, 3).collect()} == all_pairs(rows, 300.0, 3)
+    assert sum(pairs) < 20 * len(rows)
+
+
 def test_foreclosures_equal_all_pairs(spark, odd):
     filings = read_table(spark, odd, "durham_foreclosures")
     usable = [tuple(r) for r in pl.foreclosure_points(filings).collect() if abs(r.lon) <= 180 and abs(r.lat) <= 90]
