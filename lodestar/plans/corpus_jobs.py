@@ -37,16 +37,16 @@ def tokenized(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def occurrences(spark: SparkSession, base_dir: str, pad: bool = False,
-                keep=("line_id", "piece_no")) -> DataFrame:
-    return ng.ngram_occurrences(tokenized(spark, base_dir), pad_short_lines=pad, keep=keep)
+                keep=("line_id", "piece_no"), orders: tuple[int, ...] = ng.ORDERS) -> DataFrame:
+    return ng.ngram_occurrences(tokenized(spark, base_dir), orders=orders, pad_short_lines=pad, keep=keep)
 
 
-def counts(spark: SparkSession, base_dir: str, pad: bool = False) -> DataFrame:
-    return ng.ngram_counts(occurrences(spark, base_dir, pad=pad, keep=()))
+def counts(spark: SparkSession, base_dir: str, pad: bool = False, orders: tuple[int, ...] = ng.ORDERS) -> DataFrame:
+    return ng.ngram_counts(occurrences(spark, base_dir, pad=pad, keep=(), orders=orders))
 
 
-def shared_counts(spark: SparkSession, base_dir: str, pad: bool = False) -> DataFrame:
-    """The count table, computed once and written as a table in the shared folder.
+def shared_counts(spark: SparkSession, base_dir: str, pad: bool = False, orders: tuple[int, ...] = ng.ORDERS) -> DataFrame:
+    """The count table of the given orders, computed once and written as a table in the shared folder.
 
     Jobs that join the counts to their own per-order sizes read the table
     twice. Spark cannot reuse the count shuffle across such a self-join here
@@ -54,7 +54,7 @@ def shared_counts(spark: SparkSession, base_dir: str, pad: bool = False) -> Data
     without this the whole corpus would be tokenised and counted twice.
     """
     path = os.path.join(job_dir(spark, "ngram_counts_shared"), "counts")
-    counts(spark, base_dir, pad=pad).write.mode("errorifexists").parquet(path)
+    counts(spark, base_dir, pad=pad, orders=orders).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(F.col("n").cast("int").alias("n"), "ngram", "cnt")
 
 
@@ -200,7 +200,7 @@ def ngram_model_build_padded_job(spark: SparkSession, base_dir: str, out_dir: st
 
 def context_continuations_job(spark: SparkSession, base_dir: str, context: str = DEFAULT_CONTEXT) -> DataFrame:
     """Every word seen after a two-word context, with trigram counts."""
-    return pr.context_continuations(shared_counts(spark, base_dir), context)
+    return pr.context_continuations(shared_counts(spark, base_dir, orders=(3,)), context)
 
 
 def context_lookup_job(spark: SparkSession, base_dir: str, context: str = DEFAULT_CONTEXT) -> DataFrame:

@@ -36,6 +36,14 @@ def test_one_context_needs_no_window(spark, sf001):
         assert "Window" not in _plan(job(spark, sf001))
 
 
+def test_words_after_a_context_need_only_trigrams(spark, sf001, monkeypatch):
+    given = []
+    found = corpus_jobs.pr.context_continuations
+    monkeypatch.setattr(corpus_jobs.pr, "context_continuations", lambda counts, context: given.append(counts) or found(counts, context))
+    assert corpus_jobs.context_continuations_job(spark, sf001).count() > 0
+    assert [r.n for r in given[0].select("n").distinct().collect()] == [3]
+
+
 def test_heavy_hitters_read_the_corpus_once(spark, sf001):
     assert _plan(corpus_jobs.ngram_heavy_hitters_approx_job(spark, sf001)).count("FileScan") == 1
 
