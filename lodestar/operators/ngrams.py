@@ -40,13 +40,18 @@ def ngram_occurrences(tokenized: DataFrame, orders: tuple[int, ...] = ORDERS,
     words = tokenized.select(*keep, tokens.alias("__tokens")).select(*keep, "__tokens", F.posexplode_outer("__tokens").alias("__at", "__word"))
     run = [F.col("__word"), *[F.get("__tokens", F.col("__at") + k) for k in range(1, max(orders))]]
     # A run that would pass the end of the list is NULL.
-    starting = F.array(*[F.struct(F.lit(n).alias("n"), reduce(lambda a, b: F.concat(a, F.lit(" "), b), run[:n]).alias("ngram")) for n in orders])
-    return words.select(*keep, (F.col("__at") + 1).alias("pos"), F.inline(starting)).where("ngram is not null").select(*keep, "n", "pos", "ngram")
+    starting = F.array(*[reduce(lambda a, b: F.concat(a, F.lit(" "), b), run[:n]) for n in orders])
+    # Plain strings are listed much faster than structs; their place in the list tells the order.
+    found = words.select(*keep, (F.col("__at") + 1).alias("pos"), F.posexplode(starting).alias("__order", "ngram")).where("ngram is not null")
+    return found.select(*keep, F.get(F.array(*map(F.lit, orders)), F.col("__order")).alias("n"), "pos", "ngram")
 
 
 def ngram_counts(occurrences: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Occurrences of every distinct (``by``..., n, ngram): column ``cnt``."""
-    return occurrences.groupBy(*by, "n", "ngram").agg(F.count(F.lit(1)).alias("cnt"))
+    # For keys that are all strings and numbers Spark first looks into a small table that most n-grams never get
+    # into, hashing each string byte by byte. A binary key goes to the main table at once.
+    counted = occurrences.groupBy(*by, "n", F.col("ngram").cast("binary").alias("ngram")).agg(F.count(F.lit(1)).alias("cnt"))
+    return counted.withColumn("ngram", F.col("ngram").cast("string"))
 
 
 def ngram_vocab_size(counts: DataFrame) -> DataFrame:

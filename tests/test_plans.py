@@ -52,3 +52,16 @@ def test_ranked_lists_are_cut_in_each_task(spark, sf001):
     for job in (corpus_jobs.next_word_top_k_job, corpus_jobs.ngram_top_k_job):
         plan = _plan(job(spark, sf001))
         assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_ngrams_are_counted_in_one_table(spark, capsys):
+    found = spark.range(10).selectExpr("cast(id % 3 + 1 as int) as n", "cast(id as string) as ngram")
+    # An adaptive plan has no code to show before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        corpus_jobs.ng.ngram_counts(found).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    code = capsys.readouterr().out
+    assert "partial_count" in code
+    assert "FastHashMap" not in code
