@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 #: Enough that a bucket is one task's work; a table keeps the number it began with.
 BUCKETS = 32
+#: A batch that gives each file at least this many rows is written by the tasks that made it, without another shuffle.
+ROWS_PER_FILE = 10_000
 
 
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType, before: float = float("inf"),
@@ -45,15 +47,21 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType, before: f
 
 
 def merge_batch(path: str, schema: T.StructType, keys: list[str], changes: DataFrame, batch_id: int,
-                combine: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS) -> None:
-    """Store a micro-batch's ``changes``, given in the table's ``schema``.
+                combine: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Store a micro-batch's ``changes``, given in the table's ``schema`` with one row per key.
 
-    ``combine`` makes one row per key of the current rows and the changes together.
+    ``combine`` makes one row per key of the current rows and the changes together. It is
+    left out if there are no current rows. A small batch is gathered into one file per
+    bucket; in a large one each task writes a file for each of its buckets.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     changes = changes.select(*schema.names).persist()
-    touched = {row.bucket for row in changes.select(bucket.alias("bucket")).distinct().collect()}
-    current = read_buckets(changes.sparkSession, path, schema, batch_id, touched)
-    (combine(current.unionByName(changes)).select(*schema.names, bucket.alias("bucket")).repartition("bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch={batch_id}"))
+    sizes = {row.bucket: row.n for row in changes.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    current = read_buckets(changes.sparkSession, path, schema, batch_id, set(sizes))
+    rows = combine(current.unionByName(changes)) if current.take(1) else changes
+    rows = rows.select(*schema.names, bucket.alias("bucket"))
+    files = len(sizes) * int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if sum(sizes.values()) <= rows_per_file * files:
+        rows = rows.repartition("bucket")
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch={batch_id}")
     changes.unpersist()

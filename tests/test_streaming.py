@@ -13,7 +13,7 @@ from lodestar.sources.tables import read_table
 from lodestar.streaming.corpus_streams import (COUNT_SCHEMA, add_batch_counts, hourly_counts_dropping_late,
                                                incremental_counts, windowed_counts)
 from lodestar.streaming.restaurant_stream import apply_changes_stream
-from lodestar.streaming.buckets import read_buckets
+from lodestar.streaming.buckets import merge_batch, read_buckets
 
 from .helpers import assert_same_rows, duck
 
@@ -132,3 +132,19 @@ def test_a_small_batch_leaves_other_buckets_alone(spark):
     assert buckets[0] > 20 and buckets[1] <= 2
     got = {r.ngram: r.cnt for r in read_buckets(spark, table, COUNT_SCHEMA).collect()}
     assert len(got) == 501 and got["w7"] == 2 and got["new"] == 1
+
+
+def test_only_batches_that_meet_stored_rows_are_combined(spark):
+    table, combined = os.path.join(tempfile.mkdtemp(prefix="run-"), "counts"), []
+
+    def combine(rows):
+        combined.append(rows)
+        return rows.groupBy("n", "ngram").agg(F.sum("cnt").alias("cnt"))
+
+    # With no least size of a file, every batch is a large one.
+    for batch_id, rows in enumerate((spark.range(100), spark.range(50, 120))):
+        counts = rows.selectExpr("1 AS n", "concat('w', id) AS ngram", "id AS cnt")
+        merge_batch(table, COUNT_SCHEMA, ["n", "ngram"], counts, batch_id, combine, rows_per_file=0)
+        assert len(combined) == batch_id
+    got = {r.ngram: r.cnt for r in read_buckets(spark, table, COUNT_SCHEMA).collect()}
+    assert got == {f"w{k}": k * (2 if 50 <= k < 100 else 1) for k in range(120)}
