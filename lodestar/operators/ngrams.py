@@ -265,7 +265,8 @@ def monthly_trends(counts: DataFrame) -> DataFrame:
     # One row per month and order: the calendar bounds the size, not the data.
     totals = counts.groupBy("month", "n").agg(F.sum("cnt").alias("total"))
     totals = totals.withColumn("earlier_total", F.sum("total").over(before("n")))
-    earlier = F.coalesce(F.sum("cnt").over(before("n", "ngram")), F.lit(0))
+    # The n-gram comes first, since sorting compares whole rows wherever the first key is equal, as ``n`` nearly always is.
+    earlier = F.coalesce(F.sum("cnt").over(before("ngram", "n")), F.lit(0))
     shares = counts.withColumn("earlier", earlier).join(F.broadcast(totals), ["month", "n"]).select(
         "month", "n", "ngram", "cnt", (F.col("cnt") / F.col("total")).alias("share"),
         (F.col("earlier") / F.col("earlier_total")).alias("earlier_share"))

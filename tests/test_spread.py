@@ -39,3 +39,10 @@ def test_lines_are_cleaned_once_and_cut_by_generated_code(spark):
     assert plan(counts).count("regexp_replace(") == 1
     assert {(row.n, row.ngram, row.cnt) for row in counts.collect()} == {
         (1, "dont", 1), (1, "coop", 1), (1, "caf1x", 1), (2, "dont coop", 1), (2, "coop caf1x", 1), (3, "dont coop caf1x", 1)}
+
+
+def test_months_of_an_ngram_are_sorted_by_its_text_first(spark):
+    counts = spark.createDataFrame([("2024-01", 1, "a", 2), ("2024-02", 1, "a", 1), ("2024-02", 2, "a b", 1)], "month string, n int, ngram string, cnt long")
+    trends = ng.monthly_trends(counts)
+    assert re.search(r"Sort \[ngram#", plan(trends))
+    assert {(row.month, row.ngram, row.earlier_share) for row in trends.collect()} == {("2024-01", "a", None), ("2024-02", "a", 1.0), ("2024-02", "a b", None)}
