@@ -195,7 +195,8 @@ def compare_models(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """
     s = stored.select("n", "ngram", F.col("cnt").alias("stored_cnt"), F.col("vocab_size").alias("stored_vocab_size"))
     f = fresh.select("n", "ngram", F.col("cnt").alias("fresh_cnt"), F.col("vocab_size").alias("fresh_vocab_size"))
-    both = s.join(f, ["n", "ngram"], "full_outer")
+    # The n-gram comes first, since sorting compares whole rows wherever the first key is equal, as ``n`` nearly always is.
+    both = s.join(f, ["ngram", "n"], "full_outer")
 
     def wide(c: str) -> Column:
         return F.col(c).cast("decimal(20,0)")

@@ -46,3 +46,12 @@ def test_months_of_an_ngram_are_sorted_by_its_text_first(spark):
     trends = ng.monthly_trends(counts)
     assert re.search(r"Sort \[ngram#", plan(trends))
     assert {(row.month, row.ngram, row.earlier_share) for row in trends.collect()} == {("2024-01", "a", None), ("2024-02", "a", 1.0), ("2024-02", "a b", None)}
+
+
+def test_models_are_joined_by_text_first(spark):
+    model = "n int, ngram string, cnt long, vocab_size long"
+    stored = spark.createDataFrame([(1, "a", 2, 2), (1, "b", 1, 2), (2, "a b", 1, 1)], model)
+    fresh = spark.createDataFrame([(1, "a", 2, 2), (1, "b", 2, 2), (3, "a b c", 1, 1)], model)
+    found = ng.compare_models(stored, fresh)
+    assert re.search(r"Sort \[ngram#", plan(found))
+    assert {(row.n, row.ngram, row.status) for row in found.collect()} == {(1, "b", "changed"), (2, "a b", "only_stored"), (3, "a b c", "only_fresh")}
